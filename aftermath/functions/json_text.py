@@ -11,7 +11,7 @@ nested object or array comes back as its tagged text. Bare NaN, Infinity and -In
 numbers, because Python clients send them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,24 +28,28 @@ _STRICT = {
 }
 
 
-def parse_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct of the tagged values of `keys`; null unless the text is exactly one JSON object."""
-    return _parse_whole_text(text, f"struct<{_members(keys)}, last: string>", '{"last": ""}', "last")
+def object_members(text: Column, keys: Sequence[str]) -> Column:
+    """A generator of one row: `is_object`, and each key's tagged value as `<key>_json`.
 
+    A value is null if its key is absent, or if the text is not exactly one JSON object.
+    """
+
+    def members(found: Column) -> Column:
+        values = [found[f":{key}"].alias(f"{key}_json") for key in keys]
+        return F.struct(found.isNotNull().alias("is_object"), *values)
 
-def parse_value(text: Column) -> Column:
-    """The tagged value of a text that holds exactly one JSON value of any type, else null."""
-    return _parse_whole_text(text, "string", '""', None)
+    return F.inline(F.array(_let(_only_value(text, keys), members)))
 
 
-def nested_object(tagged: Column, keys: Sequence[str]) -> Column:
-    """Like `parse_object`, for a value that is tagged already."""
-    return F.when(tagged.startswith("{"), F.from_json(tagged, f"struct<{_members(keys)}>", _STRICT))
+def tagged_value(text: Column) -> Column:
+    """The tagged form of a text that holds exactly one JSON value of any type, else null."""
+    return _only_value(text)
 
 
-def member(parsed: str, key: str) -> Column:
-    """The tagged value of a key in the parsed object column `parsed`; null if the key is absent."""
-    return F.col(f"{parsed}.`:{key}`")
+def nested_member(tagged: Column, key: str) -> Column:
+    """The tagged value of a key in a tagged object; null if it is absent or there is no object."""
+    member = F.from_json(tagged, f"struct<{_fields([key])}>", _STRICT)[f":{key}"]
+    return F.when(is_object(tagged), member)
 
 
 def string_value(tagged: Column) -> Column:
@@ -58,28 +62,39 @@ def bare_token(tagged: Column) -> Column:
     return F.substring_index(tagged, ":", 1)
 
 
+def is_object(tagged: Column) -> Column:
+    return tagged.startswith("{")
+
+
 def is_empty(tagged: Column) -> Column:
     """Whether a value is {}, [], "", zero, false or null."""
     return tagged.rlike(r"^(?:\{\s*\}|\[\s*\]|(?:-?[0.]++(?:[eE][^:]++)?|false|null)?:)\z")
 
 
-def _members(keys: Sequence[str]) -> str:
+def _fields(keys: Sequence[str]) -> str:
     return ", ".join(f"`:{key}`: string" for key in keys)
 
 
-def _parse_whole_text(text: Column, kind: str, marker: str, marker_field: str | None) -> Column:
-    """Parse the text followed by an end marker, which is only reached if nothing trails it.
+def _only_value(text: Column, keys: Sequence[str] | None = None) -> Column:
+    """The text's one value: a struct of `keys` if they are given, else its tagged form.
 
-    The marker holds an untagged string, so no input can imitate it.
+    The text is parsed as the first item of a list, and the second item is an end marker unless
+    something trails the value. The marker is untagged, so no input can imitate it.
     """
+    kind = f"struct<{_fields(keys)}, last: string>" if keys else "string"
+    marker = '{"last": ""}' if keys else '""'
     tagged = F.regexp_replace(text, _NEXT_SCALAR, '$1"$3:$2"')
     wrapped = F.concat(F.lit('{"items": ['), tagged, F.lit(f", {marker}]}}"))
-    parsed = F.from_json(wrapped, f"items array<{kind}>, corrupt string", _STRICT)
+    wrapper = F.from_json(wrapped, f"items array<{kind}>, corrupt string", _STRICT)
+
+    def only_item(parsed: Column) -> Column:
+        second = F.get(parsed["items"], 1)
+        is_last = (second["last"] if keys else second) == ""
+        return F.when(is_last & parsed["corrupt"].isNull(), F.get(parsed["items"], 0))
+
+    return _let(wrapper, only_item)
 
-    def only_item(document: Column) -> Column:
-        second = F.get(document["items"], 1)
-        reached = second[marker_field] if marker_field else second
-        return F.when(document["corrupt"].isNull() & (reached == ""), F.get(document["items"], 0))
 
-    # The lambda names the parse result, so that it is computed once however often it is used.
-    return F.get(F.transform(F.array(parsed), only_item), 0)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

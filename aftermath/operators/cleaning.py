@@ -26,13 +26,14 @@ def check_reports(reports: DataFrame) -> DataFrame:
         "incident_id": F.when(F.isnull("incident_id"), "missing"),
         **{name: F.col(f"{name}_fault") for name in INCIDENT_FIELDS},
     }
+    received = F.struct(*[F.col(f"{name}_received").alias(name) for name in INCIDENT_FIELDS])
     return with_computed_once(_with_faults(reports), {"errors": error_list(faults)}).select(
         "incident_id",
         "report_id",
         "reported_at",
         *INCIDENT_FIELDS,
         "errors",
-        F.when(has_errors(), F.col("received")).alias("received"),
+        F.when(has_errors(), received).alias("received"),
     )
 
 
@@ -57,7 +58,7 @@ def quality_audit(reports: DataFrame) -> DataFrame:
     """
     faults = [f"{name}_fault" for name in INCIDENT_FIELDS]
     padding = {
-        f"{name}_padded": F.col(f"received.{name}") != F.col(f"{name}_text")
+        f"{name}_padded": F.col(f"{name}_received") != F.col(f"{name}_text")
         for name in INCIDENT_FIELDS
     }
     patterns = (
@@ -89,10 +90,10 @@ def quality_audit(reports: DataFrame) -> DataFrame:
 
 
 def _with_faults(reports: DataFrame) -> DataFrame:
-    """Replace each field with its clean value, and add `<field>_text` and `<field>_fault`."""
+    """Replace each field with its clean value, and add its `_received`, `_text` and `_fault`."""
     stripped = reports.withColumns(
         {
-            "received": F.struct(*INCIDENT_FIELDS),
+            **{f"{name}_received": F.col(name) for name in INCIDENT_FIELDS},
             **{f"{name}_text": strip(name) for name in INCIDENT_FIELDS},
         }
     )

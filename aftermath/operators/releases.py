@@ -27,35 +27,31 @@ def check_releases(releases: DataFrame) -> DataFrame:
     The metadata file wins. The artifact's own metrics stand in only for a missing or empty file,
     never for a corrupt one, and the two are never mixed.
     """
-    keys = MODEL_METADATA.names
-    metadata_text, file_value = F.col("metadata_text"), F.col("file_value")
-    model, metrics = json_text.member("manifest", "model"), json_text.member("manifest", "metrics")
+    manifest, file_value = F.col("manifest"), F.col("file_value")
+    model, metrics = (json_text.nested_member(manifest, key) for key in ("model", "metrics"))
     status = (
         F.when(F.isnull("artifact_text"), "not_found")
-        .when(F.isnull("manifest"), "invalid_format")
+        .when(manifest.isNull() | ~json_text.is_object(manifest), "invalid_format")
         .when(model.isNull() | (json_text.bare_token(model) == "null"), "no_model")
         .otherwise("ready")
     )
-    has_metrics = (status == "ready") & metrics.startswith("{") & ~json_text.is_empty(metrics)
+    has_metrics = json_text.is_object(metrics) & ~json_text.is_empty(metrics)
     source = (
-        F.when(metadata_text.isNotNull() & file_value.isNull(), "error")
+        F.when(F.isnotnull("metadata_text") & file_value.isNull(), "error")
         .when(~json_text.is_empty(file_value), "file")
-        .when(has_metrics, "artifact")
+        .when((F.col("status") == "ready") & has_metrics, "artifact")
         .otherwise("none")
     )
     chosen = F.col("metadata_source")
-    record = F.when(chosen == "file", json_text.nested_object(file_value, keys)).when(
-        chosen == "artifact", json_text.nested_object(metrics, keys)
-    )
     return (
-        releases.withColumns(
-            {
-                "manifest": json_text.parse_object(F.col("artifact_text"), ["model", "metrics"]),
-                "file_value": json_text.parse_value(metadata_text),
-            }
+        releases.withColumn("manifest", json_text.tagged_value(F.col("artifact_text")))
+        .withColumn("file_value", json_text.tagged_value(F.col("metadata_text")))
+        .withColumn("status", status)
+        .withColumn("metadata_source", source)
+        .withColumn("record", F.when(chosen == "file", file_value).when(chosen == "artifact", metrics))
+        .withColumns(
+            {key: json_text.nested_member(F.col("record"), key) for key in MODEL_METADATA.names}
         )
-        .withColumns({"status": status, "metadata_source": source})
-        .withColumn("record", record)
         .select(
             "release_id",
             "status",
@@ -169,7 +165,7 @@ def daily_errors(sums: DataFrame) -> DataFrame:
 
 
 def _metadata_value(field: StructField) -> Column:
-    tagged = json_text.member("record", field.name)
+    tagged = F.col(field.name)
     if isinstance(field.dataType, NumericType):
         return parse_number(json_text.bare_token(tagged), field.dataType).alias(field.name)
     return json_text.string_value(tagged).alias(field.name)

@@ -21,11 +21,10 @@ def decode_requests(bodies: DataFrame) -> DataFrame:
     A dimension takes only a JSON string. A numeric field is lenient: it also takes a boolean or a
     quoted numeral. Any other value leaves that one field null. Works on streams.
     """
-    tagged = {field: json_text.member("_object", field) for field in REQUEST_FIELDS}
+    tagged = {field: F.col(f"{field}_json") for field in REQUEST_FIELDS}
     loss_token = json_text.bare_token(tagged[LOSS])
     texts = (
-        bodies.withColumn("_object", json_text.parse_object(F.col("body"), REQUEST_FIELDS))
-        .withColumn("is_object", F.isnotnull("_object"))
+        bodies.select("*", json_text.object_members(F.col("body"), REQUEST_FIELDS))
         .withColumns({name: json_text.string_value(tagged[name]) for name in DIMENSIONS})
         .withColumns({name: _numeral(tagged[name], name == LOSS) for name in (YEAR, LOSS, USERS)})
     )
@@ -37,7 +36,6 @@ def decode_requests(bodies: DataFrame) -> DataFrame:
             LOSS: F.when(
                 loss_token.isin(*_NON_FINITE_TOKENS), loss_token.try_cast("double")
             ).otherwise(parse_real(F.col(LOSS))),
-            "is_object": F.col("is_object"),
         },
     )
     rules = {

@@ -61,7 +61,8 @@ def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFr
     """Like `withColumns`, for expressions that are too costly to repeat.
 
     Catalyst copies a column's expression into every later filter on it. It never looks through a
-    generator, so the columns are produced by one that yields exactly one row.
+    generator, so the columns are produced by one that yields exactly one row. The expressions
+    must not read struct fields: pruning those below a generator can corrupt the plan.
     """
     kept = [name for name in rows.columns if name not in columns]
     record = F.struct(*[column.alias(name) for name, column in columns.items()])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -12,4 +12,4 @@ _SETTINGS = {
 
 def build_session(app_name: str = "aftermath") -> SparkSession:
     """Start or join a session. Master, memory and shuffle width come from `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map=_SETTINGS).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
