@@ -115,7 +115,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.annotation is Feed:
         command.add_argument(flag, required=True, help="the folder that receives Parquet files")
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
-        command.add_argument("--interval", help="keep running, with a batch every '30 seconds', say")
+        command.add_argument("--interval", help="keep running at this pace, such as '30 seconds'")
     elif default is parameter.empty:
         command.add_argument(flag, required=True)
     else:

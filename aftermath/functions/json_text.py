@@ -11,12 +11,14 @@ nested object or array comes back as its tagged text. Bare NaN, Infinity and -In
 numbers, because Python clients send them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+from aftermath.functions.binding import let
+
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _BARE_VALUE = rf"({_NUMBER}|true|false|null|NaN|-?Infinity)(?!\s*+:)"
 _NEXT_SCALAR = rf"\G([\s{{}}\[\],:]*+)(?:{_STRING}|{_BARE_VALUE})"
@@ -38,7 +40,7 @@ def object_members(text: Column, keys: Sequence[str]) -> Column:
         values = [found[f":{key}"].alias(f"{key}_json") for key in keys]
         return F.struct(found.isNotNull().alias("is_object"), *values)
 
-    return F.inline(F.array(_let(_only_value(text, keys), members)))
+    return F.inline(F.array(let(_only_value(text, keys), members)))
 
 
 def tagged_value(text: Column) -> Column:
@@ -92,9 +94,4 @@ def _only_value(text: Column, keys: Sequence[str] | None = None) -> Column:
         is_last = (second["last"] if keys else second) == ""
         return F.when(is_last & parsed["corrupt"].isNull(), F.get(parsed["items"], 0))
 
-    return _let(wrapper, only_item)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), 0)
+    return let(wrapper, only_item)

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
+from aftermath.functions.binding import let
+
 _NUMERAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _SHORT_INTEGER = r"^-?[0-9]{1,18}\z"
 _LONG_DIGITS = 19
@@ -38,18 +40,9 @@ def parse_real(text: Column) -> Column:
 
 
 def parse_whole(text: Column) -> Column:
-    """The value of a numeral that is exactly a 64-bit integer, such as '2024.0' or '1.2E+05'.
-
-    Such a numeral has at most 19 significant digits, so a decimal holds it without rounding.
-    """
-    mantissa = F.translate(F.substring_index(F.lower(text), "e", 1), "+-.", "")
-    significant_digits = F.length(F.btrim(mantissa, F.lit("0")))
-    exact = text.try_cast(f"decimal(38, {_LONG_DIGITS})")
-    return (
-        F.when(text.rlike(_SHORT_INTEGER), text.try_cast("long"))
-        .when(~text.rlike(_NUMERAL), None)
-        .when(F.abs(text.try_cast("double")) < 1, F.when(significant_digits == 0, 0))
-        .when((significant_digits <= _LONG_DIGITS) & (exact % 1 == 0), exact.try_cast("long"))
+    """The value of a numeral that is exactly a 64-bit integer, such as '2024.0' or '1.2E+05'."""
+    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast("long")).when(
+        text.rlike(_NUMERAL), let(text, _exact_whole)
     )
 
 
@@ -76,3 +69,16 @@ def round_hundredths(number: Column) -> Column:
     return F.when(
         F.abs(number) < _TOO_COARSE_TO_ROUND, F.coalesce(hundredths, nearest) / 100
     ).otherwise(number)
+
+
+def _exact_whole(numeral: Column) -> Column:
+    """A 64-bit integer has at most 19 significant digits, which a decimal holds exactly."""
+    mantissa = F.translate(F.substring_index(F.lower(numeral), "e", 1), "+-.", "")
+    significant_digits = F.length(F.btrim(mantissa, F.lit("0")))
+    exact = numeral.try_cast(f"decimal(38, {_LONG_DIGITS})")
+    is_whole = (significant_digits <= _LONG_DIGITS) & (exact % 1 == 0)
+    # The cast to decimal must not see an absurd exponent, which it would try to expand.
+    is_in_reach = F.abs(numeral.try_cast("double")).between(1, 10.0**_LONG_DIGITS)
+    return F.when(significant_digits == 0, 0).when(
+        is_in_reach, F.when(is_whole, exact.try_cast("long"))
+    )

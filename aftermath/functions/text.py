@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def strip(text: Column | str) -> Column:
-    """Remove Unicode white space from both ends. Case and zero-width characters stay."""
-    return F.btrim(text, F.lit(WHITESPACE))
+def strip(name: str) -> Column:
+    """A column without the Unicode white space at its ends. Zero-width characters stay.
+
+    Trimming a set of characters is slow, so text with visible ASCII at both ends skips it.
+    """
+    text = F.col(name)
+    is_bare = F.expr(
+        f"`{name}` >= '!' AND `{name}` <= '~'"
+        f" AND substring(CAST(`{name}` AS BINARY), -1) BETWEEN X'21' AND X'7E'"
+    )
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))

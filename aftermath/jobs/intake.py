@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aftermath import schemas
 from aftermath.operators import merging
 from aftermath.operators.cleaning import check_reports, cleaned_incidents, unacceptable_reports
-from aftermath.plans.staging import cached, materialize
+from aftermath.plans.staging import cached, stage
 from aftermath.sources.outputs import OutputFolder
 from aftermath.sources.tables import read_table
 
@@ -19,7 +19,9 @@ def clean_reports(spark: SparkSession, *, reports: str, output: str) -> OutputFo
     return out.publish()
 
 
-def merge_reports(spark: SparkSession, *, incidents: str, reports: str, output: str) -> OutputFolder:
+def merge_reports(
+    spark: SparkSession, *, incidents: str, reports: str, output: str
+) -> OutputFolder:
     """Merge new and corrected incidents into a copy of the stored table, `incidents`."""
     out = OutputFolder(spark, output)
     write_merged(out, read_stored(spark, incidents), read_reports(spark, reports))
@@ -41,11 +43,11 @@ def refresh_totals(
         out.write("totals", merging.starting_totals(out.read("ledger")))
         out.publish()
 
-    ledger = out.read("ledger")
-    changed = merging.changed_incidents(ledger, cleaned_incidents(check_reports(feed)))
-    changes = materialize(changed.select(*merging.LEDGER_COLUMNS))
-    out.write("totals", merging.refreshed_totals(out.read("totals"), ledger, changes))
-    out.upsert("ledger", changes, "incident_id")
+    cleaned = stage(cleaned_incidents(check_reports(feed)))
+    known = out.read("ledger", for_keys=cleaned.ids("incident_id"))
+    changes = stage(merging.changed_incidents(known, cleaned.rows).select(*merging.LEDGER_COLUMNS))
+    out.write("totals", merging.refreshed_totals(out.read("totals"), out.read("ledger"), changes))
+    out.upsert("ledger", changes.rows, "incident_id")
     return out.publish()
 
 

@@ -8,7 +8,7 @@ from aftermath.sources.outputs import OutputFolder
 
 
 def check_release_folders(spark: SparkSession, *, releases: str, output: str) -> OutputFolder:
-    """Write the start-up status and metadata of each artifact in `<releases>/<id>/` to `releases`."""
+    """Write the start-up status and metadata of each artifact in `<releases>/<id>/`."""
     out = OutputFolder(spark, output)
     out.write("releases", check_releases(read_release_folders(spark, releases)))
     return out.publish()

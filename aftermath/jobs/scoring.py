@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftermath import schemas
+from aftermath.errors import JobError
 from aftermath.model.artifact import load_model
 from aftermath.operators import predictions
 from aftermath.operators.features import is_scorable, triage
@@ -63,6 +64,8 @@ def format_scores(
     spark: SparkSession, *, scores: str, output: str, file_format: str = "json"
 ) -> OutputFolder:
     """Turn logged raw model outputs into labelled `predictions`, as JSON or Parquet."""
+    if file_format not in ("json", "parquet"):
+        raise JobError(f"The format must be json or parquet, not {file_format}.")
     raw = read_table(spark, scores, schemas.RAW_SCORES).select("score_id", "raw_hours").distinct()
     answers = with_labels(with_answer(raw, "raw_hours")).select("score_id", *ANSWER, *LABELS)
     out = OutputFolder(spark, output)

@@ -14,6 +14,7 @@ from aftermath.model.forest import STANDARD_SETTINGS, ForestSettings, fit_model
 from aftermath.model.splits import TEST, TRAIN, in_split
 from aftermath.model.vocabulary import learn_vocabulary
 from aftermath.operators.features import usable_incidents
+from aftermath.plans.staging import cached
 from aftermath.sources.outputs import OutputFolder
 from aftermath.sources.tables import read_table
 
@@ -50,22 +51,22 @@ def write_model(
     source_data: str,
     settings: ForestSettings = STANDARD_SETTINGS,
 ) -> None:
-    usable = usable_incidents(incidents)
-    model = fit_model(in_split(usable, TRAIN), settings)
     description = {"serving_model": SERVING_MODEL, "source_data": source_data, **asdict(settings)}
-    evaluation = (
-        holdout_metrics(model, usable)
-        .withColumns({name: F.lit(value) for name, value in description.items()})
-        .withColumn("usable_rows", F.col("training_rows") + F.col("testing_rows"))
-        .select("usable_rows", "baseline_rmse", *schemas.MODEL_METADATA.names)
-    )
-    out.write("evaluation", evaluation)
-    metadata = out.read("evaluation").select(*schemas.MODEL_METADATA.names)
-    out.write("model_metadata", metadata, "json")
+    with cached(usable_incidents(incidents)) as usable:
+        model = fit_model(in_split(usable, TRAIN), settings)
+        evaluation = (
+            holdout_metrics(model, usable)
+            .withColumns({name: F.lit(value) for name, value in description.items()})
+            .withColumn("usable_rows", F.col("training_rows") + F.col("testing_rows"))
+            .select("usable_rows", "baseline_rmse", *schemas.MODEL_METADATA.names)
+        )
+        out.write("evaluation", evaluation)
+        metadata = out.read("evaluation").select(*schemas.MODEL_METADATA.names)
+        out.write("model_metadata", metadata, "json")
 
-    folder = out.reserve("model")
-    save_model(model, metadata.first().asDict(), folder)
-    _require_same_predictions(model, load_model(out.spark, folder), in_split(usable, TEST))
+        folder = out.reserve("model")
+        save_model(model, metadata.first().asDict(), folder)
+        _require_same_predictions(model, load_model(out.spark, folder), in_split(usable, TEST))
 
 
 def _require_same_predictions(trained: Transformer, reloaded: Transformer, test: DataFrame) -> None:

@@ -12,13 +12,13 @@ from collections.abc import Mapping
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftermath.errors import EmptyArtifactError, MalformedModelError, ModelNotFoundError
 from aftermath.model.forest import Encoding, ResolutionModel
 from aftermath.plans.staging import measure
-from aftermath.schemas import DOUBLE, TEXT, schema_of
+from aftermath.schemas import DOUBLE, FEATURES, TEXT, schema_of
 from aftermath.sources import files
 from aftermath.sources.formats import read_files, write_files
 from aftermath.sources.tables import current_paths, require_input
@@ -48,6 +48,8 @@ def load_model(spark: SparkSession, location: str) -> ResolutionModel:
         effects = measure(read_files(spark, [f"{folder}/effects"], "parquet", _EFFECTS))
         forest = RandomForestRegressionModel.load(f"{folder}/forest")
         lowest, highest = parts["hours_range"]
+        if len(set(parts["features"]) & set(FEATURES)) != forest.numFeatures:
+            raise ValueError("The manifest's features are not those of the forest.")
         return ResolutionModel(Encoding(parts["features"], effects), forest, (lowest, highest))
     except (KeyError, TypeError, ValueError, PySparkException, Py4JJavaError) as error:
         raise MalformedModelError(f"The model in {location} is incomplete or damaged.") from error
@@ -59,20 +61,18 @@ def read_release_folders(spark: SparkSession, location: str) -> DataFrame:
     texts = spark.read.text(
         location, wholetext=True, recursiveFileLookup=True, pathGlobFilter="m*.json"
     )
-    folder_name = F.regexp_extract("_metadata.file_path", r"/([^/]+)/[^/]+$", 1)
+    # A file of no bytes gives no row, yet it is corrupt rather than missing. The listing has it.
+    listed = spark.tvf.explode(F.lit(texts.inputFiles()).cast("array<string>"))
+    found = texts.select("_metadata.file_path", "value").union(listed.select("*", F.lit("")))
+    release_id = F.regexp_extract("file_path", r"/([^/]+)/[^/]+$", 1).try_cast("long")
 
-    def text_of(name: str):
-        return F.max(F.when(F.col("name") == name, F.col("value")))
+    def text_of(name: str) -> Column:
+        return F.max(F.when(F.col("file_path").endswith(f"/{name}"), F.col("value")))
 
     return (
-        texts.select(
-            folder_name.try_cast("long").alias("release_id"),
-            F.col("_metadata.file_name").alias("name"),
-            "value",
-        )
-        .where("release_id IS NOT NULL")
-        .groupBy("release_id")
+        found.groupBy(release_id.alias("release_id"))
         .agg(text_of(METADATA).alias("metadata_text"), text_of(MANIFEST).alias("artifact_text"))
+        .where("release_id IS NOT NULL")
     )
 
 

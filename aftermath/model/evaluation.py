@@ -6,7 +6,7 @@ from dataclasses import asdict
 from functools import partial, reduce
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftermath.functions.aggregates import mae, r2, rmse
@@ -117,17 +117,16 @@ def permutation_importance(model: Transformer, test: DataFrame) -> DataFrame:
     groups = max(1, math.ceil(test.count() / _TRADING_GROUP_ROWS))
     circle = Window.partitionBy("group").orderBy(shuffled_id("seat"), "incident_id")
     own = F.struct(*FEATURES)
+
+    def borrowed_if_shuffled(name: str) -> Column:
+        return F.when(F.col("feature") == name, F.col(f"lender.{name}")).otherwise(F.col(name))
+
     variants = (
         test.withColumn("group", F.pmod(shuffled_id("group"), groups))
         .repartition(min(groups, test.sparkSession.sparkContext.defaultParallelism), "group")
         .withColumn("lender", F.coalesce(F.lead(own).over(circle), F.first(own).over(circle)))
         .withColumn("feature", F.explode(F.lit([None, *FEATURES])))
-        .withColumns(
-            {
-                name: F.when(F.col("feature") == name, F.col(f"lender.{name}")).otherwise(F.col(name))
-                for name in FEATURES
-            }
-        )
+        .withColumns({name: borrowed_if_shuffled(name) for name in FEATURES})
     )
     errors = materialize(
         model.transform(variants.select("feature", HOURS, *FEATURES))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftermath.errors import NoTrainingDataError
+from aftermath.functions.numbers import is_finite
 from aftermath.model.selection import HoursSummary, rank_features, summarize_hours
 from aftermath.model.splits import SEED
 from aftermath.model.vocabulary import look_up_values
@@ -29,6 +30,9 @@ _PRIOR_ROWS = 20
 # The forest learns hours in binary fractions this fine, whose sums are exact in any order.
 _TICKS_PER_HOUR = 1024
 
+# Nonsensically large hours are learned as this many, so that their squares do not overflow.
+_MOST_HOURS = 1e100
+
 _SMALL_PARTITION_ROWS = 2_000
 _LARGE_PARTITION_ROWS = 250_000
 _FEW_PARTITIONS = 8
@@ -85,7 +89,8 @@ class ResolutionModel(Transformer):
 
 def learn_encoding(training: DataFrame, hours: HoursSummary, percentile: int) -> Encoding:
     """Keep the best `percentile` percent of the encoded features."""
-    effect = F.round(F.col("excess") / (F.col("rows") + _PRIOR_ROWS), 9)
+    shrunk = F.col("excess") / (F.col("rows") + _PRIOR_ROWS)
+    effect = F.when(is_finite(shrunk), F.round(shrunk, 9))
     selected = stage(
         rank_features(training, hours, percentile)
         .where("selected")
@@ -106,7 +111,7 @@ def fit_model(training: DataFrame, settings: ForestSettings = STANDARD_SETTINGS)
     if not hours.rows:
         raise NoTrainingDataError("There is no usable incident to train on.")
     encoding = learn_encoding(training, hours, settings.feature_selection_percentile)
-    label = F.rint(F.col(HOURS) * _TICKS_PER_HOUR) / _TICKS_PER_HOUR
+    label = F.rint(F.least(HOURS, F.lit(_MOST_HOURS)) * _TICKS_PER_HOUR) / _TICKS_PER_HOUR
     examples = (
         encoding.apply(training)
         .select("incident_id", "features", label.alias("label"))

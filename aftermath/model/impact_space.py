@@ -50,4 +50,5 @@ def impact_points(incidents: DataFrame) -> tuple[DataFrame, ImpactSpace]:
 
 def squared_distance(x: Column | float, y: Column | float) -> Column:
     """From a row's point to the given one."""
-    return F.pow(F.col("x") - x, 2) + F.pow(F.col("y") - y, 2)
+    across, up = F.col("x") - x, F.col("y") - y
+    return across * across + up * up

@@ -6,15 +6,17 @@ poor optima that a single random start falls into. MLlib's `KMeans` takes no sta
 would need dozens of passes for each restart and each number of profiles.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from aftermath.functions.aggregates import steady_mean
-from aftermath.model.impact_space import impact_points, squared_distance
+from aftermath.model.impact_space import impact_points
 from aftermath.model.splits import SEED
 from aftermath.operators.dashboard import incident_count
 from aftermath.plans.staging import cached
@@ -53,44 +55,46 @@ def assign_profiles(incidents: DataFrame, profile_count: int = PROFILE_COUNT) ->
     grouping = fit_groupings(points, [profile_count])[profile_count]
     by_loss = sorted(grouping.clusters, key=lambda cluster: (cluster.mean_loss, cluster.mean_y))
     centre_order = F.lit([cluster.centre_no for cluster in by_loss]).cast("array<int>")
-    profile_id = F.array_position(centre_order, _nearest(grouping.centres)["centre_no"]) - 1
+    profile_id = F.array_position(centre_order, _nearest(grouping.centres)) - 1
     return points.select(*incidents.columns, profile_id.alias(PROFILE_ID))
 
 
 def sweep_profile_counts(incidents: DataFrame, counts: Iterable[int] = range(2, 7)) -> DataFrame:
     """Each centre's place, size and squared distance, for several numbers of profiles at once."""
     points, _ = impact_points(incidents)
-    groupings = fit_groupings(points, counts)
-    centres = {count: sorted(grouping.centres) for count, grouping in groupings.items()}
-
-    def coordinate(axis: int) -> Column:
-        values = [F.lit([centre[axis] for centre in each]) for each in centres.values()]
-        by_count = F.map_from_arrays(F.lit(list(centres)), F.array(*values))
-        return by_count[F.col("profile_count")][F.col("centre_no")].cast("double")
-
-    total_count = max(grouping.point_count for grouping in groupings.values())
-    return _summarize_clusters(points, centres, earlier={}).select(
-        "profile_count",
-        "centre_no",
-        coordinate(0).alias("centre_loss"),
-        coordinate(1).alias("centre_users"),
-        "incident_count",
-        "squared_distance",
-        F.lit(total_count).cast("long").alias("total_count"),
-    )
+
+    def describe(count: int, grouping: Grouping) -> DataFrame:
+        centres = sorted(grouping.centres)
+        centre = F.lit(list(map(list, centres))).cast("array<array<double>>")[F.col("centre_no")]
+        return _summarize_clusters(points, count, centres).select(
+            "profile_count",
+            "centre_no",
+            centre[0].alias("centre_loss"),
+            centre[1].alias("centre_users"),
+            "incident_count",
+            "squared_distance",
+            F.lit(grouping.point_count).cast("long").alias("total_count"),
+        )
+
+    return reduce(DataFrame.union, starmap(describe, fit_groupings(points, counts).items()))
 
 
 def fit_groupings(points: DataFrame, counts: Iterable[int]) -> dict[int, Grouping]:
-    """Run k-means for each number of centres. They all share the same passes over the points."""
+    """Run k-means for each number of centres. They advance together over one cached copy."""
     with cached(points.select("x", "y", LOSS)) as plane:
         cells = _histogram(plane)
         pending = {count: _starting_centres(cells, count) for count in counts}
         groupings: dict[int, Grouping] = {}
         earlier: dict[int, Centres] = {}
         for _ in range(_MAX_PASSES):
-            summaries = sorted(_summarize_clusters(plane, pending, earlier).collect())
+            parts = [
+                _summarize_clusters(plane, count, centres, earlier.get(count, ()))
+                for count, centres in pending.items()
+            ]
+            summaries = sorted(reduce(DataFrame.union, parts).collect())
             for count, centres in list(pending.items()):
-                grouping = Grouping(centres, [row for row in summaries if row.profile_count == count])
+                clusters = [row for row in summaries if row.profile_count == count]
+                grouping = Grouping(centres, clusters)
                 moved = sum(cluster.moved for cluster in grouping.clusters)
                 if count in earlier and moved <= _SETTLED_SHARE * grouping.point_count:
                     del pending[count]
@@ -107,39 +111,39 @@ def fit_groupings(points: DataFrame, counts: Iterable[int]) -> dict[int, Groupin
     return groupings
 
 
+def _distances(centres: Centres) -> Column:
+    """The squared distance to each centre. As SQL text, because it is rebuilt for every pass."""
+    terms = [f"(x - {x}D) * (x - {x}D) + (y - {y}D) * (y - {y}D)" for x, y in centres]
+    return F.expr(f"CAST(array({', '.join(terms)}) AS ARRAY<DOUBLE>)")
+
+
 def _nearest(centres: Centres) -> Column:
-    """The number of the nearest centre, the lowest in a tie, and the squared distance to it."""
-    distances = F.array(*[squared_distance(x, y) for x, y in centres]).cast("array<double>")
-    shortest = F.array_min(distances)
-    number = (F.array_position(distances, shortest) - 1).cast("int")
-    return F.struct(number.alias("centre_no"), shortest.alias("distance"))
+    """The number of the nearest centre, the lowest in a tie."""
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _summarize_clusters(
-    points: DataFrame, centres: Mapping[int, Centres], earlier: Mapping[int, Centres]
+    points: DataFrame, count: int, centres: Centres, earlier: Centres = ()
 ) -> DataFrame:
-    """One pass. `moved` counts the points that the `earlier` centres had put elsewhere."""
-    assignments = [
-        F.struct(
-            F.lit(count).alias("profile_count"),
-            _nearest(centres[count]).alias("nearest"),
-            _nearest(earlier.get(count, ()))["centre_no"].alias("earlier_no"),
-        )
-        for count in centres
-    ]
-    return (
-        points.select("x", "y", LOSS, F.inline(F.array(*assignments)))
-        .groupBy("profile_count", "nearest.centre_no")
-        .agg(
-            incident_count(),
-            F.count_if(F.col("nearest.centre_no") != F.col("earlier_no")).alias("moved"),
-            F.sum("nearest.distance").alias("squared_distance"),
-            steady_mean("x").alias("mean_x"),
-            steady_mean("y").alias("mean_y"),
-            steady_mean(LOSS).alias("mean_loss"),
-            F.max("x").alias("max_x"),
-            F.max("y").alias("max_y"),
-        )
+    """One row per centre with points. `moved` counts those that `earlier` had put elsewhere."""
+    assigned = points.withColumns(
+        {
+            "profile_count": F.lit(count),
+            "centre_no": _nearest(centres),
+            "distance": F.array_min(_distances(centres)),
+            "earlier_no": _nearest(earlier),
+        }
+    )
+    return assigned.groupBy("profile_count", "centre_no").agg(
+        incident_count(),
+        F.count_if(F.col("centre_no") != F.col("earlier_no")).alias("moved"),
+        F.sum("distance").alias("squared_distance"),
+        steady_mean("x").alias("mean_x"),
+        steady_mean("y").alias("mean_y"),
+        steady_mean(LOSS).alias("mean_loss"),
+        F.max("x").alias("max_x"),
+        F.max("y").alias("max_y"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftermath.functions.aggregates import steady_mean, steady_variance
+from aftermath.functions.numbers import skip_nan
 from aftermath.operators.dashboard import by_dimension
 from aftermath.plans.ranking import with_position
 from aftermath.schemas import HOURS, NUMERIC_FEATURES
@@ -42,7 +43,7 @@ def summarize_hours(usable: DataFrame) -> HoursSummary:
 
 
 def rank_features(usable: DataFrame, hours: HoursSummary, percentile: int) -> DataFrame:
-    """Score each encoded feature by squared correlation with hours, and mark the best as `selected`.
+    """Score each encoded feature by its squared correlation with hours, and select the best.
 
     An indicator's correlation follows from its row count and its summed hours, so the one-hot
     matrix is never built. `source` names the feature before encoding. For an indicator, `rows`
@@ -56,7 +57,7 @@ def rank_features(usable: DataFrame, hours: HoursSummary, percentile: int) -> Da
         .agg(F.count("*").alias("rows"), F.sum(HOURS).alias("hours"))
         .withColumn("excess", F.col("hours") - rows * F.lit(hours.mean))
         .withColumn("feature", F.concat_ws("=", "source", "value"))
-        .withColumn("score", F.zeroifnull(F.try_divide(excess * excess, spread)))
+        .withColumn("score", F.zeroifnull(skip_nan(F.try_divide(excess * excess, spread))))
         .drop("hours")
     )
     scores = F.map_from_arrays(

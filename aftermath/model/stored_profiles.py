@@ -25,7 +25,9 @@ def assign_to_stored_profiles(incidents: DataFrame, profiles: DataFrame) -> Data
     )
 
 
-def refine_stored_profiles(incidents: DataFrame, profiles: DataFrame, passes: int = 10) -> DataFrame:
+def refine_stored_profiles(
+    incidents: DataFrame, profiles: DataFrame, passes: int = 10
+) -> DataFrame:
     """Run k-means from the stored profiles' centres, so that the profiles keep their ids."""
     points, space = impact_points(incidents.select(LOSS, USERS))
     centres = _centres(profiles, space).drop(PROFILE_NAME)

@@ -39,7 +39,10 @@ def impact_quantiles(incidents: DataFrame) -> DataFrame:
         .select("attack_type", F.inline("measures"), F.lit(list(PERCENTILES)).alias("percentile"))
         .where("value_count > 0")
         .select(
-            "attack_type", "measure", "value_count", F.inline(F.arrays_zip("percentile", "estimate"))
+            "attack_type",
+            "measure",
+            "value_count",
+            F.inline(F.arrays_zip("percentile", "estimate")),
         )
         .select("attack_type", "measure", "percentile", "value_count", "estimate")
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from aftermath.functions.aggregates import total
 from aftermath.functions.numbers import is_finite, skip_nan
-from aftermath.plans.joins import newer_rows, replace_rows
-from aftermath.plans.staging import materialize, measure
+from aftermath.plans.joins import narrow_to, newer_rows, replace_rows
+from aftermath.plans.staging import Sized, materialize, stage
 from aftermath.schemas import INCIDENT_FIELDS, LOSS, YEAR
 
 # What has become of an incident, compared with the table as it was before any merge.
@@ -38,7 +38,9 @@ def merge_incidents(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
 
     While the changed ids fit a broadcast, the stored table passes through without a shuffle.
     """
-    return replace_rows(stored, materialize(changed_incidents(stored, cleaned)), "incident_id")
+    incoming = stage(cleaned)
+    changes = changed_incidents(narrow_to(stored, incoming.ids("incident_id")), incoming.rows)
+    return replace_rows(stored, stage(changes), "incident_id")
 
 
 def starting_totals(incidents: DataFrame) -> DataFrame:
@@ -51,34 +53,32 @@ def starting_totals(incidents: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_totals(totals: DataFrame, stored: DataFrame, changes: DataFrame) -> DataFrame:
+def refreshed_totals(totals: DataFrame, stored: DataFrame, changes: Sized) -> DataFrame:
     """Take the replaced rows of `stored` out of their groups and put the changes into theirs.
 
     Subtracting an infinite or overwhelming loss cannot give back the sum of the rest, so such a
     group is summed afresh. Emptied groups stay, to remember their `removed_count`.
     """
     group = list(TOTALS_GROUP)
-    changed_ids = measure(changes.select("incident_id")).for_join()
-    replaced = stored.join(changed_ids, "incident_id", "left_semi")
+    replaced = stored.join(changes.ids("incident_id").for_join(), "incident_id", "left_semi")
     sums = ("incident_count", "total_financial_loss", "added_count", "removed_count", "taken_out")
     moved = materialize(
         totals.withColumn("taken_out", F.lit(0.0))
-        .unionByName(_movements(changes, sign=1))
+        .unionByName(_movements(changes.rows, sign=1))
         .unionByName(_movements(replaced, sign=-1))
         .groupBy(*group)
         .agg(*[F.sum(name).alias(name) for name in sums])
     )
     loss, taken_out = F.col("total_financial_loss"), F.col("taken_out")
-    is_sound = (taken_out == 0) | (is_finite(loss) & (F.abs(loss) > taken_out * _CANCELLATION_LIMIT))
-    unsound = measure(moved.where(~is_sound).select(*group))
-    if not unsound.count:
+    keeps_its_digits = is_finite(loss) & (F.abs(loss) > taken_out * _CANCELLATION_LIMIT)
+    is_sound = (taken_out == 0) | keeps_its_digits
+    if moved.where(~is_sound).isEmpty():
         return moved.drop("taken_out")
 
     afresh = (
         replace_rows(stored, changes, "incident_id")
         .groupBy(*group)
         .agg(total(LOSS).alias("afresh"))
-        .join(unsound.for_join(), group, "left_semi")
     )
     repaired = F.when(is_sound, loss).otherwise(F.zeroifnull("afresh"))
     return (

@@ -43,12 +43,13 @@ def check_releases(releases: DataFrame) -> DataFrame:
         .otherwise("none")
     )
     chosen = F.col("metadata_source")
+    record = F.when(chosen == "file", file_value).when(chosen == "artifact", metrics)
     return (
         releases.withColumn("manifest", json_text.tagged_value(F.col("artifact_text")))
         .withColumn("file_value", json_text.tagged_value(F.col("metadata_text")))
         .withColumn("status", status)
         .withColumn("metadata_source", source)
-        .withColumn("record", F.when(chosen == "file", file_value).when(chosen == "artifact", metrics))
+        .withColumn("record", record)
         .withColumns(
             {key: json_text.nested_member(F.col("record"), key) for key in MODEL_METADATA.names}
         )

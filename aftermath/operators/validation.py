@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from aftermath.schemas import DIMENSIONS, FIRST_YEAR, LAST_YEAR, REQUEST_FIELDS, USERS, YEAR
 
+_ERRORS = "array<struct<field: string, rule: string>>"
+
 
 def is_allowed(field: str) -> Column:
     """Whether a typed field holds an allowed value; null if it holds none.
@@ -38,10 +40,9 @@ def broken_rule(field: str, if_null: Column | str = "missing") -> Column:
 
 def error_list(rules: Mapping[str, Column]) -> Column:
     """An array with a `(field, rule)` struct for each field whose rule is not null."""
-    errors = [
-        F.struct(F.lit(field).alias("field"), rule.alias("rule")) for field, rule in rules.items()
-    ]
-    return F.filter(F.array(*errors), lambda error: F.isnotnull(error["rule"]))
+    errors = F.arrays_zip(F.lit(list(rules)), F.array(*rules.values())).cast(_ERRORS)
+    broken = F.filter(errors, lambda error: F.isnotnull(error["rule"]))
+    return F.when(F.isnull(F.coalesce(*rules.values())), F.array()).otherwise(broken)
 
 
 def with_errors(requests: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from aftermath.plans.ranking import with_position
-from aftermath.plans.staging import Sized, materialize, measure, stage
+from aftermath.plans.staging import Sized, materialize, stage
 
 INLINE_LIMIT_SETTING = "spark.aftermath.inlineOptionLimit"
 _DEFAULT_INLINE_LIMIT = 64
@@ -26,31 +26,30 @@ def lookup(rows: DataFrame, table: Sized, on: Sequence[str]) -> DataFrame:
     return salted.join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt")
 
 
+def narrow_to(rows: DataFrame, keys: Sized) -> DataFrame:
+    """Ahead of a join on `keys`, drop the rows that cannot match, if that needs no shuffle."""
+    if keys.fits_broadcast:
+        return rows.join(keys.for_join(), keys.rows.columns, "left_semi").select(*rows.columns)
+    return rows
+
+
 def newer_rows(
     incoming: DataFrame, stored: DataFrame, key: str, version: Column, remember: Sequence[str] = ()
 ) -> DataFrame:
     """The incoming rows that have no stored row, or a higher `version` than theirs.
 
     Both sides have one row per key. `remember` adds columns of the stored row. Only those and the
-    version are read from the stored table, and it is not shuffled while the incoming keys fit a
-    broadcast.
+    version are read from the stored table.
     """
-    incoming = materialize(incoming)
-    keys = measure(incoming.select(key))
     known = stored.select(key, version.alias("_stored_version"), *remember)
-    if keys.fits_broadcast:
-        known = known.join(keys.for_join(), key, "left_semi")
     is_newer = F.isnull("_stored_version") | (version > F.col("_stored_version"))
     return incoming.join(known, key, "left").where(is_newer).drop("_stored_version")
 
 
-def replace_rows(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The stored rows with `changes` inserted or put in their place, by unique `key`.
-
-    `changes` is read more than once, so it should be a written or checkpointed table.
-    """
-    untouched = stored.join(measure(changes.select(key)).for_join(), key, "left_anti")
-    return untouched.select(*stored.columns).unionByName(changes)
+def replace_rows(stored: DataFrame, changes: Sized, key: str) -> DataFrame:
+    """The stored rows with `changes` inserted or put in their place, by unique numeric `key`."""
+    untouched = stored.join(changes.ids(key).for_join(), key, "left_anti")
+    return untouched.select(*stored.columns).unionByName(changes.rows)
 
 
 def for_each_option(rows: DataFrame, options: DataFrame, key: str) -> DataFrame:

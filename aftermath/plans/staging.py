@@ -91,6 +91,10 @@ class Sized:
         rows = self.rows if where is None else self.rows.where(where)
         return replace(self, rows=rows.select(*columns))
 
+    def ids(self, column: str) -> "Sized":
+        """Just one numeric column."""
+        return Sized(self.rows.select(column), self.count, self.count * _BYTES_PER_CELL)
+
     def summed(self, keys: Sequence[str], column: str, name: str) -> "Sized":
         """Subtotals of a column, which are never larger than the table."""
         return replace(self, rows=self.rows.groupBy(*keys).agg(F.sum(column).alias(name)))

@@ -50,7 +50,8 @@ FROM (SELECT {_FIGURES} FROM incidents)
 """
 
 YEARLY_LOSS = f"""
-SELECT year, {TOTAL_LOSS} AS total_financial_loss, row_number() OVER (ORDER BY year)::INT AS position
+SELECT year, {TOTAL_LOSS} AS total_financial_loss,
+    row_number() OVER (ORDER BY year)::INT AS position
 FROM incidents WHERE year IS NOT NULL GROUP BY year
 """
 
@@ -91,7 +92,8 @@ WITH cells AS (
 SELECT c.year, c.attack_type, c.n AS incident_count,
     c.n / sum(c.n) OVER (PARTITION BY c.year) AS year_share, c.loss AS total_financial_loss,
     coalesce(p.n, 0) AS previous_count, (c.n - p.n) / p.n AS growth
-FROM cells AS c LEFT JOIN cells AS p ON p.attack_type = c.attack_type AND p.year = c.year::BIGINT - 1
+FROM cells AS c
+LEFT JOIN cells AS p ON p.attack_type = c.attack_type AND p.year = c.year::BIGINT - 1
 """
 
 COSTLIEST_INCIDENTS = """

@@ -36,11 +36,13 @@ def csv_records(name: str, lines: str, schema: StructType) -> str:
     {name}_fields AS (
         SELECT file_id, line_no, [
             IF(f LIKE '"%',
-               replace(regexp_extract(f, {_QUOTED}, 1), '""', '"') || regexp_extract(f, {_QUOTED}, 2),
+               replace(regexp_extract(f, {_QUOTED}, 1), '""', '"')
+                   || regexp_extract(f, {_QUOTED}, 2),
                f)
             FOR f IN regexp_extract_all(',' || line_text, '{_CSV_FIELD}', 1)
         ] AS fields
-        FROM {lines} WHERE line_text <> '' AND regexp_full_match(',' || line_text, '({_CSV_FIELD})+')
+        FROM {lines}
+        WHERE line_text <> '' AND regexp_full_match(',' || line_text, '({_CSV_FIELD})+')
     ),
     {name}_texts AS MATERIALIZED (
         SELECT l.file_id, l.line_no, h.fields AS header,
@@ -100,7 +102,7 @@ acceptable AS (
 ),
 cleaned AS (
     SELECT incident_id, report_id, reported_at, {INCIDENT_FIELD_LIST} FROM acceptable
-    QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY reported_at DESC, report_id DESC) = 1
+    QUALIFY rank() OVER (PARTITION BY incident_id ORDER BY reported_at DESC, report_id DESC) = 1
 )"""
 
 _MERGED = f"""{_CLEANED},

@@ -15,12 +15,15 @@ def _located(loss: str, users: str) -> str:
 
 def _points(table: str) -> str:
     return f"""
-    known AS MATERIALIZED (SELECT *, row_number() OVER () AS point FROM {table} WHERE {_HAS_IMPACT}),
+    known AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS point FROM {table} WHERE {_HAS_IMPACT}
+    ),
     scale AS (
         SELECT avg(l) AS loss_mean, stddev_pop(l) AS loss_deviation, min(l) < max(l) AS loss_varies,
             avg(u) AS users_mean, stddev_pop(u) AS users_deviation, min(u) < max(u) AS users_vary
         FROM (
-            SELECT ln(1 + financial_loss_million) AS l, ln(1 + affected_users::DOUBLE) AS u FROM known
+            SELECT ln(1 + financial_loss_million) AS l, ln(1 + affected_users::DOUBLE) AS u
+            FROM known
         )
     ),
     points AS MATERIALIZED (

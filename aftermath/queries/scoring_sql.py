@@ -27,7 +27,8 @@ SELECT request_id, status, {_HOURS_AND_DAYS} FROM outcomes LEFT JOIN predicted U
 
 FORMAT_PREDICTIONS = f"""
 SELECT score_id, {_HOURS_AND_DAYS}, 'Random Forest' AS model, 'hours' AS unit,
-    {two_decimals("h")} || ' Hours' AS hours_label, {two_decimals("h / 24")} || ' Days' AS days_label
+    {two_decimals("h")} || ' Hours' AS hours_label,
+    {two_decimals("h / 24")} || ' Days' AS days_label
 FROM {_CLAMPED_SCORES}
 """
 

@@ -24,7 +24,7 @@ def stripped(text: str) -> str:
 
 
 def real_value(text: str) -> str:
-    return f"(CASE WHEN regexp_full_match({text}, '{_NUMERAL}') THEN TRY_CAST({text} AS DOUBLE) END)"
+    return f"IF(regexp_full_match({text}, '{_NUMERAL}'), TRY_CAST({text} AS DOUBLE), NULL)"
 
 
 def finite_value(text: str) -> str:

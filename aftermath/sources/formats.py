@@ -21,9 +21,16 @@ _WRITE_OPTIONS = {
 }
 
 _READ_OPTIONS = {
-    # Null is written as an empty field and empty text as "". Spark would read both as null, unless
-    # its null marker is text that no file holds.
-    "csv": {**_CSV, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex},
+    "csv": {
+        **_CSV,
+        "multiLine": "true",
+        "mode": "FAILFAST",
+        # Null is written as an empty field and empty text as "". Spark would read both as null,
+        # unless its null marker is text that no file holds.
+        "nullValue": uuid.uuid4().hex,
+        # The default is U+0000, which would then vanish from quoted fields.
+        "charToEscapeQuoteEscaping": '"',
+    },
     "json": {"mode": "FAILFAST", **_MICROSECONDS},
 }
 

@@ -12,33 +12,36 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aftermath.errors import ConcurrentPublishError, InputError
-from aftermath.plans.joins import replace_rows
+from aftermath.plans.joins import narrow_to
+from aftermath.plans.staging import Sized
 from aftermath.sources import files
 from aftermath.sources.formats import read_files, write_files
 
-# Appended folders are merged in runs of this many, so a long-lived stream keeps few of them.
+# The folders of appends and upserts are merged in runs of this many, so that they stay few.
 _MERGE_RUN = 32
 
-# Upserted rows are folded into the table once they reach this share of its size.
+# Upserted rows are then folded into the table, if they have reached this share of its size.
 _PATCH_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class _Dataset:
-    """Where a dataset's files lie. Rows in `patch` replace those with the same `key`."""
+    """Where a dataset's files lie. Rows in `patches` replace earlier ones with the same `key`."""
 
     folders: list[str]
     file_format: str | None = None
     schema: dict | None = None
     appends: int = 0
     key: str | None = None
-    patch: str | None = None
+    patches: list[str] = field(default_factory=list)
 
 
 class OutputFolder:
@@ -69,15 +72,21 @@ class OutputFolder:
     def paths(self, name: str) -> list[str]:
         """The folders that hold the dataset's current files. Its other folders are obsolete."""
         dataset = self._dataset(name)
-        return self._absolute(dataset.folders + ([dataset.patch] if dataset.patch else []))
+        return self._absolute(dataset.folders + dataset.patches)
 
-    def read(self, name: str) -> DataFrame:
-        """The dataset's rows, under the schema that they were written with."""
+    def read(self, name: str, for_keys: Sized | None = None) -> DataFrame:
+        """The dataset's rows. With `for_keys`, rows that have other keys may be left out."""
         dataset = self._dataset(name)
-        rows = self._read_folders(dataset, dataset.folders)
-        if dataset.patch:
-            return replace_rows(rows, self._read_folders(dataset, [dataset.patch]), dataset.key)
-        return rows
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return narrow_to(rows, for_keys) if for_keys else rows
+
+        table = wanted(self._read_folders(dataset, dataset.folders))
+        if not dataset.patches:
+            return table
+        patched_keys = wanted(self._read_folders(dataset, dataset.patches)).select(dataset.key)
+        untouched = table.join(patched_keys, dataset.key, "left_anti").select(*table.columns)
+        return untouched.union(wanted(self._read_patches(dataset)))
 
     def write(
         self,
@@ -93,7 +102,8 @@ class OutputFolder:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add the rows to the dataset."""
         if name not in self:
-            return self.write(name, rows)
+            self.write(name, rows)
+            return
         dataset = self._datasets[name]
         folders = [*dataset.folders, self._write_folder(name, rows, dataset.file_format)]
         runs = appends = dataset.appends + 1
@@ -109,14 +119,18 @@ class OutputFolder:
         The changes are kept beside the table, which is only rewritten once they have grown large.
         """
         if name not in self:
-            return self.write(name, rows)
+            self.write(name, rows)
+            return
         dataset = self._datasets[name]
-        if dataset.patch:
-            if self._size([dataset.patch]) > _PATCH_SHARE * self._size(dataset.folders):
-                return self.write(name, replace_rows(self.read(name), rows, key))
-            rows = replace_rows(self._read_folders(dataset, [dataset.patch]), rows, key)
-        patch = self._write_folder(name, rows, dataset.file_format)
-        self._datasets[name] = replace(dataset, key=key, patch=patch)
+        patches = [*dataset.patches, self._write_folder(name, rows, dataset.file_format)]
+        dataset = self._datasets[name] = replace(dataset, key=key, patches=patches)
+        if len(patches) < _MERGE_RUN:
+            return
+        if self._size(patches) > _PATCH_SHARE * self._size(dataset.folders):
+            self.write(name, self.read(name), dataset.file_format)
+        else:
+            merged = self._write_folder(name, self._read_patches(dataset), dataset.file_format)
+            self._datasets[name] = replace(dataset, patches=[merged])
 
     def reserve(self, name: str) -> str:
         """A new folder for a dataset that is no table, such as a model, for the caller to fill."""
@@ -172,6 +186,16 @@ class OutputFolder:
         schema = StructType.fromJson(dataset.schema)
         return read_files(self.spark, self._absolute(folders), dataset.file_format, schema)
 
+    def _read_patches(self, dataset: _Dataset) -> DataFrame:
+        """The last upserted row of each key, which has at most one row per patch."""
+        numbered = [
+            self._read_folders(dataset, [patch]).withColumn("_patch", F.lit(number))
+            for number, patch in enumerate(dataset.patches)
+        ]
+        last = F.max("_patch").over(Window.partitionBy(dataset.key))
+        rows = reduce(DataFrame.union, numbered).withColumn("_last", last)
+        return rows.where("_patch = _last").drop("_patch", "_last")
+
     def _write_folder(
         self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
     ) -> str:

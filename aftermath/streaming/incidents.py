@@ -7,7 +7,7 @@ from aftermath.jobs.intake import read_stored
 from aftermath.operators.cleaning import check_reports, cleaned_incidents, unacceptable_reports
 from aftermath.operators.dashboard import panel_totals
 from aftermath.operators.merging import changed_incidents
-from aftermath.plans.staging import cached
+from aftermath.plans.staging import cached, stage
 from aftermath.sources.outputs import OutputFolder
 from aftermath.streaming.feed import Feed
 
@@ -26,8 +26,9 @@ def stream_reports(spark: SparkSession, feed: Feed, *, incidents: str, output: s
 
     def write_batch(batch: DataFrame) -> None:
         with cached(batch) as checked:
-            changes = changed_incidents(out.read("incidents"), cleaned_incidents(checked))
-            out.upsert("incidents", changes, "incident_id")
+            cleaned = stage(cleaned_incidents(checked))
+            known = out.read("incidents", for_keys=cleaned.ids("incident_id"))
+            out.upsert("incidents", changed_incidents(known, cleaned.rows), "incident_id")
             out.upsert("quarantined_reports", unacceptable_reports(checked), "report_id")
 
     return feed.run(check_reports(reports), out, write_batch)

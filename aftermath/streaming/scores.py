@@ -7,7 +7,7 @@ from aftermath import schemas
 from aftermath.operators.predictions import SCORE_ORDER, latest_predictions
 from aftermath.operators.releases import daily_error_sums, daily_errors
 from aftermath.plans.joins import newer_rows
-from aftermath.plans.staging import cached
+from aftermath.plans.staging import cached, stage
 from aftermath.sources.outputs import OutputFolder
 from aftermath.sources.tables import read_table
 from aftermath.streaming.feed import Feed, first_arrivals
@@ -21,7 +21,9 @@ def stream_latest_predictions(spark: SparkSession, feed: Feed, *, output: str) -
     def write_batch(scores: DataFrame) -> None:
         latest = latest_predictions(scores)
         if table in out:
-            latest = newer_rows(latest, out.read(table), "incident_id", F.struct(*SCORE_ORDER))
+            incoming = stage(latest)
+            known = out.read(table, for_keys=incoming.ids("incident_id"))
+            latest = newer_rows(incoming.rows, known, "incident_id", F.struct(*SCORE_ORDER))
         out.upsert(table, latest, "incident_id")
 
     return feed.run(feed.read(spark, schemas.RAW_SCORES), out, write_batch)

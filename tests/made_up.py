@@ -24,8 +24,8 @@ REQUEST = {
 }
 
 AWKWARD_TEXTS = [
-    *(None, "", " ", "　\x1f", "NA", "None", "null", "a", "Z", "É", "É", "￮"),
-    *("\U00020bb7", " Ransomware ", "ransomware", "Ransomware​", "﻿Ransomware"),
+    *(None, "", " ", "\u3000\x1f", "NA", "None", "null", "a", "Z", "\u00c9", "E\u0301", "\uffee"),
+    *("\U00020bb7", " Ransomware\u00a0", "ransomware", "Ransomware\u200b", "\ufeffRansomware"),
     *('a,"b"', '"', '""', "back\\slash\\", "two\nlines", "cr\r\nlf", "only\rcr", "#1", "x:y"),
     "note " * 1500,
 ]
@@ -38,8 +38,8 @@ _AWKWARD_NUMBERS = {
 }
 
 _NUMERALS = [
-    *(None, "", " ", "NaN", "inf", "1e999", "N/A", "12,000", "$1M", "1d", "0x10", "٣", "-1"),
-    *("2020.0", "2020.5", "+2.02E3", " 2021 ", "\t2022 ", ".5", "7.", "0", "99999999999"),
+    *(None, "", " ", "NaN", "inf", "1e999", "N/A", "12,000", "$1M", "1d", "0x10", "\u0663", "-1"),
+    *("2020.0", "2020.5", "+2.02E3", " 2021 ", "\t2022\u2003", ".5", "7.", "0", "99999999999"),
     *("9223372036854775807", "9223372036854775808"),
 ]
 
@@ -209,7 +209,8 @@ def _request(dice: random.Random, request_id: int) -> dict:
     body = "{" + dice.choice([",", ",\n "]).join(f'"{k}": {value}' for k, value in members) + "}"
     if dice.random() < 0.1:
         body = dice.choice([*_BROKEN_BODIES, f"[{body}]", f"{body} x", body + body])
-    envelope = request(request_id, dice.choice([0, 59.9999, 60, 1500]), dice.choice([None, 1, 1, 2]))
+    caller_id = dice.choice([None, 1, 1, 2])
+    envelope = request(request_id, dice.choice([0, 59.9999, 60, 1500]), caller_id)
     return {**envelope, "body": body}
 
 
