@@ -1,8 +1,8 @@
-"""Strict JSON decoding that keeps each value's JSON type and spelling.
+"""Strict JSON decoding that can keep each value's JSON type and spelling.
 
-On its own, `from_json` reads 5 and "5" alike, cannot tell null from an absent key, and ignores
-whatever follows the first value. So the text is first *tagged*: every scalar becomes a string
-that shows what it was.
+On its own, `from_json` ignores whatever follows the first value, reads 5 and "5" alike, and cannot
+tell null from an absent key. Where the last two matter the text is first *tagged*: every scalar
+becomes a string that shows what it was.
 
     "Ransomware"  ->  ":Ransomware"      2024.0  ->  "2024.0:"      null  ->  "null:"
 
@@ -11,6 +11,7 @@ nested object or array comes back as its tagged text. Bare NaN, Infinity and -In
 numbers, because Python clients send them.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -29,29 +30,37 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A word that no input can know, and so cannot imitate.
+_MARK = f"mark{uuid.uuid4().hex[:12]}"
 
-def object_members(text: Column, keys: Sequence[str]) -> Column:
-    """A generator of one row: `is_object`, and each key's tagged value as `<key>_json`.
 
-    A value is null if its key is absent, or if the text is not exactly one JSON object.
-    """
+def untyped_object(text: Column, keys: Sequence[str]) -> Column:
+    """A struct of each key's value as text; null unless the text is exactly one JSON object."""
+    kind = _struct_of([*keys, _MARK])
+    items = _with_end_mark(text, kind, f'{{"{_MARK}": 0}}')
+    return let(items, lambda found: F.when(F.isnotnull(F.get(found, 1)[_MARK]), F.get(found, 0)))
 
-    def members(found: Column) -> Column:
-        values = [found[f":{key}"].alias(f"{key}_json") for key in keys]
-        return F.struct(found.isNotNull().alias("is_object"), *values)
 
-    return F.inline(F.array(let(_only_value(text, keys), members)))
+def tagged_object(text: Column, keys: Sequence[str]) -> Column:
+    """Like `untyped_object` with tagged values, which `member` takes out."""
+    return untyped_object(_tag(text), [f":{key}" for key in keys])
 
 
 def tagged_value(text: Column) -> Column:
     """The tagged form of a text that holds exactly one JSON value of any type, else null."""
-    return _only_value(text)
+    items = _with_end_mark(_tag(text), "string", f'"{_MARK}"')
+    return let(items, lambda found: F.when(F.get(found, 1) == _MARK, F.get(found, 0)))
+
+
+def member(parsed: Column, key: str) -> Column:
+    """The tagged value of a key in a `tagged_object`; null if the key is absent."""
+    return parsed[f":{key}"]
 
 
 def nested_member(tagged: Column, key: str) -> Column:
-    """The tagged value of a key in a tagged object; null if it is absent or there is no object."""
-    member = F.from_json(tagged, f"struct<{_fields([key])}>", _STRICT)[f":{key}"]
-    return F.when(is_object(tagged), member)
+    """Like `member`, for an object that is itself a tagged value."""
+    parsed = F.from_json(tagged, _struct_of([f":{key}"]), _STRICT)
+    return F.when(is_object(tagged), member(parsed, key))
 
 
 def string_value(tagged: Column) -> Column:
@@ -73,25 +82,16 @@ def is_empty(tagged: Column) -> Column:
     return tagged.rlike(r"^(?:\{\s*\}|\[\s*\]|(?:-?[0.]++(?:[eE][^:]++)?|false|null)?:)\z")
 
 
-def _fields(keys: Sequence[str]) -> str:
-    return ", ".join(f"`:{key}`: string" for key in keys)
-
+def _tag(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_SCALAR, '$1"$3:$2"')
 
-def _only_value(text: Column, keys: Sequence[str] | None = None) -> Column:
-    """The text's one value: a struct of `keys` if they are given, else its tagged form.
 
-    The text is parsed as the first item of a list, and the second item is an end marker unless
-    something trails the value. The marker is untagged, so no input can imitate it.
-    """
-    kind = f"struct<{_fields(keys)}, last: string>" if keys else "string"
-    marker = '{"last": ""}' if keys else '""'
-    tagged = F.regexp_replace(text, _NEXT_SCALAR, '$1"$3:$2"')
-    wrapped = F.concat(F.lit('{"items": ['), tagged, F.lit(f", {marker}]}}"))
-    wrapper = F.from_json(wrapped, f"items array<{kind}>, corrupt string", _STRICT)
+def _struct_of(keys: Sequence[str]) -> str:
+    return "struct<" + ", ".join(f"`{key}`: string" for key in keys) + ">"
 
-    def only_item(parsed: Column) -> Column:
-        second = F.get(parsed["items"], 1)
-        is_last = (second["last"] if keys else second) == ""
-        return F.when(is_last & parsed["corrupt"].isNull(), F.get(parsed["items"], 0))
 
-    return let(wrapper, only_item)
+def _with_end_mark(text: Column, kind: str, mark: str) -> Column:
+    """Parse a list of the text and a mark. The mark comes second only if the text is one value."""
+    wrapped = F.concat(F.lit(f'{{"{_MARK}": ['), text, F.lit(f", {mark}]}}"))
+    wrapper = F.from_json(wrapped, f"{_MARK} array<{kind}>, corrupt string", _STRICT)
+    return let(wrapper, lambda parsed: F.when(F.isnull(parsed["corrupt"]), parsed[_MARK]))

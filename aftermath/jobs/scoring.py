@@ -10,10 +10,10 @@ from aftermath.model.artifact import load_model
 from aftermath.operators import predictions
 from aftermath.operators.features import is_scorable, triage
 from aftermath.operators.predictions import ANSWER, LABELS, predict, with_answer, with_labels
-from aftermath.operators.requests import decode_requests, fill_defaults, request_json
+from aftermath.operators.requests import decode_requests, fill_defaults
 from aftermath.operators.validation import with_errors
 from aftermath.plans.staging import cached
-from aftermath.schemas import FEATURES
+from aftermath.schemas import FEATURES, REQUEST_FIELDS
 from aftermath.sources.outputs import OutputFolder
 from aftermath.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def score_form_entries(
         read_table(spark, entries, schemas.FORM_ENTRIES, spread=True),
         read_table(spark, incidents, schemas.INCIDENT_RECORDS),
     )
-    triaged = triage(with_errors(filled.withColumn("request", request_json())))
+    triaged = triage(with_errors(filled.withColumn("request", F.struct(*REQUEST_FIELDS))))
     answers = with_labels(predict(transformer, triaged.where(is_scorable())))
     unscored = triaged.where(~is_scorable())
 

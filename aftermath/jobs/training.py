@@ -10,7 +10,7 @@ from aftermath import schemas
 from aftermath.errors import MalformedModelError
 from aftermath.model.artifact import load_model, save_model
 from aftermath.model.evaluation import holdout_metrics
-from aftermath.model.forest import STANDARD_SETTINGS, ForestSettings, fit_model
+from aftermath.model.forest import STANDARD_SETTINGS, ForestSettings, Trainer
 from aftermath.model.splits import TEST, TRAIN, in_split
 from aftermath.model.vocabulary import learn_vocabulary
 from aftermath.operators.features import usable_incidents
@@ -53,7 +53,7 @@ def write_model(
 ) -> None:
     description = {"serving_model": SERVING_MODEL, "source_data": source_data, **asdict(settings)}
     with cached(usable_incidents(incidents)) as usable:
-        model = fit_model(in_split(usable, TRAIN), settings)
+        model = Trainer(in_split(usable, TRAIN)).fit(settings)
         evaluation = (
             holdout_metrics(model, usable)
             .withColumns({name: F.lit(value) for name, value in description.items()})

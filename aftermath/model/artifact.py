@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from aftermath.errors import EmptyArtifactError, MalformedModelError, ModelNotFoundError
 from aftermath.model.forest import Encoding, ResolutionModel
@@ -25,7 +26,7 @@ from aftermath.sources.tables import current_paths, require_input
 
 MANIFEST = "manifest.json"
 METADATA = "metadata.json"
-_EFFECTS = schema_of(dimension=TEXT, value=TEXT, effect=DOUBLE)
+_EFFECTS = schema_of(dimension=TEXT, value=TEXT, effect=DOUBLE, is_common=BooleanType())
 
 
 def save_model(model: ResolutionModel, metadata: Mapping[str, object], folder: str) -> None:

@@ -9,13 +9,14 @@ from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aftermath.errors import NoTrainingDataError
 from aftermath.functions.aggregates import mae, r2, rmse
-from aftermath.model.forest import STANDARD_SETTINGS, ForestSettings, fit_model
+from aftermath.model.forest import STANDARD_SETTINGS, ForestSettings, Trainer
 from aftermath.model.splits import TEST, TRAIN, in_split, shuffled_id, with_fold, with_split
 from aftermath.plans.concurrency import side_by_side
 from aftermath.plans.joins import lookup
 from aftermath.plans.ranking import with_position
-from aftermath.plans.staging import cached, materialize, stage
+from aftermath.plans.staging import cached, materialize, stage, task_count
 from aftermath.schemas import FEATURES, FIRST_YEAR, HOURS
 
 CANDIDATES = (STANDARD_SETTINGS, ForestSettings(20, 8, 100), ForestSettings(20, 4, 60))
@@ -66,12 +67,12 @@ def cross_validate(
     """Each candidate's error on each fold, learned from the other folds. `is_best` marks one."""
     with cached(with_fold(usable, folds)) as dealt:
 
-        def run(number: int, fold: int) -> DataFrame:
+        def run(fold: int) -> DataFrame:
             held_out = F.col("fold") == fold
-            labels = {"candidate": number, **asdict(candidates[number]), "fold": fold}
-            return _trial(dealt.where(~held_out), dealt.where(held_out), candidates[number], labels)
+            results = _trials(dealt.where(~held_out), dealt.where(held_out), candidates)
+            return results.withColumn("fold", F.lit(fold))
 
-        runs = [partial(run, n, fold + 1) for n in range(len(candidates)) for fold in range(folds)]
+        runs = [partial(run, fold) for fold in range(1, folds + 1)]
         trials = reduce(DataFrame.union, side_by_side(usable.sparkSession, runs))
 
     mean_errors = trials.groupBy("candidate").agg(F.avg("rmse").alias("rmse"))
@@ -96,7 +97,8 @@ def yearly_backtest(
 
         def run(test_year: int) -> DataFrame:
             earlier, later = usable.where(year < test_year), usable.where(year == test_year)
-            return _trial(earlier, later, settings, {"test_year": test_year})
+            results = _trials(earlier, later, [settings]).drop("candidate", *asdict(settings))
+            return results.select(F.lit(test_year).alias("test_year"), "*")
 
         # The request rules allow sixteen years, so this set is small.
         present = sorted(usable.agg(F.collect_set(year)).first()[0])
@@ -123,7 +125,7 @@ def permutation_importance(model: Transformer, test: DataFrame) -> DataFrame:
 
     variants = (
         test.withColumn("group", F.pmod(shuffled_id("group"), groups))
-        .repartition(min(groups, test.sparkSession.sparkContext.defaultParallelism), "group")
+        .repartition(min(groups, task_count(test.sparkSession)), "group")
         .withColumn("lender", F.coalesce(F.lead(own).over(circle), F.first(own).over(circle)))
         .withColumn("feature", F.explode(F.lit([None, *FEATURES])))
         .withColumns({name: borrowed_if_shuffled(name) for name in FEATURES})
@@ -144,23 +146,30 @@ def permutation_importance(model: Transformer, test: DataFrame) -> DataFrame:
     return with_position(importance, [F.desc("importance"), "feature"])
 
 
-def _trial(
-    training: DataFrame, test: DataFrame, settings: ForestSettings, labels: dict[str, int]
+def _trials(
+    training: DataFrame, test: DataFrame, candidates: Sequence[ForestSettings]
 ) -> DataFrame:
-    """One labelled row with a new forest's test errors, which are null without training rows."""
-    training_rows, mean_hours = training.agg(F.count("*"), F.avg(HOURS)).first()
-    if training_rows:
-        predicted = fit_model(training, settings).transform(test)
+    """One row per candidate with a new forest's test errors, null without any training row."""
+    try:
+        trainer = Trainer(training)
+    except NoTrainingDataError:
+        training_rows, mean_hours = 0, None
+        predictions = [test.withColumn("prediction", F.lit(None))] * len(candidates)
     else:
-        predicted = test.withColumn("prediction", F.lit(None))
+        training_rows, mean_hours = trainer.hours.rows, trainer.hours.mean
+        predictions = [trainer.fit(settings).transform(test) for settings in candidates]
+
     error = F.col("prediction") - F.col(HOURS)
-    return materialize(
+    results = [
         predicted.agg(
-            *[F.lit(value).alias(name) for name, value in labels.items()],
+            F.lit(number).alias("candidate"),
+            *[F.lit(value).alias(name) for name, value in asdict(candidates[number]).items()],
             F.lit(training_rows).cast("long").alias("training_rows"),
             F.count("*").alias("testing_rows"),
             rmse(F.lit(mean_hours) - F.col(HOURS)).alias("baseline_rmse"),
             rmse(error).alias("rmse"),
             mae(error).alias("mae"),
         )
-    )
+        for number, predicted in enumerate(predictions)
+    ]
+    return materialize(reduce(DataFrame.union, results))

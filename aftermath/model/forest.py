@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from aftermath.errors import NoTrainingDataError
 from aftermath.functions.numbers import is_finite
-from aftermath.model.selection import HoursSummary, rank_features, summarize_hours
+from aftermath.model.selection import rank_features, select_best, summarize_hours
 from aftermath.model.splits import SEED
 from aftermath.model.vocabulary import look_up_values
+from aftermath.operators.features import is_common
 from aftermath.plans.staging import Sized, cached, stage
 from aftermath.schemas import DIMENSIONS, FEATURES, HOURS
 
@@ -87,43 +88,54 @@ class ResolutionModel(Transformer):
         return predicted.select(*dataset.columns, within_range)
 
 
-def learn_encoding(training: DataFrame, hours: HoursSummary, percentile: int) -> Encoding:
-    """Keep the best `percentile` percent of the encoded features."""
-    shrunk = F.col("excess") / (F.col("rows") + _PRIOR_ROWS)
-    effect = F.when(is_finite(shrunk), F.round(shrunk, 9))
-    selected = stage(
-        rank_features(training, hours, percentile)
-        .where("selected")
-        .select(F.col("source").alias("dimension"), "value", effect.alias("effect"))
-    )
-    in_use = selected.rows.agg(F.collect_set("dimension")).first()[0]
-    features = [name for name in FEATURES if name in in_use]
-    return Encoding(features, selected.part("*", where=F.isnotnull("value")))
-
-
-def fit_model(training: DataFrame, settings: ForestSettings = STANDARD_SETTINGS) -> ResolutionModel:
-    """Learn encoding, selection and forest from usable incidents.
-
-    MLlib draws its bootstrap samples by partition and row order. Both are fixed here by the
-    incident ids alone, so the same rows give the same forest on any cluster and file layout.
-    """
-    hours = summarize_hours(training)
-    if not hours.rows:
-        raise NoTrainingDataError("There is no usable incident to train on.")
-    encoding = learn_encoding(training, hours, settings.feature_selection_percentile)
-    label = F.rint(F.least(HOURS, F.lit(_MOST_HOURS)) * _TICKS_PER_HOUR) / _TICKS_PER_HOUR
-    examples = (
-        encoding.apply(training)
-        .select("incident_id", "features", label.alias("label"))
-        .repartition(_partition_count(hours.rows), "incident_id")
-        .sortWithinPartitions("incident_id")
-        .drop("incident_id")
-    )
-    regressor = RandomForestRegressor(
-        numTrees=settings.n_estimators, maxDepth=settings.max_depth, cacheNodeIds=True, seed=SEED
-    )
-    with cached(examples):
-        return ResolutionModel(encoding, regressor.fit(examples), (hours.lowest, hours.highest))
+class Trainer:
+    """Learns models from one set of usable incidents, whose features it ranks just once."""
+
+    def __init__(self, training: DataFrame) -> None:
+        self.training = training
+        self.hours = summarize_hours(training)
+        if not self.hours.rows:
+            raise NoTrainingDataError("There is no usable incident to train on.")
+        self.ranked = rank_features(training, self.hours)
+
+    def fit(self, settings: ForestSettings = STANDARD_SETTINGS) -> ResolutionModel:
+        """Select and encode the features, and grow the forest.
+
+        MLlib draws its bootstrap samples by partition and row order. Both are fixed here by the
+        incident ids alone, so the same rows give the same forest on any cluster and file layout.
+        """
+        encoding = self._encoding(settings.feature_selection_percentile)
+        label = F.rint(F.least(HOURS, F.lit(_MOST_HOURS)) * _TICKS_PER_HOUR) / _TICKS_PER_HOUR
+        examples = (
+            encoding.apply(self.training)
+            .select("incident_id", "features", label.alias("label"))
+            .repartition(_partition_count(self.hours.rows), "incident_id")
+            .sortWithinPartitions("incident_id")
+            .drop("incident_id")
+        )
+        regressor = RandomForestRegressor(
+            numTrees=settings.n_estimators,
+            maxDepth=settings.max_depth,
+            cacheNodeIds=True,
+            seed=SEED,
+        )
+        with cached(examples):
+            forest = regressor.fit(examples)
+        return ResolutionModel(encoding, forest, (self.hours.lowest, self.hours.highest))
+
+    def _encoding(self, percentile: int) -> Encoding:
+        """Common values are listed even if they were not selected, so that lookups end early."""
+        marked = select_best(self.ranked, percentile)
+        in_use = marked.where("selected").agg(F.collect_set("source")).first()[0]
+        shrunk = F.col("excess") / (F.col("rows") + _PRIOR_ROWS)
+        effects = marked.select(
+            F.col("source").alias("dimension"),
+            "value",
+            F.when(F.col("selected") & is_finite(shrunk), F.round(shrunk, 9)).alias("effect"),
+            is_common(F.col("rows"), self.hours.rows),
+        )
+        listed = stage(effects.where("effect IS NOT NULL OR is_common"))
+        return Encoding([name for name in FEATURES if name in in_use], listed)
 
 
 def _partition_count(rows: int) -> int:

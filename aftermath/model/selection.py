@@ -42,8 +42,8 @@ def summarize_hours(usable: DataFrame) -> HoursSummary:
     return HoursSummary(rows, mean, variance, lowest, highest, dict(zip(NUMERIC_FEATURES, known)))
 
 
-def rank_features(usable: DataFrame, hours: HoursSummary, percentile: int) -> DataFrame:
-    """Score each encoded feature by its squared correlation with hours, and select the best.
+def rank_features(usable: DataFrame, hours: HoursSummary) -> DataFrame:
+    """Score each encoded feature by its squared correlation with hours, best first.
 
     An indicator's correlation follows from its row count and its summed hours, so the one-hot
     matrix is never built. `source` names the feature before encoding. For an indicator, `rows`
@@ -68,10 +68,14 @@ def rank_features(usable: DataFrame, hours: HoursSummary, percentile: int) -> Da
         .where(F.lit(hours.rows > 0))
         .selectExpr("key AS feature", "key AS source", "value AS score")
     )
-    ranked = with_position(
+    return with_position(
         indicators.unionByName(numeric, allowMissingColumns=True),
         [F.round("score", 12).desc(), "feature"],
     )
+
+
+def select_best(ranked: DataFrame, percentile: int) -> DataFrame:
+    """Add `selected`, which is true for the first `percentile` percent of the ranked features."""
     feature_count = ranked.agg(F.count("*")).scalar()
     is_among_best = F.col("position").cast("long") * 100 <= feature_count * percentile
     return ranked.withColumn("selected", is_among_best)

@@ -8,32 +8,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftermath.operators.dashboard import by_dimension
+from aftermath.operators.features import known_values
 from aftermath.plans.joins import lookup
 from aftermath.plans.ranking import with_position
-from aftermath.plans.staging import Sized
+from aftermath.plans.staging import Sized, measure
 from aftermath.schemas import DIMENSIONS, NUMERIC_FEATURES
 
 
 def learn_vocabulary(features: DataFrame) -> DataFrame:
     """One `slot` per `dimension` and `value`, from 0: by dimension, then in code point order."""
     dimension_no = F.array_position(F.lit(list(DIMENSIONS)), F.col("dimension"))
-    numbered = with_position(by_dimension(features).distinct(), [dimension_no, "value"])
-    return numbered.select("dimension", "value", (F.col("position") - 1).alias("slot"))
+    numbered = with_position(known_values(features), [dimension_no, "value"])
+    return numbered.withColumn("slot", F.col("position") - 1).drop("position")
 
 
 def look_up_values(
     features: DataFrame, table: Sized, column: str, dimensions: Sequence[str] = DIMENSIONS
 ) -> DataFrame:
-    """Add `<dimension>_<column>` from a table keyed by dimension and value; null if unseen."""
-    for name in dimensions:
-        entries = table.part(
-            F.col("value").alias(name),
-            F.col(column).alias(f"{name}_{column}"),
-            where=F.col("dimension") == name,
-        )
-        features = lookup(features, entries, [name])
-    return features
+    """Add `<dimension>_<column>` from a table keyed by dimension and value; null if unseen.
+
+    If the table is too large to broadcast, its common values are tried first. Only the few rows
+    with some other value are then shuffled to meet the rest.
+    """
+    added = [f"{name}_{column}" for name in dimensions]
+
+    def attach(rows: DataFrame, values: Sized) -> DataFrame:
+        for name, target in zip(dimensions, added):
+            columns = F.col("value").alias(name), F.col(column).alias(target)
+            rows = lookup(rows, values.part(*columns, where=F.col("dimension") == name), [name])
+        return rows
+
+    if table.fits_broadcast:
+        return attach(features, table)
+    tried = attach(features, measure(table.rows.where("is_common")))
+    is_complete = F.forall(F.array(*added), F.isnotnull)
+    remaining = tried.where(~is_complete).drop(*added)
+    return tried.where(is_complete).unionByName(attach(remaining, table))
 
 
 def one_hot(features: DataFrame, vocabulary: Sized, *keep: str) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from aftermath.functions.numbers import is_amount, is_finite
 from aftermath.functions.text import strip
+from aftermath.operators.dashboard import by_dimension
 from aftermath.operators.validation import error_list, has_errors, is_valid_request
+from aftermath.plans.staging import materialize
 from aftermath.schemas import DIMENSIONS, FEATURES, FIRST_YEAR, HOURS, LOSS, USERS, YEAR
 
 SCORED = "scored"
@@ -15,6 +17,9 @@ FAILED = "failed"
 # The features that an allowed but huge loss makes infinite. The others are always finite.
 _UNBOUNDED_FEATURES = ("log_financial_loss", "loss_per_user_usd")
 
+# A value is common if it is on at least one row in this many, so a dimension has no more of them.
+_MOST_COMMON_VALUES = 10_000
+
 
 def with_features(requests: DataFrame) -> DataFrame:
     """Strip the six dimensions in place and add the four numeric features."""
@@ -49,6 +54,18 @@ def usable_incidents(incidents: DataFrame) -> DataFrame:
     return scorable_features(incidents.where(is_amount(HOURS)), "incident_id", HOURS)
 
 
+def known_values(features: DataFrame) -> DataFrame:
+    """Each `dimension` and `value` that occurs, and whether it `is_common`."""
+    counts = materialize(by_dimension(features).groupBy("dimension", "value").count())
+    row_count = counts.agg(F.sum("count") / len(DIMENSIONS)).scalar()
+    return counts.select("dimension", "value", is_common(F.col("count"), row_count))
+
+
+def is_common(count: Column, row_count: Column | int) -> Column:
+    """However large a vocabulary grows, its common values stay few and cover nearly all rows."""
+    return (count * _MOST_COMMON_VALUES >= row_count).alias("is_common")
+
+
 def triage(checked: DataFrame) -> DataFrame:
     """Add the features and a `status` to requests that have `errors`.
 

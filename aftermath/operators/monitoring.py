@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from aftermath.functions.times import utc_day
 from aftermath.operators.dashboard import by_dimension
-from aftermath.operators.features import FAILED, REJECTED, SCORED, is_scorable
-from aftermath.plans.joins import lookup
-from aftermath.plans.staging import stage
+from aftermath.operators.features import FAILED, REJECTED, SCORED, is_scorable, known_values
+from aftermath.plans.staging import measure
 from aftermath.schemas import DIMENSIONS, FEATURES
 
 # Added to every bin's count, so that a bin which is empty on one side has a finite drift.
@@ -34,15 +33,17 @@ def outcomes_by_caller(requests: DataFrame) -> DataFrame:
 def unseen_categories(requests: DataFrame, usable: DataFrame) -> DataFrame:
     """The dimension values of valid requests that no usable incident has, and who sends them.
 
-    Known values are dropped before any shuffle, so only the few unseen ones are deduplicated.
+    Common known values are dropped before any shuffle, which leaves few to count and compare.
     """
     pair = ["dimension", "value"]
-    known = stage(by_dimension(usable).distinct().withColumn("is_known", F.lit(True)))
+    known = known_values(usable)
+    common = measure(known.where("is_common"))
     valid = requests.where(F.col("status") != REJECTED)
+    values = by_dimension(valid, "request_id", "caller_id", "sent_at")
+    if common.fits_broadcast:
+        values = values.join(common.for_join(), pair, "left_anti")
     return (
-        lookup(by_dimension(valid, "request_id", "caller_id", "sent_at"), known, pair)
-        .where("is_known IS NULL")
-        .distinct()
+        values.distinct()
         .groupBy(*pair)
         .agg(
             F.count("*").alias("request_count"),
@@ -50,6 +51,7 @@ def unseen_categories(requests: DataFrame, usable: DataFrame) -> DataFrame:
             F.min("sent_at").alias("first_sent_at"),
             F.max("sent_at").alias("last_sent_at"),
         )
+        .join(known, pair, "left_anti")
     )
 
 

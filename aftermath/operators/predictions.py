@@ -12,6 +12,7 @@ from aftermath.functions.text import strip
 from aftermath.operators.features import scorable_features
 from aftermath.plans.joins import for_each_option
 from aftermath.plans.ranking import latest_per_key
+from aftermath.plans.staging import task_count
 from aftermath.schemas import HOURS
 
 PREDICTED_HOURS = "predicted_resolution_hours"
@@ -71,10 +72,17 @@ def predict_open_incidents(model: Transformer, incidents: DataFrame) -> DataFram
 
 
 def defense_what_if(model: Transformer, entries: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Score each entry under every defence known from the incidents, ranked from the quickest."""
+    """Score each entry under every defence known from the incidents, ranked from the quickest.
+
+    The entries are shuffled before they fan out, so that ranking them needs only a local sort.
+    """
     defense = "defense_mechanism"
     options = incidents.select(strip(defense).alias(defense)).where(F.col(defense) != "").distinct()
-    chosen = scorable_features(entries, "entry_id").withColumnRenamed(defense, "current_defense")
+    chosen = (
+        scorable_features(entries, "entry_id")
+        .withColumnRenamed(defense, "current_defense")
+        .repartition(task_count(entries.sparkSession), "entry_id")
+    )
     quickest_first = Window.partitionBy("entry_id").orderBy(PREDICTED_HOURS, defense)
     return predict(model, for_each_option(chosen, options, defense)).select(
         "entry_id",

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftermath.functions import json_text
+from aftermath.functions.binding import let
 from aftermath.functions.numbers import is_finite, parse_real, parse_whole
 from aftermath.operators.validation import broken_rule, error_list
 from aftermath.plans.staging import with_computed_once
@@ -12,8 +13,12 @@ from aftermath.schemas import DIMENSIONS, LOSS, REQUEST_FIELDS, USERS, YEAR
 # What the entry form shows in its numeric fields until the user changes them.
 FORM_DEFAULTS = {YEAR: 2024, LOSS: 50.0, USERS: 100_000}
 
+_NUMBER_TYPES = {YEAR: "int", USERS: "long", LOSS: "double"}
 _NON_FINITE_TOKENS = ("NaN", "Infinity", "-Infinity")
 
+# Six initials that only a string can have, and three numerals that mean the same quoted or bare.
+_ORDINARY = r"^[A-Z\P{ASCII}]{6} [0-9]{1,9} [0-9]{1,18} [0-9]+(?:\.[0-9]+)?\z"
+
 
 def decode_requests(bodies: DataFrame) -> DataFrame:
     """Add `is_object`, the nine typed fields and `errors` to rows with a JSON `body`.
@@ -21,44 +26,30 @@ def decode_requests(bodies: DataFrame) -> DataFrame:
     A dimension takes only a JSON string. A numeric field is lenient: it also takes a boolean or a
     quoted numeral. Any other value leaves that one field null. Works on streams.
     """
-    tagged = {field: F.col(f"{field}_json") for field in REQUEST_FIELDS}
-    loss_token = json_text.bare_token(tagged[LOSS])
-    texts = (
-        bodies.select("*", json_text.object_members(F.col("body"), REQUEST_FIELDS))
-        .withColumns({name: json_text.string_value(tagged[name]) for name in DIMENSIONS})
-        .withColumns({name: _numeral(tagged[name], name == LOSS) for name in (YEAR, LOSS, USERS)})
-    )
-    typed = with_computed_once(
-        texts,
-        {
-            YEAR: parse_whole(F.col(YEAR)).try_cast("int"),
-            USERS: parse_whole(F.col(USERS)),
-            LOSS: F.when(
-                loss_token.isin(*_NON_FINITE_TOKENS), loss_token.try_cast("double")
-            ).otherwise(parse_real(F.col(LOSS))),
-        },
+    body = F.col("body")
+    decoded = F.coalesce(
+        let(json_text.untyped_object(body, REQUEST_FIELDS), _ordinary_request),
+        let(json_text.tagged_object(body, REQUEST_FIELDS), _any_request),
     )
     rules = {
-        field: broken_rule(field, F.when(F.isnull(value), "missing").otherwise("type"))
-        for field, value in tagged.items()
+        field: broken_rule(field, F.expr(f"IF(is_absent[{number}], 'missing', 'type')"))
+        for number, field in enumerate(REQUEST_FIELDS)
     }
     errors = F.when(F.col("is_object"), error_list(rules)).otherwise(
         error_list({"body": F.lit("malformed")})
     )
-    checked = with_computed_once(typed, {"errors": errors})
+    checked = with_computed_once(bodies.select("*", F.inline(F.array(decoded))), {"errors": errors})
     return checked.select(*bodies.columns, "is_object", *REQUEST_FIELDS, "errors")
 
 
-def request_json() -> Column:
-    """The nine request fields as one line of JSON. Plain ASCII, so no reader can split it."""
-    options = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
-    return F.to_json(F.struct(*REQUEST_FIELDS), options)
-
-
 def encode_requests(entries: DataFrame) -> DataFrame:
-    """Replace the nine fields with a `body`, for the entries that standard JSON can carry."""
+    """Replace the nine fields with a `body`, for the entries that standard JSON can carry.
+
+    A body is plain ASCII, so that no reader can mistake one of its characters for a line end.
+    """
     complete = entries.dropna(subset=list(REQUEST_FIELDS)).where(is_finite(LOSS))
-    return complete.withColumn("body", request_json()).drop(*REQUEST_FIELDS)
+    body = F.to_json(F.struct(*REQUEST_FIELDS), {"writeNonAsciiCharacterAsCodePoint": "true"})
+    return complete.withColumn("body", body).drop(*REQUEST_FIELDS)
 
 
 def fill_defaults(entries: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -75,7 +66,38 @@ def fill_defaults(entries: DataFrame, incidents: DataFrame) -> DataFrame:
     return entries.withColumns({**filled, "filled_count": filled_count})
 
 
-def _numeral(tagged: Column, quoted_exponent: bool) -> Column:
+def _ordinary_request(texts: Column) -> Column:
+    """Decode a body whose values show their JSON type by their text; null for any other.
+
+    Most bodies are like that, and are spared the cost of tagging.
+    """
+    values = {name: texts[name] for name in REQUEST_FIELDS}
+    initials = [F.left(values[name], F.lit(1)) for name in DIMENSIONS]
+    numerals = [part for name in _NUMBER_TYPES for part in (F.lit(" "), values[name])]
+    values |= {name: values[name].try_cast(kind) for name, kind in _NUMBER_TYPES.items()}
+    is_ordinary = F.concat(*initials, *numerals).rlike(_ORDINARY)
+    return F.when(is_ordinary, _decoded(F.lit(True), values, is_absent=F.lit(None)))
+
+
+def _any_request(parsed: Column) -> Column:
+    tagged = {name: json_text.member(parsed, name) for name in REQUEST_FIELDS}
+    loss_token = json_text.bare_token(tagged[LOSS])
+    non_finite_loss = F.when(loss_token.isin(*_NON_FINITE_TOKENS), loss_token.try_cast("double"))
+    values = {
+        **{name: json_text.string_value(tagged[name]) for name in DIMENSIONS},
+        YEAR: parse_whole(_numeral(tagged[YEAR])).try_cast("int"),
+        LOSS: F.coalesce(non_finite_loss, parse_real(_numeral(tagged[LOSS], quoted_exponent=True))),
+        USERS: parse_whole(_numeral(tagged[USERS])),
+    }
+    return _decoded(F.isnotnull(parsed), values, F.array(*map(F.isnull, tagged.values())))
+
+
+def _decoded(is_object: Column, values: dict[str, Column], is_absent: Column) -> Column:
+    fields = [values[name].alias(name) for name in REQUEST_FIELDS]
+    return F.struct(is_object.alias("is_object"), *fields, is_absent.alias("is_absent"))
+
+
+def _numeral(tagged: Column, quoted_exponent: bool = False) -> Column:
     """The numeral that a JSON value stands for. Only some fields take an exponent in quotes."""
     quoted = F.trim(json_text.string_value(tagged))
     if not quoted_exponent:

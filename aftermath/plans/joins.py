@@ -12,16 +12,21 @@ INLINE_LIMIT_SETTING = "spark.aftermath.inlineOptionLimit"
 _DEFAULT_INLINE_LIMIT = 64
 
 
-def lookup(rows: DataFrame, table: Sized, on: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: Sized, on: Sequence[str], salt: Column | None = None
+) -> DataFrame:
     """Left-join a table that has one row per key, however unevenly `rows` use the keys.
 
-    A table within the broadcast limit is broadcast. Otherwise each row's key is salted with the
-    number of the partition that it came from, and a table row is copied to just the salts that
-    ask for it. No join key then has more rows than one input partition.
+    A table within the broadcast limit is broadcast. Otherwise each row's key is salted, and a table
+    row is copied to just the salts that ask for it. `salt` must cut the rows of a key into small
+    groups. Without it the rows are checkpointed, and salted with the number of their partition.
     """
     if table.fits_broadcast:
         return rows.join(table.for_join(), list(on), "left")
-    salted = materialize(rows.withColumn("_salt", F.spark_partition_id()))
+    if salt is None:
+        salted = materialize(rows.withColumn("_salt", F.spark_partition_id()))
+    else:
+        salted = rows.withColumn("_salt", salt)
     copies = salted.select(*on, "_salt").distinct().join(table.rows.hint("merge"), list(on))
     return salted.join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt")
 

@@ -32,7 +32,9 @@ def with_running_total(
     piece = ["_slice", *within]
     so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     in_slice = aggregate(value).over(so_far)
-    if sliced.rdd.getNumPartitions() <= 1:
+    slice_count = sliced.rdd.getNumPartitions()
+    if slice_count <= 1:
+        # Adaptive execution measured the rows and made one slice, so there is nothing to carry.
         return sliced.coalesce(1).withColumn(name, in_slice).drop("_slice")
 
     earlier_slices = (
@@ -51,7 +53,8 @@ def with_running_total(
     )
     running = F.coalesce(combine(F.col(name), F.col("_carried")), F.col(name))
     return (
-        sliced.withColumn(name, in_slice)
+        sliced.repartitionById(slice_count, "_slice")
+        .withColumn(name, in_slice)
         .join(F.broadcast(carried), piece, "left")
         .select(*rows.columns, running.alias(name))
     )

@@ -14,7 +14,7 @@ from aftermath.errors import JobError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.aftermath.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_CELL = 16
 
 
@@ -57,6 +57,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many partitions to give rows that are small to shuffle but costly to work on.
+
+    Left to itself, adaptive execution sizes partitions by their bytes and would leave cores idle.
+    """
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_width, spark.sparkContext.defaultParallelism)
+
+
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, for expressions that are too costly to repeat.
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftermath.jobs import exports, intake, refresh
-from aftermath.operators.cleaning import quality_audit
+from aftermath.operators.cleaning import check_reports, quality_audit
 from aftermath.plans.staging import scratch_folder
 from aftermath.queries.folder import DataFolder
+from aftermath.schemas import INCIDENT_RECORDS
+from aftermath.sources.csv_exports import audit_files
 from aftermath.streaming.incidents import stream_reports
 
 
@@ -33,6 +35,12 @@ def read_profile_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.read("records")
 
 
+def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which incident CSV files have broken lines, or headers with absent or unknown columns."""
+    lines = DataFolder(spark, data_dir).read("incident_csv_lines")
+    return audit_files(lines, INCIDENT_RECORDS)
+
+
 def export_incidents_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per year, taken from a fresh CSV export of all incidents."""
     incidents = DataFolder(spark, data_dir).path("incidents")
@@ -47,6 +55,12 @@ def clean_incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.read("cleaned_incidents")
 
 
+def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and rule that each unacceptable report breaks, for its sender to correct."""
+    reports = DataFolder(spark, data_dir).read("incident_reports", spread=True)
+    return check_reports(reports).select("report_id", F.inline("errors")).distinct()
+
+
 def report_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why reports fail cleaning, counted per day and field."""
     return quality_audit(DataFolder(spark, data_dir).read("incident_reports", spread=True))

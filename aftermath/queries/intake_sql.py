@@ -75,6 +75,24 @@ WITH {CLUSTERED_RECORDS} SELECT * EXCLUDE (other_names, other_values) FROM clust
 
 READ_PROFILE_CSV = f"WITH {PROFILE_RECORDS} SELECT * FROM profile_records"
 
+CSV_FILE_AUDIT = f"""
+WITH {INCIDENT_RECORDS},
+lines AS (
+    SELECT l.*, f.fields, h.fields AS header
+    FROM incident_csv_lines AS l LEFT JOIN incident_records_fields AS f USING (file_id, line_no)
+    LEFT JOIN incident_records_fields AS h ON h.file_id = l.file_id AND h.line_no = 1
+)
+SELECT file_id, count(*) FILTER (line_no > 1 AND len(fields) <= len(header)) AS record_count,
+    count(*) FILTER (line_no > 1 AND header IS NULL) AS no_header_count,
+    count(header) FILTER (line_text = '') AS empty_count,
+    count(header) FILTER (line_text <> '' AND fields IS NULL) AS unclosed_quote_count,
+    count(*) FILTER (len(fields) > len(header)) AS surplus_fields_count,
+    IF(header IS NULL, NULL, [c FOR c IN {schemas.INCIDENT_RECORDS.names} IF c NOT IN header])
+        AS absent_columns,
+    [h FOR h IN header IF h NOT IN {schemas.INCIDENT_RECORDS.names}] AS unknown_columns
+FROM lines GROUP BY file_id, header
+"""
+
 EXPORT_INCIDENTS_CSV = f"""
 SELECT coalesce(year::VARCHAR, 'unknown') AS year_label, count(*) AS row_count,
     sum({each("(@ IS NULL)::INT", DIMENSIONS, " + ")})::BIGINT AS null_dimensions,
@@ -120,13 +138,13 @@ merged AS MATERIALIZED (
 
 CLEAN_INCIDENT_REPORTS = f"WITH {_CLEANED} SELECT * FROM cleaned"
 
-REPORT_QUALITY_AUDIT = f"""
-WITH cells AS (
-    SELECT {day_of("reported_at")} AS report_day, field, raw, {stripped("raw")} AS text
+_VERDICTS = f"""
+cells AS (
+    SELECT report_id, {day_of("reported_at")} AS report_day, field, raw, {stripped("raw")} AS text
     FROM (SELECT DISTINCT * FROM incident_reports)
     UNPIVOT INCLUDE NULLS (raw FOR field IN ({INCIDENT_FIELD_LIST}))
 ),
-judged AS (
+verdicts AS (
     SELECT *,
         IF(field IN ('year', 'affected_users'), {whole_value("text")}, {finite_value("text")}) AS n,
         CASE WHEN coalesce(text, '') = '' THEN 'missing'
@@ -135,14 +153,23 @@ judged AS (
              WHEN n < 0 OR (field = 'year' AND n NOT BETWEEN 2015 AND 2030) THEN 'out_of_range'
              ELSE 'ok' END AS verdict
     FROM cells
-)
+)"""
+
+REJECTED_REPORTS = f"""
+WITH {_VERDICTS}
+SELECT report_id, field, verdict AS rule FROM verdicts WHERE verdict <> 'ok'
+UNION SELECT report_id, 'incident_id', 'missing' FROM incident_reports WHERE incident_id IS NULL
+"""
+
+REPORT_QUALITY_AUDIT = f"""
+WITH {_VERDICTS}
 SELECT report_day, field,
     count(*) FILTER (verdict = 'missing') AS missing_count,
     count(*) FILTER (verdict = 'unreadable') AS unreadable_count,
     count(*) FILTER (verdict = 'out_of_range') AS out_of_range_count,
     count(*) FILTER (verdict = 'ok') AS ok_count,
     count(*) FILTER (raw <> text) AS padded_count
-FROM judged GROUP BY report_day, field
+FROM verdicts GROUP BY report_day, field
 """
 
 UPSERT_INCIDENTS = f"WITH {_MERGED} SELECT * FROM merged"

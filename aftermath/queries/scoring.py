@@ -87,8 +87,7 @@ def defense_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form entry scored under every known defence."""
     data = DataFolder(spark, data_dir)
     model = load_model(spark, data.model_path())
-    entries = data.read("form_entries", spread=True)
-    return predictions.defense_what_if(model, entries, data.read("incidents"))
+    return predictions.defense_what_if(model, data.read("form_entries"), data.read("incidents"))
 
 
 def format_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,9 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded features ranked by their association with hours, with the best 60% marked."""
     usable = _usable(spark, data_dir)
-    ranked = selection.rank_features(
-        usable, selection.summarize_hours(usable), STANDARD_SETTINGS.feature_selection_percentile
-    )
-    return ranked.select("feature", "score", "position", "selected")
+    ranked = selection.rank_features(usable, selection.summarize_hours(usable))
+    marked = selection.select_best(ranked, STANDARD_SETTINGS.feature_selection_percentile)
+    return marked.select("feature", "score", "position", "selected")
 
 
 def train_resolution_model(spark: SparkSession, data_dir: str) -> DataFrame:

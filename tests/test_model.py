@@ -14,7 +14,7 @@ from aftermath import errors, schemas
 from aftermath.jobs.training import train_model
 from aftermath.model import evaluation
 from aftermath.model.artifact import load_model
-from aftermath.model.forest import ForestSettings, fit_model
+from aftermath.model.forest import ForestSettings, Trainer
 from aftermath.model.splits import with_split
 from aftermath.operators.features import usable_incidents
 from aftermath.queries import training
@@ -102,9 +102,9 @@ def test_the_model_ignores_file_layout_and_the_hours_of_test_rows(
 
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(spark, request, awkward_dir):
     usable = usable_rows(spark, awkward_dir)
-    expected = predictions(fit_model(usable, QUICK), usable)
+    expected = predictions(Trainer(usable).fit(QUICK), usable)
     request.getfixturevalue("as_if_huge")
-    assert predictions(fit_model(usable, QUICK), usable) == expected
+    assert predictions(Trainer(usable).fit(QUICK), usable) == expected
 
 
 def test_the_artifact_holds_the_metadata_record(artifact):

@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from aftermath.errors import JobError
+from aftermath.model.vocabulary import learn_vocabulary, look_up_values
 from aftermath.plans import staging
 from aftermath.plans.joins import for_each_option, lookup
 from aftermath.plans.ranking import with_position
 from aftermath.plans.staging import stage
 from aftermath.queries.catalog import QUERIES
-from tests.support import physical_plan, settings
+from aftermath.schemas import DIMENSIONS
+from tests.support import assert_same_rows, physical_plan, records, settings
 
 ROWS = 24_000
 
@@ -38,6 +40,17 @@ def test_a_large_lookup_spreads_a_hot_key(spark, skewed, as_if_huge):
     assert largest_partition(joined) < ROWS / 3
 
 
+def test_common_values_of_a_huge_vocabulary_need_no_shuffle(spark):
+    country = "IF(id % 5 = 0, 'note ' || id, 'Norland') AS country"
+    features = spark.range(ROWS).selectExpr("id", country, *[f"'x' AS {n}" for n in DIMENSIONS[1:]])
+    vocabulary = stage(learn_vocabulary(features))
+    expected = look_up_values(features, vocabulary, "slot")
+    with settings(spark, {staging.BROADCAST_LIMIT_SETTING: "10000"}):
+        found = look_up_values(features, vocabulary, "slot")
+    assert "BroadcastHashJoin" in physical_plan(found) and "SortMergeJoin" in physical_plan(found)
+    assert_same_rows(records(found), records(expected))
+
+
 def test_long_text_counts_towards_the_broadcast_limit(spark):
     with settings(spark, {staging.BROADCAST_LIMIT_SETTING: "10000"}):
         assert stage(spark.range(10).withColumn("text", F.lit("x"))).fits_broadcast
@@ -50,7 +63,7 @@ def test_positions_in_a_hot_group_come_from_many_tasks(spark, skewed, as_if_huge
         numbered = with_position(skewed, [F.desc("id")], within=["key"])
         hot = numbered.where("key = 0")
         assert hot.where(f"position = ({ROWS} - id) / 2").count() == ROWS / 2
-        assert largest_partition(numbered) < ROWS / 4
+        assert largest_partition(numbered) < ROWS / 16
 
 
 def test_no_options_give_no_rows(spark):
@@ -77,9 +90,9 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
 @pytest.mark.parametrize(
     "name", ["parse_requests", "request_outcomes_by_caller", "unseen_categories", "feature_drift"]
 )
-def test_a_body_is_parsed_once_and_in_the_jvm(spark, small_dir, name):
+def test_both_ways_of_decoding_are_planned_once_and_in_the_jvm(spark, small_dir, name):
     plan = physical_plan(QUERIES[name](spark, small_dir))
-    assert plan.count("from_json(") == 1
+    assert (plan.count("from_json("), plan.count("regexp_replace(")) == (2, 1)
     assert "Python" not in plan and "Arrow" not in plan
 
 

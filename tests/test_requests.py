@@ -72,9 +72,16 @@ def test_decoding_agrees_with_python_on_hostile_bodies(spark):
         *("9007199254740993.0", "2024." + "0" * 30 + "1", "1" * 2000, '"\\ud842\\udfb7"'),
         *("/* note */ 1", "\x0b1", "\u00a01", "[" * 200 + "]" * 200, '"' + '\\"' * 50_000 + '"'),
     ]
-    bodies = [f'{{"{key}": {value}}}' for value in values for key in (USERS, LOSS, "country", "x")]
+    values += ["1e999", "NaN", "Infinity", "null", "true", "5", "2024.0", '"7"', '"1 2"', '"A"']
+    ordinary = json.dumps(REQUEST)
+    bodies = [
+        f'{start}"{key}": {value}}}'
+        for start in ("{", ordinary[:-1] + ", ")
+        for key in (YEAR, USERS, LOSS, "country", "x")
+        for value in values
+    ]
     tails = ["]", "]}", ', {"last": ""}]}', ", {}", '], "items": [{}', ",", " ", "\n", "\x00", '"']
-    bodies += ['{"year": 2020}' + tail for tail in tails]
+    bodies += [body + tail for body in ('{"year": 2020}', ordinary) for tail in tails]
     bodies += ['{"\\u0079ear": 2020}', '{"year": 1, "year": null}', "\ufeff{}", '{"corrupt": "x"}']
     bodies += ['{"last": ""}', '{"x": {"year": 2020}}', '{"country": "' + '\\"' * 50_000]
     check_decoding(spark, bodies)
@@ -82,7 +89,7 @@ def test_decoding_agrees_with_python_on_hostile_bodies(spark):
 
 def test_decoding_agrees_with_python_on_mutated_bodies(spark):
     dice = random.Random(3)
-    plain = json.dumps({**REQUEST, "country": 'a"\\b', "tags": [1, {"k": None}, True]})
+    plain = json.dumps({**REQUEST, "country": 'A"\\b', "tags": [1, {"k": None}, True]})
     nested = '{"year": [1, {"a": "b"}], "country": {"c": [2, "d"]}, "attack_type": "e"}'
 
     def mutated() -> str:

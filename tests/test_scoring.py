@@ -79,7 +79,7 @@ def test_a_submitted_request_gets_its_entrys_answer(spark, medium_dir, tmp_path)
         output=f"{tmp_path}/form",
     )
     submitted = records(form.read("answers"))
-    bodies = [request(row["entry_id"]) | {"body": row["request"]} for row in submitted]
+    bodies = [request(row["entry_id"], **row["request"]) for row in submitted]
     source = write_table(tmp_path / "bodies.parquet", bodies, schemas.REQUEST_BODIES)
     out = jobs.score_requests(spark, model=data.model_path(), requests=source, output=str(tmp_path))
     assert dict(out.read("predictions").select("request_id", PREDICTED_HOURS).collect()) == {
