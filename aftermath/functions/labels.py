@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aftermath.functions.numbers import is_finite, round_hundredths
+from aftermath.functions.numbers import is_finite
 
 
 def count_label(count: Column) -> Column:
@@ -22,4 +22,5 @@ def duration_label(amount: Column, unit: str) -> Column:
 
 
 def _two_decimals(number: Column) -> Column:
-    return F.when(is_finite(number), F.format_number(round_hundredths(number), 2))
+    """`format_number` takes the exact binary value to the nearest hundredth, ties to even."""
+    return F.when(is_finite(number), F.format_number(number, 2))

@@ -9,7 +9,6 @@ would need dozens of passes for each restart and each number of profiles.
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import starmap
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -62,21 +61,21 @@ def assign_profiles(incidents: DataFrame, profile_count: int = PROFILE_COUNT) ->
 def sweep_profile_counts(incidents: DataFrame, counts: Iterable[int] = range(2, 7)) -> DataFrame:
     """Each centre's place, size and squared distance, for several numbers of profiles at once."""
     points, _ = impact_points(incidents)
-
-    def describe(count: int, grouping: Grouping) -> DataFrame:
-        centres = sorted(grouping.centres)
-        centre = F.lit(list(map(list, centres))).cast("array<array<double>>")[F.col("centre_no")]
-        return _summarize_clusters(points, count, centres).select(
-            "profile_count",
-            "centre_no",
-            centre[0].alias("centre_loss"),
-            centre[1].alias("centre_users"),
-            "incident_count",
-            "squared_distance",
-            F.lit(grouping.point_count).cast("long").alias("total_count"),
-        )
-
-    return reduce(DataFrame.union, starmap(describe, fit_groupings(points, counts).items()))
+    groupings = fit_groupings(points, counts)
+    centres = {count: sorted(grouping.centres) for count, grouping in groupings.items()}
+    places = F.lit([list(map(list, each)) for each in centres.values()])
+    by_count = F.map_from_arrays(F.lit(list(centres)), places.cast("array<array<array<double>>>"))
+    centre = by_count[F.col("profile_count")][F.col("centre_no")]
+    point_count = max(grouping.point_count for grouping in groupings.values())
+    return _summarize_clusters(_assign(points, *each) for each in centres.items()).select(
+        "profile_count",
+        "centre_no",
+        centre[0].alias("centre_loss"),
+        centre[1].alias("centre_users"),
+        "incident_count",
+        "squared_distance",
+        F.lit(point_count).cast("long").alias("total_count"),
+    )
 
 
 def fit_groupings(points: DataFrame, counts: Iterable[int]) -> dict[int, Grouping]:
@@ -87,11 +86,11 @@ def fit_groupings(points: DataFrame, counts: Iterable[int]) -> dict[int, Groupin
         groupings: dict[int, Grouping] = {}
         earlier: dict[int, Centres] = {}
         for _ in range(_MAX_PASSES):
-            parts = [
-                _summarize_clusters(plane, count, centres, earlier.get(count, ()))
+            assignments = [
+                _assign(plane, count, centres, earlier.get(count, ()))
                 for count, centres in pending.items()
             ]
-            summaries = sorted(reduce(DataFrame.union, parts).collect())
+            summaries = sorted(_summarize_clusters(assignments).collect())
             for count, centres in list(pending.items()):
                 clusters = [row for row in summaries if row.profile_count == count]
                 grouping = Grouping(centres, clusters)
@@ -123,27 +122,34 @@ def _nearest(centres: Centres) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _summarize_clusters(
-    points: DataFrame, count: int, centres: Centres, earlier: Centres = ()
-) -> DataFrame:
-    """One row per centre with points. `moved` counts those that `earlier` had put elsewhere."""
-    assigned = points.withColumns(
+def _assign(points: DataFrame, count: int, centres: Centres, earlier: Centres = ()) -> DataFrame:
+    """Each point's nearest centre, and whether the `earlier` centres had put it elsewhere."""
+    nearest = _nearest(centres)
+    return points.withColumns(
         {
             "profile_count": F.lit(count),
-            "centre_no": _nearest(centres),
+            "centre_no": nearest,
             "distance": F.array_min(_distances(centres)),
-            "earlier_no": _nearest(earlier),
+            "has_moved": nearest != _nearest(earlier),
         }
     )
-    return assigned.groupBy("profile_count", "centre_no").agg(
-        incident_count(),
-        F.count_if(F.col("centre_no") != F.col("earlier_no")).alias("moved"),
-        F.sum("distance").alias("squared_distance"),
-        steady_mean("x").alias("mean_x"),
-        steady_mean("y").alias("mean_y"),
-        steady_mean(LOSS).alias("mean_loss"),
-        F.max("x").alias("max_x"),
-        F.max("y").alias("max_y"),
+
+
+def _summarize_clusters(assignments: Iterable[DataFrame]) -> DataFrame:
+    """One row per number of profiles and centre with points."""
+    return (
+        reduce(DataFrame.union, assignments)
+        .groupBy("profile_count", "centre_no")
+        .agg(
+            incident_count(),
+            F.count_if("has_moved").alias("moved"),
+            F.sum("distance").alias("squared_distance"),
+            steady_mean("x").alias("mean_x"),
+            steady_mean("y").alias("mean_y"),
+            steady_mean(LOSS).alias("mean_loss"),
+            F.max("x").alias("max_x"),
+            F.max("y").alias("max_y"),
+        )
     )
 
 

@@ -21,7 +21,7 @@ def assign_to_stored_profiles(incidents: DataFrame, profiles: DataFrame) -> Data
     centres = stage(_centres(profiles, space))
     nearest = _with_nearest(points, centres.rows)
     return lookup(nearest, centres.part(PROFILE_ID, PROFILE_NAME), [PROFILE_ID]).select(
-        "incident_id", PROFILE_ID, PROFILE_NAME, F.sqrt("cheapest.cost").alias("distance")
+        "incident_id", PROFILE_ID, PROFILE_NAME, F.sqrt("cheapest_cost").alias("distance")
     )
 
 
@@ -71,7 +71,7 @@ def profile_silhouette(clustered: DataFrame) -> DataFrame:
 
     size = F.col("members")
     with_itself = squared_distance(F.col("mean_x"), F.col("mean_y")) + F.col("spread")
-    own, other = F.try_divide(with_itself * size, size - 1), F.col("cheapest.cost")
+    own, other = F.try_divide(with_itself * size, size - 1), F.col("cheapest_cost")
     compared = with_cheapest_option(
         points, groups.rows, PROFILE_ID, distance_if_other, depends_on=[PROFILE_ID, "x", "y"]
     )
@@ -98,7 +98,7 @@ def _with_nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
         return squared_distance(centre["x"], centre["y"])
 
     compared = with_cheapest_option(points, centres, PROFILE_ID, distance, depends_on=["x", "y"])
-    return compared.withColumn(PROFILE_ID, F.col("cheapest.key"))
+    return compared.withColumnRenamed("cheapest_key", PROFILE_ID)
 
 
 def _moved(centres: DataFrame, assigned: DataFrame) -> DataFrame:

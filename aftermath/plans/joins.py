@@ -4,12 +4,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from aftermath.plans.ranking import with_position
 from aftermath.plans.staging import Sized, materialize, stage
 
 INLINE_LIMIT_SETTING = "spark.aftermath.inlineOptionLimit"
-_DEFAULT_INLINE_LIMIT = 64
+_DEFAULT_INLINE_LIMIT = 32
 
 
 def lookup(
@@ -75,7 +76,7 @@ def with_cheapest_option(
     cost: Callable[[Row | Column], Column],
     depends_on: Sequence[str],
 ) -> DataFrame:
-    """Add `cheapest`, a struct of the lowest `cost` of any option and that option's `key`.
+    """Add `cheapest_cost`, the lowest `cost` of any option, and that option's `cheapest_key`.
 
     `cost` reads an option's fields with `option[name]`, and of the row only the non-null columns
     `depends_on`. A null cost rules the option out, and ties go to the lowest key.
@@ -83,24 +84,25 @@ def with_cheapest_option(
     A few options are written into the expression, which needs no shuffle. Any more are compared
     once with each distinct combination of `depends_on`.
     """
-    key_type = options.schema[key].dataType.simpleString()
-
-    def offer(option: Row | Column) -> Column:
-        price = cost(option)
-        return F.when(F.isnotnull(price), F.struct(price, F.lit(option[key]).cast(key_type)))
-
-    def named(best: Column) -> Column:
-        return best.cast(f"struct<cost: double, key: {key_type}>").alias("cheapest")
-
     limit = int(rows.sparkSession.conf.get(INLINE_LIMIT_SETTING, None) or _DEFAULT_INLINE_LIMIT)
-    few = options.take(limit + 1)
+    few = sorted(options.take(limit + 1), key=lambda option: option[key])
     if len(few) <= limit:
-        return rows.select("*", named(F.least(*map(offer, few), F.lit(None), F.lit(None))))
-
-    packed = options.select(F.col(key).alias("_key"), F.struct("*").alias("_fields"))
+        keys = F.lit([option[key] for option in few]).cast(ArrayType(options.schema[key].dataType))
+        lowest = F.array_min("_costs")
+        winner = F.element_at(keys, F.array_position("_costs", lowest).cast("int"))
+        return (
+            rows.withColumn("_costs", F.array(*map(cost, few)).cast("array<double>"))
+            .withColumns({"cheapest_cost": lowest, "cheapest_key": winner})
+            .drop("_costs")
+        )
+
+    packed = options.select(F.col(key).alias("cheapest_key"), F.struct("*").alias("_fields"))
     best = (
-        for_each_option(rows.select(*depends_on).distinct(), packed, "_key")
+        for_each_option(rows.select(*depends_on).distinct(), packed, "cheapest_key")
+        .withColumn("cheapest_cost", cost(F.col("_fields")))
+        .where("cheapest_cost IS NOT NULL")
         .groupBy(*depends_on)
-        .agg(named(F.min(offer(F.col("_fields")))))
+        .agg(F.min(F.struct("cheapest_cost", "cheapest_key")).alias("_best"))
+        .select(*depends_on, "_best.*")
     )
     return lookup(rows, stage(best), depends_on)
