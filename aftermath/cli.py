@@ -80,13 +80,15 @@ COMMANDS: dict[str, Callable[..., OutputFolder]] = {
     "locate": locate,
 }
 
+_FEED_OPTIONS = ("feed", "files_per_batch", "interval", "partitions")
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, and print where each of its datasets lies."""
     options = vars(_parser().parse_args(arguments))
     job = COMMANDS[options.pop("command")]
     if "feed" in options:
-        options["feed"] = Feed(*map(options.pop, ("feed", "files_per_batch", "interval")))
+        options["feed"] = Feed(*map(options.pop, _FEED_OPTIONS))
     try:
         out = job(spark or build_session(), **options)
     except JobError as error:
@@ -116,6 +118,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=True, help="the folder that receives Parquet files")
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
         command.add_argument("--interval", help="keep running at this pace, such as '30 seconds'")
+        command.add_argument("--partitions", type=int, help="the number of state stores")
     elif default is parameter.empty:
         command.add_argument(flag, required=True)
     else:

@@ -39,7 +39,7 @@ def refresh_totals(
     stored, feed = read_stored(spark, incidents), read_reports(spark, reports)
     out = OutputFolder(spark, output)
     if "totals" not in out:
-        out.write("ledger", stored.select(*merging.LEDGER_COLUMNS))
+        out.write("ledger", merging.starting_ledger(stored))
         out.write("totals", merging.starting_totals(out.read("ledger")))
         out.publish()
 

@@ -94,12 +94,12 @@ def fit_groupings(points: DataFrame, counts: Iterable[int]) -> dict[int, Groupin
             for count, centres in list(pending.items()):
                 clusters = [row for row in summaries if row.profile_count == count]
                 grouping = Grouping(centres, clusters)
-                moved = sum(cluster.moved for cluster in grouping.clusters)
+                moved = sum(cluster.moved for cluster in clusters)
                 if count in earlier and moved <= _SETTLED_SHARE * grouping.point_count:
                     del pending[count]
                     continue
                 groupings[count] = grouping
-                pending[count] = _next_centres(grouping.clusters, count)
+                pending[count] = _next_centres(clusters, count)
                 # Moves can only be counted while the centres keep their numbers.
                 if len(pending[count]) == len(grouping.clusters) == len(centres):
                     earlier[count] = centres

@@ -43,6 +43,11 @@ def merge_incidents(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
     return replace_rows(stored, stage(changes), "incident_id")
 
 
+def starting_ledger(stored: DataFrame) -> DataFrame:
+    """The stored incidents as the originals that later changes are counted against."""
+    return stored.withColumn("action", F.lit(KEPT)).select(*LEDGER_COLUMNS)
+
+
 def starting_totals(incidents: DataFrame) -> DataFrame:
     """Count and loss per year and attack type, before any change."""
     return (
@@ -62,24 +67,23 @@ def refreshed_totals(totals: DataFrame, stored: DataFrame, changes: Sized) -> Da
     group = list(TOTALS_GROUP)
     replaced = stored.join(changes.ids("incident_id").for_join(), "incident_id", "left_semi")
     sums = ("incident_count", "total_financial_loss", "added_count", "removed_count", "taken_out")
+    loss, taken_out = F.col("total_financial_loss"), F.col("taken_out")
+    is_emptied = F.col("incident_count") == 0
     moved = materialize(
         totals.withColumn("taken_out", F.lit(0.0))
         .unionByName(_movements(changes.rows, sign=1))
         .unionByName(_movements(replaced, sign=-1))
         .groupBy(*group)
         .agg(*[F.sum(name).alias(name) for name in sums])
+        .withColumn("total_financial_loss", F.when(is_emptied, 0.0).otherwise(loss))
     )
-    loss, taken_out = F.col("total_financial_loss"), F.col("taken_out")
     keeps_its_digits = is_finite(loss) & (F.abs(loss) > taken_out * _CANCELLATION_LIMIT)
-    is_sound = (taken_out == 0) | keeps_its_digits
+    is_sound = is_emptied | (taken_out == 0) | keeps_its_digits
     if moved.where(~is_sound).isEmpty():
         return moved.drop("taken_out")
 
-    afresh = (
-        replace_rows(stored, changes, "incident_id")
-        .groupBy(*group)
-        .agg(total(LOSS).alias("afresh"))
-    )
+    merged = replace_rows(stored, changes, "incident_id")
+    afresh = merged.groupBy(*group).agg(total(LOSS).alias("afresh"))
     repaired = F.when(is_sound, loss).otherwise(F.zeroifnull("afresh"))
     return (
         moved.join(afresh, group, "left")
@@ -96,7 +100,7 @@ def _version() -> Column:
 def _movements(rows: DataFrame, sign: int) -> DataFrame:
     """What each row adds to its group on joining it (sign 1) or leaving it (sign -1)."""
     loss = F.zeroifnull(skip_nan(LOSS))
-    is_original = F.isnull("report_id")
+    is_original = F.col("action") == KEPT
     return rows.dropna(subset=list(TOTALS_GROUP)).select(
         *TOTALS_GROUP,
         F.lit(sign).alias("incident_count"),

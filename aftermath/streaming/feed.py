@@ -1,6 +1,7 @@
 """Reading a feed of Parquet files as a stream, and publishing each batch exactly once."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aftermath.plans.staging import scratch_folder
+from aftermath.plans.staging import scratch_folder, task_count
 from aftermath.sources.formats import write_files
 from aftermath.sources.outputs import OutputFolder, find_published
 from aftermath.sources.tables import read_table, require_input, table_size
@@ -21,8 +22,11 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
-_SMALLEST_REPLAY_FILE_BYTES = 128 * 1024
+# How much of a replayed table one task is given: at least per batch, and at most in all.
+_LEAST_BYTES_PER_TASK = 64 * 1024
+_MOST_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -30,12 +34,14 @@ class Feed:
     """A folder that receives Parquet files, and how to take them in.
 
     With an `interval` such as '30 seconds' the job runs until it is stopped. Without one it works
-    off the files that are there, and ends.
+    off the files that are there, and ends. `partitions` replaces the session's shuffle width, and
+    at the first start fixes the number of state stores for good.
     """
 
     location: str
     files_per_batch: int = 1000
     interval: str | None = None
+    partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         require_input(spark, self.location)
@@ -64,7 +70,7 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(publish_batch)
-        with _default_settings(out.spark, _STATE_SETTINGS):
+        with _SETTINGS_LOCK, self._settings(out.spark):
             query = writer.start(checkpointLocation=f"{out.location}/_stream")
         try:
             query.awaitTermination()
@@ -72,6 +78,24 @@ class Feed:
             query.stop()
         return out
 
+    @contextmanager
+    def _settings(self, spark: SparkSession) -> Iterator[None]:
+        """A stream copies the session's settings as it starts, so they are changed only briefly."""
+        changes = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        if self.partitions:
+            changes["spark.sql.shuffle.partitions"] = str(self.partitions)
+        before = {name: spark.conf.get(name, None) for name in changes}
+        try:
+            for name, value in changes.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
 
 def replay(spark: SparkSession, table: str, schema: StructType, batches: int = 3) -> Feed:
     """A feed that delivers a stored table in several batches, as for a backfill.
@@ -79,14 +103,16 @@ def replay(spark: SparkSession, table: str, schema: StructType, batches: int = 3
     A table with enough files is streamed where it lies. Any other is first cut into more files.
     """
     rows = read_table(spark, table, schema)
-    file_count = len(rows.inputFiles())
+    size, file_count = table_size(spark, table), len(rows.inputFiles())
+    busy_cores = min(
+        math.ceil(size / batches / _LEAST_BYTES_PER_TASK), spark.sparkContext.defaultParallelism
+    )
+    partitions = min(task_count(spark), max(busy_cores, size // _MOST_BYTES_PER_TASK))
     if file_count >= batches and not find_published(spark, table):
-        return Feed(table, math.ceil(file_count / batches))
-    worth_writing = math.ceil(table_size(spark, table) / batches / _SMALLEST_REPLAY_FILE_BYTES)
-    files_per_batch = min(worth_writing, spark.sparkContext.defaultParallelism)
+        return Feed(table, math.ceil(file_count / batches), partitions=partitions)
     inbox = scratch_folder(spark)
-    write_files(rows.repartition(batches * files_per_batch), inbox, "parquet")
-    return Feed(inbox, files_per_batch)
+    write_files(rows.repartition(batches * partitions), inbox, "parquet")
+    return Feed(inbox, files_per_batch=partitions, partitions=partitions)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,16 +129,3 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield chunk.take(firsts["row_min"].combine_chunks())
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not made itself, for the length of a block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -4,10 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from aftermath.plans.joins import INLINE_LIMIT_SETTING
-from aftermath.plans.staging import BROADCAST_LIMIT_SETTING
 from tests import made_up
-from tests.support import settings
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -29,14 +27,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make every size check fail, so that the plans for very large data run on small rows."""
-    changes = {
-        BROADCAST_LIMIT_SETTING: "-1",
-        INLINE_LIMIT_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, changes):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

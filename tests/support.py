@@ -12,8 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from aftermath.plans.joins import INLINE_LIMIT_SETTING
+from aftermath.plans.staging import BROADCAST_LIMIT_SETTING
 from aftermath.queries.folder import TABLES
 
+# Settings under which every size check fails, so that the plans for huge tables run on small ones.
+AS_IF_HUGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    INLINE_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_table(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

@@ -1,12 +1,15 @@
 """Every query that has a SQL statement gives that statement's columns, types and rows."""
 
 import importlib
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aftermath.queries.catalog import QUERIES
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import AS_IF_HUGE, assert_same_rows, run_sql, settings
 
 
 def statement_of(name: str) -> str | None:
@@ -17,28 +20,58 @@ STATED = [name for name in QUERIES if statement_of(name)]
 WITHOUT_TRAINING = [name for name in STATED if name != "full_refresh"]
 
 
-def check(spark, name: str, data_dir: str) -> int:
-    result, expected = QUERIES[name](spark, data_dir), run_sql(statement_of(name), data_dir)
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(records(result), expected.to_pylist())
-    return expected.num_rows
+@pytest.fixture(scope="module")
+def results() -> dict[str, dict[str, Future]]:
+    """The queries' results by test function and query name."""
+    return {}
+
+
+@pytest.fixture
+def check(spark, request, results, name) -> Callable[[str], int]:
+    """Compare a query with its statement on a data folder, and return the number of rows.
+
+    A small query mostly waits, so the first case of a test runs those of all its cases at once.
+    """
+    test = request.node.originalname
+
+    def compare(data_dir: str) -> int:
+        def run(query: str) -> pa.Table:
+            return QUERIES[query](spark, data_dir).toArrow()
+
+        if test not in results:
+            cases = [item for item in request.session.items if item.originalname == test]
+            queries = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(6) as pool:
+                results[test] = {query: pool.submit(run, query) for query in queries}
+
+        actual, expected = results[test][name].result(), run_sql(statement_of(name), data_dir)
+        assert column_types(actual) == column_types(expected)
+        assert_same_rows(actual.to_pylist(), expected.to_pylist())
+        return expected.num_rows
+
+    return compare
+
+
+def column_types(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema).simpleString()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, name, medium_dir):
-    assert check(spark, name, medium_dir) > 0
+def test_on_sample_tables(check, medium_dir):
+    assert check(medium_dir) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, name, awkward_dir):
-    assert check(spark, name, awkward_dir) > 0
+def test_on_awkward_tables(check, awkward_dir):
+    assert check(awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", WITHOUT_TRAINING)
-def test_with_the_plans_for_huge_tables(spark, name, awkward_dir, as_if_huge):
-    assert check(spark, name, awkward_dir) > 0
+def test_with_the_plans_for_huge_tables(spark, check, awkward_dir):
+    with settings(spark, AS_IF_HUGE):
+        assert check(awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", WITHOUT_TRAINING)
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(check, empty_dir):
+    check(empty_dir)

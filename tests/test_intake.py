@@ -84,6 +84,21 @@ def test_totals_count_each_change_once(spark, awkward_dir, report_batches, tmp_p
     assert_same_rows(records(out.read("totals").where("incident_count > 0")), expected)
 
 
+def test_totals_can_start_from_a_merged_table(spark, tmp_path):
+    merged = [incident(1, report_id=1, action="inserted")]
+    feed = [report(1, 1, 0), report(2, 1, 0, year="2025")]
+    out = intake.refresh_totals(
+        spark,
+        incidents=write_table(tmp_path / "merged.parquet", merged, schemas.MERGED_INCIDENTS),
+        reports=write_table(tmp_path / "feed.parquet", feed, schemas.INCIDENT_REPORTS),
+        output=f"{tmp_path}/out",
+    )
+    assert sorted(map(tuple, out.read("totals").drop("attack_type").collect())) == [
+        (2024, 0, 0.0, 0, 1),
+        (2025, 1, 50.0, 1, 0),
+    ]
+
+
 @pytest.mark.parametrize("mistaken_loss", [math.inf, 1e300])
 def test_correcting_an_overwhelming_loss_restores_its_group(spark, tmp_path, mistaken_loss):
     stored = [incident(1, **{LOSS: mistaken_loss}), incident(2, **{LOSS: 0.25})]

@@ -1,5 +1,7 @@
 """Streams give the batch result, however they are stopped and restarted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,6 +18,7 @@ from aftermath.streaming.feed import Feed, replay
 from aftermath.streaming.incidents import stream_reports, stream_totals
 from aftermath.streaming.requests import stream_features, stream_scores, stream_volume
 from aftermath.streaming.scores import stream_latest_predictions, stream_release_errors
+from tests.made_up import incident
 from tests.support import assert_same_rows, keyed, records, run_sql, table_rows, write_table
 
 
@@ -124,6 +127,23 @@ def test_a_replay_has_several_batches_and_copies_only_a_table_of_few_files(
     assert spark.conf.getAll == settings_before
 
 
+def test_with_an_interval_a_stream_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    feed, output = Feed(f"{tmp_path}/inbox", interval="1 second", partitions=1), f"{tmp_path}/out"
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_totals, spark, feed, output=output)
+        for number in range(2):
+            arrival = tmp_path / f"{number}.parquet"
+            write_table(arrival, [incident(number)], schemas.INCIDENTS)
+            arrival.rename(tmp_path / "inbox" / arrival.name)
+            deadline = time.monotonic() + 120
+            while OutputFolder(spark, output).last_batch != number and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+        assert job.result().read("totals").where("panel = 'all'").first().incident_count == 2
+
+
 def test_a_stream_does_not_start_without_its_feed_or_model(spark, small_dir, tmp_path):
     output = f"{tmp_path}/out"
     with pytest.raises(InputError, match="does not exist"):
