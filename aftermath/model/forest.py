@@ -28,6 +28,10 @@ from aftermath.schemas import DIMENSIONS, FEATURES, HOURS
 # A value's effect is shrunk as if it had this many more rows of average hours.
 _PRIOR_ROWS = 20
 
+# A rarer value has no effect. Its mean would mostly restate the hours of its own rows, and the
+# forest would learn to read those instead of the other features.
+_LEAST_ROWS = 20
+
 # The forest learns hours in binary fractions this fine, whose sums are exact in any order.
 _TICKS_PER_HOUR = 1024
 
@@ -128,13 +132,14 @@ class Trainer:
         marked = select_best(self.ranked, percentile)
         in_use = marked.where("selected").agg(F.collect_set("source")).first()[0]
         shrunk = F.col("excess") / (F.col("rows") + _PRIOR_ROWS)
+        has_effect = F.col("selected") & (F.col("rows") >= _LEAST_ROWS) & is_finite(shrunk)
         effects = marked.select(
             F.col("source").alias("dimension"),
             "value",
-            F.when(F.col("selected") & is_finite(shrunk), F.round(shrunk, 9)).alias("effect"),
+            F.when(has_effect, F.round(shrunk, 9)).otherwise(0.0).alias("effect"),
             is_common(F.col("rows"), self.hours.rows),
         )
-        listed = stage(effects.where("effect IS NOT NULL OR is_common"))
+        listed = stage(effects.where("effect != 0 OR is_common"))
         return Encoding([name for name in FEATURES if name in in_use], listed)
 
 

@@ -15,7 +15,7 @@ from aftermath.jobs.training import train_model
 from aftermath.model import evaluation
 from aftermath.model.artifact import load_model
 from aftermath.model.forest import ForestSettings, Trainer
-from aftermath.model.splits import with_split
+from aftermath.model.splits import TRAIN, in_split, with_split
 from aftermath.operators.features import usable_incidents
 from aftermath.queries import training
 from aftermath.queries.folder import DataFolder
@@ -107,6 +107,14 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(spark, request
     assert predictions(Trainer(usable).fit(QUICK), usable) == expected
 
 
+def test_a_dimension_of_unique_text_does_not_mislead_the_forest(spark, medium_dir):
+    usable = usable_rows(spark, medium_dir)
+    pasted = usable.withColumn("attack_source", F.expr("'note ' || incident_id"))
+    model = Trainer(in_split(pasted, TRAIN)).fit(ForestSettings(n_estimators=20))
+    metrics = evaluation.holdout_metrics(model, pasted).first()
+    assert metrics.rmse < metrics.baseline_rmse and metrics.r2 > 0.55
+
+
 def test_the_artifact_holds_the_metadata_record(artifact):
     metadata = json.loads((artifact / "metadata.json").read_text())
     assert list(metadata) == schemas.MODEL_METADATA.names
