@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aftermath.errors import JobError
 from aftermath.plans.staging import scratch_folder, task_count
+from aftermath.sources import files
 from aftermath.sources.formats import write_files
 from aftermath.sources.outputs import OutputFolder, find_published
 from aftermath.sources.tables import read_table, require_input, table_size
@@ -24,6 +26,9 @@ _STATE_SETTINGS = {
 }
 _SETTINGS_LOCK = threading.Lock()
 
+# By default Spark skips an arriving file that is a week older than the newest one.
+_ANY_FILE_AGE = "36500d"
+
 # How much of a replayed table one task is given: at least per batch, and at most in all.
 _LEAST_BYTES_PER_TASK = 64 * 1024
 _MOST_BYTES_PER_TASK = 128 * 1024 * 1024
@@ -44,9 +49,12 @@ class Feed:
     partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The feed as a stream, once the files that are there have shown the right columns."""
         require_input(spark, self.location)
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.location)
+        if files.first_data_file(spark, self.location):
+            read_table(spark, self.location, schema)
+        limits = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+        return spark.readStream.schema(schema).options(**limits).parquet(self.location)
 
     def run(
         self,
@@ -60,6 +68,9 @@ class Feed:
         Spark repeats a batch if it stopped before noting it as done. If that batch had been
         published, it is only run to rebuild the stream's state.
         """
+        checkpoint = f"{out.location}/_stream"
+        if out.last_batch is not None and not files.exists(out.spark, checkpoint):
+            raise JobError(f"The stream cannot resume without {checkpoint}. Give it a new output.")
 
         def publish_batch(batch: DataFrame, number: int) -> None:
             if out.last_batch is not None and number <= out.last_batch:
@@ -71,7 +82,7 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(publish_batch)
         with _SETTINGS_LOCK, self._settings(out.spark):
-            query = writer.start(checkpointLocation=f"{out.location}/_stream")
+            query = writer.start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:
@@ -109,7 +120,7 @@ def replay(spark: SparkSession, table: str, schema: StructType, batches: int = 3
     )
     partitions = min(task_count(spark), max(busy_cores, size // _MOST_BYTES_PER_TASK))
     if file_count >= batches and not find_published(spark, table):
-        return Feed(table, math.ceil(file_count / batches), partitions=partitions)
+        return Feed(table, file_count // batches, partitions=partitions)
     inbox = scratch_folder(spark)
     write_files(rows.repartition(batches * partitions), inbox, "parquet")
     return Feed(inbox, files_per_batch=partitions, partitions=partitions)

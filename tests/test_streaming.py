@@ -1,5 +1,6 @@
 """Streams give the batch result, however they are stopped and restarted."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.ml.feature import SQLTransformer
 
 from aftermath import schemas
-from aftermath.errors import InputError, ModelNotFoundError
+from aftermath.errors import InputError, JobError, ModelNotFoundError
 from aftermath.queries import dashboard_sql, intake_sql, releases_sql, requests_sql, scoring_sql
 from aftermath.queries.folder import TABLES
 from aftermath.queries.scoring import RULE_OF_THUMB
@@ -25,7 +26,7 @@ from tests.support import assert_same_rows, keyed, records, run_sql, table_rows,
 @pytest.fixture
 def run_with_crashes(spark, awkward_dir, tmp_path, monkeypatch):
     """Run a job over three files. It crashes just before it publishes one batch and just after
-    another, and the last file only arrives after it has caught up."""
+    another, and the last file only arrives after it has caught up, a month late."""
 
     def run(job, table: str, **options) -> OutputFolder:
         rows, publish = table_rows(awkward_dir, table), OutputFolder.publish
@@ -54,6 +55,7 @@ def run_with_crashes(spark, awkward_dir, tmp_path, monkeypatch):
                     resume()
         assert resume().last_batch == 1
         deliver(2)
+        os.utime(tmp_path / "inbox" / "2.parquet", (0, time.time() - 30 * 24 * 3600))
         assert resume().last_batch == 2
         return OutputFolder(spark, f"{tmp_path}/out")
 
@@ -125,6 +127,7 @@ def test_a_replay_has_several_batches_and_copies_only_a_table_of_few_files(
     assert stream_totals(spark, feed, output=str(tmp_path)).last_batch == 2
     assert replay(spark, feed.location, schemas.INCIDENT_RECORDS) == feed
     assert spark.conf.getAll == settings_before
+    assert list(tmp_path.glob("_stream/state/0/0/*.changelog")), "the state is not in RocksDB"
 
 
 def test_with_an_interval_a_stream_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
@@ -148,6 +151,16 @@ def test_a_stream_does_not_start_without_its_feed_or_model(spark, small_dir, tmp
     output = f"{tmp_path}/out"
     with pytest.raises(InputError, match="does not exist"):
         stream_totals(spark, Feed(f"{tmp_path}/absent"), output=output)
+    write_table(tmp_path / "scores" / "0.parquet", [], schemas.RAW_SCORES)
+    with pytest.raises(InputError, match="lacks the columns country"):
+        stream_totals(spark, Feed(f"{tmp_path}/scores"), output=output)
     with pytest.raises(ModelNotFoundError):
         stream_scores(spark, Feed(small_dir), model=f"{tmp_path}/absent", output=output)
     assert not Path(output).exists()
+
+
+def test_a_stream_does_not_resume_without_its_checkpoint(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    OutputFolder(spark, f"{tmp_path}/out").publish(batch=4)
+    with pytest.raises(JobError, match="cannot resume"):
+        stream_totals(spark, Feed(f"{tmp_path}/inbox"), output=f"{tmp_path}/out")
