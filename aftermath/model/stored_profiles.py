@@ -48,8 +48,7 @@ def refine_stored_profiles(
 
 
 def profile_silhouette(clustered: DataFrame) -> DataFrame:
-    """Each profile's mean silhouette under squared distance, and how many of its rows fit better
-    elsewhere.
+    """Each profile's mean silhouette under squared distance, and its count of misplaced rows.
 
     A point's mean squared distance to a group is its squared distance to the group's mean plus the
     group's variance. So the result is exact although no two rows are ever compared.

@@ -94,7 +94,7 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 def _sort_key(row: Mapping) -> tuple:
     values = [row[name] for name in sorted(row)]
-    exact = [str(value) for value in values if not isinstance(value, float)]
+    exact = [(value is None, str(value)) for value in values if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6g}" for value in values if isinstance(value, float)]
 
 
