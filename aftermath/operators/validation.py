@@ -1,35 +1,42 @@
 """The rules that a prediction request must satisfy."""
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftermath.schemas import DIMENSIONS, FIRST_YEAR, LAST_YEAR, REQUEST_FIELDS, USERS, YEAR
+from aftermath.schemas import (
+    DIMENSIONS,
+    FIRST_YEAR,
+    HOURS,
+    LAST_YEAR,
+    LOSS,
+    REQUEST_FIELDS,
+    USERS,
+    YEAR,
+)
+
+# Text is checked before any stripping, so a blank passes. Infinity passes too. NaN has to be ruled
+# out by name, because Spark orders it above every number.
+_ALLOWED = {
+    **{name: f"{name} != ''" for name in DIMENSIONS},
+    YEAR: f"{YEAR} >= {FIRST_YEAR} AND {YEAR} <= {LAST_YEAR}",
+    USERS: f"{USERS} >= 0",
+    LOSS: f"{LOSS} >= 0 AND NOT isnan({LOSS})",
+    HOURS: f"{HOURS} >= 0 AND NOT isnan({HOURS})",
+}
 
 _ERRORS = "array<struct<field: string, rule: string>>"
 
 
 def is_allowed(field: str) -> Column:
-    """Whether a typed field holds an allowed value; null if it holds none.
-
-    Text is judged before any stripping, so a blank passes. An infinite loss passes and NaN fails.
-    """
-    value = F.col(field)
-    if field in DIMENSIONS:
-        return value != ""
-    if field == YEAR:
-        return value.between(FIRST_YEAR, LAST_YEAR)
-    if field == USERS:
-        return value >= 0
-    return (value >= 0) & ~F.isnan(value)
+    """Whether a typed field holds an allowed value; null if it holds none."""
+    return F.expr(_ALLOWED[field])
 
 
 def is_valid_request() -> Column:
     """A filter for the rows whose nine request fields are all present and allowed."""
-    return reduce(and_, map(is_allowed, REQUEST_FIELDS))
+    return F.expr(" AND ".join(_ALLOWED[field] for field in REQUEST_FIELDS))
 
 
 def broken_rule(field: str, if_null: Column | str = "missing") -> Column:
