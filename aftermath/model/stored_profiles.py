@@ -34,16 +34,20 @@ def refine_stored_profiles(
     with cached(points):
         for _ in range(passes - 1):
             centres = materialize(_moved(centres, _with_nearest(points, centres)))
+    # Filtering on the profile id itself would make Spark search for the nearest centre twice.
+    has_centre = (F.count("cheapest_cost") > 0).alias("has_centre")
     return (
         _with_nearest(points, centres)
-        .where(F.isnotnull(PROFILE_ID))
         .groupBy(PROFILE_ID)
         .agg(
             *profile_figures(),
             space.loss.to_log_scale(F.avg("x")).alias("centre_loss"),
             space.users.to_log_scale(F.avg("y")).alias("centre_users"),
             (F.count("*") * _spread()).alias("squared_distance"),
+            has_centre,
         )
+        .where("has_centre")
+        .drop("has_centre")
     )
 
 
