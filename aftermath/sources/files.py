@@ -8,6 +8,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """The location as a full, percent-encoded URI, which other libraries can open too."""
+    system, path = _open(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, path = _open(spark, location)

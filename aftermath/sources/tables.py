@@ -13,8 +13,9 @@ from aftermath.errors import InputError
 from aftermath.sources import files
 from aftermath.sources.outputs import find_published
 
-# A table with less than this per core has too few row groups to keep the cores busy.
-_SPREAD_BELOW_BYTES_PER_CORE = 16 * 1024 * 1024
+# A table with fewer bytes per core than this is cut into too few splits to keep the cores busy.
+SPREAD_LIMIT_SETTING = "spark.aftermath.spreadBelowBytesPerCore"
+_DEFAULT_SPREAD_LIMIT = 4 * 1024 * 1024
 
 
 def read_table(
@@ -40,7 +41,8 @@ def read_table(
         raise InputError(f"{location} has a column of the wrong type: {error}") from error
 
     cores = spark.sparkContext.defaultParallelism
-    if spread and table_size(spark, location) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
+    limit = int(spark.conf.get(SPREAD_LIMIT_SETTING, None) or _DEFAULT_SPREAD_LIMIT)
+    if spread and table_size(spark, location) < cores * limit:
         return rows.repartition(cores)
     return rows
 
