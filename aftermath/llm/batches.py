@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from aftermath.llm.frames import fresh_name, quoted
+from aftermath.llm.frames import quoted
 
 
 def map_column(
@@ -27,7 +27,7 @@ def map_column(
     """
     added = StructType.fromDDL(schema)
     kept = [quoted(name) for name in keep if name.lower() not in added.names]
-    narrow = rows.select(*kept, value.alias(fresh_name(rows, "value")))
+    narrow = rows.select(*kept, value)
     result = StructType([*narrow.schema.fields[:-1], *added.fields])
     names = result.names
 
@@ -39,7 +39,9 @@ def map_column(
                 *columns, part = batch.slice(start, end - start).columns
                 yield pa.RecordBatch.from_arrays([*columns, *compute(part)], names)
 
-    return narrow.mapInArrow(run, result)
+    # Spark cannot hand a column to Python if its name holds a dot.
+    numbered = narrow.toDF(*[f"column_{number}" for number in range(len(narrow.columns))])
+    return numbered.mapInArrow(run, result)
 
 
 def slice_bounds(sizes: np.ndarray, limit: int) -> list[int]:

@@ -155,14 +155,16 @@ class Codec:
         """
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        cuts = _CUTS.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[:-2] = cuts & _CUT_BEFORE
-        is_cut[1:-1] |= cuts >= _CUT_BETWEEN
         is_cut[offsets] = True
+        word_ends = _CUTS.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         for start, end in pairwise(offsets) if self._special else ():
             for special in self._special_pattern.finditer(data.data, start, end):
-                is_cut[special.start() : special.end()] = False
+                word_ends[special.start() : special.end()] = 0
                 is_cut[list(special.span())] = True
+        # Two bytes say nothing about words if a text or a special token ends between them.
+        word_ends[is_cut[1:-1]] = 0
+        is_cut[:-2] |= word_ends & _CUT_BEFORE > 0
+        is_cut[1:-1] |= word_ends & _CUT_BETWEEN > 0
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         return pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers), cuts.searchsorted(offsets)
