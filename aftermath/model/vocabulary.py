@@ -7,11 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from aftermath.operators.features import known_values
-from aftermath.plans.joins import lookup
+from aftermath.plans.joins import lookup, salt_by
 from aftermath.plans.ranking import with_position
-from aftermath.plans.staging import Sized, measure
+from aftermath.plans.staging import Sized
 from aftermath.schemas import DIMENSIONS, NUMERIC_FEATURES
 
 
@@ -27,23 +28,16 @@ def look_up_values(
 ) -> DataFrame:
     """Add `<dimension>_<column>` from a table keyed by dimension and value; null if unseen.
 
-    If the table is too large to broadcast, its common values are tried first. Only the few rows
-    with some other value are then shuffled to meet the rest.
+    Each dimension is broadcast if it is small, whatever the size of the others. For a large one
+    the rows are salted by their numbers, among which is their id.
     """
-    added = [f"{name}_{column}" for name in dimensions]
-
-    def attach(rows: DataFrame, values: Sized) -> DataFrame:
-        for name, target in zip(dimensions, added):
-            columns = F.col("value").alias(name), F.col(column).alias(target)
-            rows = lookup(rows, values.part(*columns, where=F.col("dimension") == name), [name])
-        return rows
-
-    if table.fits_broadcast:
-        return attach(features, table)
-    tried = attach(features, measure(table.rows.where("is_common")))
-    is_complete = F.forall(F.array(*added), F.isnotnull)
-    remaining = tried.where(~is_complete).drop(*added)
-    return tried.where(is_complete).unionByName(attach(remaining, table))
+    numbers = [field.name for field in features.schema if isinstance(field.dataType, NumericType)]
+    rows, salt = features, salt_by(features, *numbers, *dimensions)
+    for name in dimensions:
+        columns = F.col("value").alias(name), F.col(column).alias(f"{name}_{column}")
+        values = table.part(*columns, where=F.col("dimension") == name)
+        rows = lookup(rows, values, [name], salt, keys_from=features)
+    return rows
 
 
 def one_hot(features: DataFrame, vocabulary: Sized, *keep: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins of a large table with one that is usually small, but is not promised to be."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -7,29 +8,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from aftermath.plans.ranking import with_position
-from aftermath.plans.staging import Sized, materialize, stage
+from aftermath.plans.staging import Sized, materialize, stage, task_count
 
 INLINE_LIMIT_SETTING = "spark.aftermath.inlineOptionLimit"
 _DEFAULT_INLINE_LIMIT = 32
 
 
 def lookup(
-    rows: DataFrame, table: Sized, on: Sequence[str], salt: Column | None = None
+    rows: DataFrame,
+    table: Sized,
+    on: Sequence[str],
+    salt: Column | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join a table that has one row per key, however unevenly `rows` use the keys.
 
     A table within the broadcast limit is broadcast. Otherwise each row's key is salted, and a table
     row is copied to just the salts that ask for it. `salt` must cut the rows of a key into small
     groups. Without it the rows are checkpointed, and salted with the number of their partition.
+    With it, `keys_from` may name rows with the same keys and salts that are cheaper to read.
     """
     if table.fits_broadcast:
         return rows.join(table.for_join(), list(on), "left")
+    name = f"_salt_{uuid.uuid4().hex}"
     if salt is None:
-        salted = materialize(rows.withColumn("_salt", F.spark_partition_id()))
+        salted = asking = materialize(rows.withColumn(name, F.spark_partition_id()))
     else:
-        salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*on, "_salt").distinct().join(table.rows.hint("merge"), list(on))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt")
+        salted, asking = rows.withColumn(name, salt), (keys_from or rows).withColumn(name, salt)
+    copies = asking.select(*on, name).distinct().join(table.rows.hint("merge"), list(on))
+    return salted.join(copies.hint("merge"), [*on, name], "left").drop(name)
+
+
+def salt_by(rows: DataFrame, *columns: str) -> Column:
+    """A salt for `lookup` from columns that tell most rows apart, such as their id."""
+    return F.pmod(F.xxhash64(*columns), F.lit(task_count(rows.sparkSession)))
 
 
 def narrow_to(rows: DataFrame, keys: Sized) -> DataFrame:
@@ -58,7 +70,9 @@ def replace_rows(stored: DataFrame, changes: Sized, key: str) -> DataFrame:
     return untouched.select(*stored.columns).unionByName(changes.rows)
 
 
-def for_each_option(rows: DataFrame, options: DataFrame, key: str) -> DataFrame:
+def for_each_option(
+    rows: DataFrame, options: DataFrame, key: str, salt: Column | None = None
+) -> DataFrame:
     """Repeat every row once per option. `key` identifies an option.
 
     Each row fans out to the options' numbers where it lies, and the options are then looked up.
@@ -66,7 +80,7 @@ def for_each_option(rows: DataFrame, options: DataFrame, key: str) -> DataFrame:
     numbered = stage(with_position(options, [key]).withColumnRenamed("position", "_option"))
     numbers = F.when(F.lit(numbered.count > 0), F.sequence(F.lit(1), F.lit(numbered.count)))
     repeated = rows.withColumn("_option", F.explode(numbers))
-    return lookup(repeated, numbered, ["_option"]).drop("_option")
+    return lookup(repeated, numbered, ["_option"], salt).drop("_option")
 
 
 def with_cheapest_option(
@@ -97,8 +111,9 @@ def with_cheapest_option(
         )
 
     packed = options.select(F.col(key).alias("cheapest_key"), F.struct("*").alias("_fields"))
+    cases = rows.select(*depends_on).distinct()
     best = (
-        for_each_option(rows.select(*depends_on).distinct(), packed, "cheapest_key")
+        for_each_option(cases, packed, "cheapest_key", salt_by(cases, *depends_on))
         .withColumn("cheapest_cost", cost(F.col("_fields")))
         .where("cheapest_cost IS NOT NULL")
         .groupBy(*depends_on)

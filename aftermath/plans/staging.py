@@ -96,9 +96,9 @@ class Sized:
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
     def part(self, *columns: Column | str, where: Column | None = None) -> "Sized":
-        """Some of the columns and rows. The size of the whole stays as an upper bound."""
+        """Some of the columns and rows."""
         rows = self.rows if where is None else self.rows.where(where)
-        return replace(self, rows=rows.select(*columns))
+        return self._smaller(rows.select(*columns))
 
     def ids(self, column: str) -> "Sized":
         """Just one numeric column."""
@@ -106,7 +106,11 @@ class Sized:
 
     def summed(self, keys: Sequence[str], column: str, name: str) -> "Sized":
         """Subtotals of a column, which are never larger than the table."""
-        return replace(self, rows=self.rows.groupBy(*keys).agg(F.sum(column).alias(name)))
+        return self._smaller(self.rows.groupBy(*keys).agg(F.sum(column).alias(name)))
+
+    def _smaller(self, rows: DataFrame) -> "Sized":
+        """The size of the whole does as an upper bound, unless it would rule out a broadcast."""
+        return replace(self, rows=rows) if self.fits_broadcast else measure(rows)
 
 
 def measure(rows: DataFrame) -> Sized:

@@ -40,14 +40,16 @@ def test_a_large_lookup_spreads_a_hot_key(spark, skewed, as_if_huge):
     assert largest_partition(joined) < ROWS / 3
 
 
-def test_common_values_of_a_huge_vocabulary_need_no_shuffle(spark):
+def test_one_free_text_dimension_leaves_the_others_broadcast_and_the_rows_unstaged(spark):
     country = "IF(id % 5 = 0, 'note ' || id, 'Norland') AS country"
-    features = spark.range(ROWS).selectExpr("id", country, *[f"'x' AS {n}" for n in DIMENSIONS[1:]])
+    others = [f"string(id % 3) AS {name}" for name in DIMENSIONS[1:]]
+    features = spark.range(ROWS).selectExpr("id", country, *others)
     vocabulary = stage(learn_vocabulary(features))
     expected = look_up_values(features, vocabulary, "slot")
     with settings(spark, {staging.BROADCAST_LIMIT_SETTING: "10000"}):
         found = look_up_values(features, vocabulary, "slot")
-    assert "BroadcastHashJoin" in physical_plan(found) and "SortMergeJoin" in physical_plan(found)
+    plan = physical_plan(found)
+    assert plan.count("BroadcastHashJoin") == 5 and "SortMergeJoin" in plan and "Range (0" in plan
     assert_same_rows(records(found), records(expected))
 
 
@@ -92,7 +94,7 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
 )
 def test_both_ways_of_decoding_are_planned_once_and_in_the_jvm(spark, small_dir, name):
     plan = physical_plan(QUERIES[name](spark, small_dir))
-    assert (plan.count("from_json("), plan.count("regexp_replace(")) == (2, 1)
+    assert (plan.count("from_json("), plan.count("regexp_replace(")) == (2, 3)
     assert "Python" not in plan and "Arrow" not in plan
 
 
