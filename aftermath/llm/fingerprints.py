@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from aftermath.functions.binding import let
 from aftermath.llm.frames import fresh_name, settle, whole_text
-from aftermath.plans.joins import lookup
-from aftermath.plans.staging import Sized, measure, task_count
+from aftermath.plans.joins import lookup, salt_by
+from aftermath.plans.staging import Sized, measure
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _SUBSET_COUNT = 48
@@ -72,7 +72,7 @@ def with_fingerprint(
 
     key, known = fresh_name(rows, "text_digest"), fresh_name(rows, "known_terms")
     keyed = rows.withColumn(key, F.unhex(F.md5(whole_text(text))))
-    salt = F.pmod(F.hash(key), F.lit(task_count(rows.sparkSession)))
+    salt = salt_by(rows, key)
     marked = lexicon.terms.part("term", F.lit(True).alias("is_known"))
     known_terms = (
         lookup(keyed.select(key, F.explode(terms).alias("term")), marked, ["term"], salt)
@@ -139,10 +139,19 @@ def _subset(term: Column) -> Column:
 def _subset_hashes(terms: Column, subsets: Column) -> Column:
     """A hash for each subset. The terms are sorted, so those of a subset stand together."""
 
-    def part(number: Column) -> Column:
-        first = F.call_function("array_position", subsets, number).cast("int")
-        count = F.size(subsets) - F.size(F.call_function("array_remove", subsets, number))
-        digest = F.shiftrightunsigned(F.xxhash64(F.slice(terms, first, count)), 32)
-        return F.when(F.array_contains(subsets, number), F.hex(digest)).otherwise("")
+    def by_subset(bounds: Column) -> Column:
+        def entry(start: Column, at: Column) -> Column:
+            digest = F.xxhash64(F.slice(terms, start + 1, bounds[at + 1] - start))
+            return F.struct(subsets[start], F.hex(F.shiftrightunsigned(digest, 32)))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(_SUBSET_COUNT - 1)), part)
+        return F.map_from_entries(F.transform(F.array_remove(bounds, F.size(terms)), entry))
+
+    def in_order(hashes: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.lit(_SUBSET_COUNT - 1))
+        return F.transform(numbers, lambda number: F.coalesce(hashes[number], F.lit("")))
+
+    changes = F.filter(
+        F.sequence(F.lit(0), F.size(terms)),
+        lambda at: ~F.get(subsets, at).eqNullSafe(F.get(subsets, at - 1)),
+    )
+    return let(let(changes, by_subset), in_order)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftermath.llm.frames import document_key, uniform, whole_text
-from aftermath.plans.joins import lookup
+from aftermath.plans.joins import lookup, salt_by
 from aftermath.plans.staging import materialize, stage, task_count
 
 # A source with a higher rate has its copies made in many tasks, in lots of this size.
@@ -44,19 +44,20 @@ def mix_sources(
     """
     if not all(0 <= value < math.inf for value in (epochs, *(weights or {}).values())):
         raise ValueError("Weights and epochs must be finite and not negative.")
+    own = [f"own_{number}" for number in range(len(docs.columns))]
     rows = docs.select(
-        F.struct("*").alias("row"),
+        "*",
         # Unlike a bare null, a struct that holds one is equal to its like in a join.
-        F.struct(F.col("source").cast("string").alias("name")).alias("source"),
-        (F.length(whole_text()) if size is None else size).alias("size"),
+        F.struct(F.col("source").cast("string").alias("name")),
+        F.length(whole_text()) if size is None else size,
         document_key()[0],
-    )
+    ).toDF(*own, "source", "size", "doc")
     tables = stage(_poisson_tables(_rates(rows, weights, exponent, epochs)))
     draw = uniform(F.lit(seed), "doc")
     below_draw = F.filter("cumulative", lambda probability: probability < draw)
     partitions = task_count(docs.sparkSession)
-    counted = lookup(rows, tables, ["source"], F.pmod(F.hash("doc"), F.lit(partitions))).select(
-        "row", "doc", "rate", (F.col("fewest") + F.size(below_draw)).alias("copies")
+    counted = lookup(rows, tables, ["source"], salt_by(rows, "doc")).select(
+        *own, "doc", "rate", (F.col("fewest") + F.size(below_draw)).alias("copies")
     )
 
     lots = counted.withColumn("first", _count_up(F.lit(1), F.col("copies"), _COPIES_PER_LOT))
@@ -65,18 +66,15 @@ def mix_sources(
         dealt_out = lots.where(is_heavy).repartition(partitions, "doc", "first")
         lots = lots.where(~is_heavy).union(dealt_out)
     last = F.least("copies", F.col("first") + (_COPIES_PER_LOT - 1))
-    added = {"copy_no": F.col("copy_no"), "repeat_rate": F.col("rate"), "shuffle_key": F.col("key")}
-    row = F.col("row")
-    for name, value in added.items():
-        row = row.withField(name, value)
+    added = {"copy_no": "copy_no", "repeat_rate": "rate", "shuffle_key": "key"}
+    kept = [(name, column) for name, column in zip(docs.columns, own) if name.lower() not in added]
     return (
         lots.withColumn("copy_no", _count_up(F.col("first"), last))
         .withColumn("key", uniform(F.lit(seed), "doc", "copy_no"))
         # The keys are uniform, so equal ranges of them are even partitions, without sampling.
         .repartitionById(partitions, F.floor(F.col("key") * partitions).cast("int"))
         .sortWithinPartitions("key", "doc", "copy_no")
-        .select(row.alias("row"))
-        .select("row.*")
+        .select(*[F.col(column).alias(name) for name, column in (*kept, *added.items())])
     )
 
 

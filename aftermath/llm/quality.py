@@ -6,6 +6,7 @@ document fails a rule if it lies far outside them. Unlike a cut at a fixed quant
 nothing from a group that is all good.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from aftermath.functions.binding import let
 from aftermath.llm.frames import fresh_name, settle, whole_text
-from aftermath.plans.joins import lookup
-from aftermath.plans.staging import stage, task_count, with_computed_once
+from aftermath.plans.joins import lookup, salt_by
+from aftermath.plans.staging import stage, with_computed_once
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
@@ -38,6 +39,9 @@ class Rule:
     def signal(self) -> Column:
         return F.try_divide(self.count, self.per).cast("float")
 
+    def holds(self, limits: Column) -> Column:
+        return self.signal().between(limits["low"], limits["high"])
+
 
 RULES = (
     Rule("word_length", "word_chars", "n_words", 0.5, has_lower_limit=True),
@@ -103,12 +107,8 @@ def judge_quality(
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
     thresholds = _thresholds(grouped.where(~base_failed), reach, min_group, sketch_size)
-    salt = F.pmod(F.hash("doc_id", "text_hash"), F.lit(task_count(docs.sparkSession)))
-    failed = [
-        F.when(~rule.signal().between(limits["low"], limits["high"]), rule.name)
-        for rule in RULES
-        for limits in [F.col("limits")[rule.name]]
-    ]
+    salt = salt_by(signals, "doc_id", "text_hash")
+    failed = [F.when(~rule.holds(F.col("limits")[rule.name]), rule.name) for rule in RULES]
     return (
         lookup(grouped, stage(thresholds), ["group"], salt)
         .select(*signals.columns, F.array_compact(F.array(*failed)).alias("failed_rules"))
@@ -157,23 +157,38 @@ def _limits(rule: Rule, reach: float) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting brings equal windows together."""
+    """How many words lie in a window that occurs twice.
 
-    def count_covered(windows: Column) -> Column:
-        def covered(at: Column) -> Column:
-            starts = (windows[at - 1]["start"], windows[at]["start"])
-            return F.array(*[start + step for start in starts for step in range(_REPEAT_WINDOW)])
+    Sorting brings equal windows together. Numbers sort much faster than text, so the windows are
+    first sorted by a hash, and only those that share theirs are then compared word for word.
+    """
 
-        twins = F.filter(
-            F.sequence(F.lit(1), F.size(windows) - 1),
-            lambda at: windows[at]["words"] == windows[at - 1]["words"],
-        )
-        return F.size(F.array_distinct(F.flatten(F.transform(twins, covered))))
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_REPEAT_WINDOW)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
-    def window(start: Column) -> Column:
-        spelling = F.concat_ws(" ", *[words[start + step] for step in range(_REPEAT_WINDOW)])
-        return F.struct(spelling.cast("binary").alias("words"), start.alias("start"))
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     last_start = F.size(words) - _REPEAT_WINDOW
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window))
-    return F.when(last_start > 0, let(windows, count_covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), last_start), hashed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeats = _with_twins(F.transform(suspects, spelled), lambda suspect: suspect["words"])
+    covered = F.transform(repeats["start"], lambda at: F.sequence(at, at + (_REPEAT_WINDOW - 1)))
+    return F.when(last_start > 0, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another one has too. Sorting the items must sort their keys."""
+
+    def keep(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), keep)
