@@ -3,18 +3,17 @@
 import math
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftermath.errors import NoTrainingDataError
-from aftermath.functions.aggregates import mae, r2, rmse
+from aftermath.functions.aggregates import mae, r2, rmse, steady_variance
 from aftermath.model.forest import STANDARD_SETTINGS, ForestSettings, Trainer
 from aftermath.model.splits import TEST, TRAIN, in_split, shuffled_id, with_fold, with_split
-from aftermath.plans.concurrency import side_by_side
-from aftermath.plans.joins import lookup
+from aftermath.plans.joins import lookup, salt_by
 from aftermath.plans.ranking import with_position
 from aftermath.plans.staging import cached, materialize, stage, task_count
 from aftermath.schemas import FEATURES, FIRST_YEAR, HOURS
@@ -47,8 +46,9 @@ def holdout_metrics(model: Transformer, usable: DataFrame) -> DataFrame:
     overall_mean = by_attack.rows.agg(F.sum("attack_hours") / F.sum("attack_rows")).scalar()
     baseline = F.coalesce(F.col("attack_hours") / F.col("attack_rows"), overall_mean)
     error = F.col("prediction") - F.col(HOURS)
+    salt = salt_by(usable, "incident_id")
     return (
-        lookup(model.transform(in_split(usable, TEST)), by_attack, ["attack_type"])
+        model.transform(lookup(in_split(usable, TEST), by_attack, ["attack_type"], salt))
         .withColumn("baseline_error", baseline - F.col(HOURS))
         .agg(
             rmse(F.col("baseline_error")).alias("baseline_rmse"),
@@ -61,6 +61,18 @@ def holdout_metrics(model: Transformer, usable: DataFrame) -> DataFrame:
     )
 
 
+def errors_on_test_rows(model: Transformer, usable: DataFrame) -> DataFrame:
+    """One row of metrics on the test rows, beside the RMSE of always predicting their mean."""
+    error = F.col("prediction") - F.col(HOURS)
+    return model.transform(in_split(usable, TEST)).agg(
+        F.count("*").alias("testing_rows"),
+        rmse(error).alias("rmse"),
+        mae(error).alias("mae"),
+        r2(error, HOURS).alias("r2"),
+        F.sqrt(steady_variance(HOURS)).alias("baseline_rmse"),
+    )
+
+
 def cross_validate(
     usable: DataFrame, candidates: Sequence[ForestSettings] = CANDIDATES, folds: int = 3
 ) -> DataFrame:
@@ -72,8 +84,8 @@ def cross_validate(
             results = _trials(dealt.where(~held_out), dealt.where(held_out), candidates)
             return results.withColumn("fold", F.lit(fold))
 
-        runs = [partial(run, fold) for fold in range(1, folds + 1)]
-        trials = reduce(DataFrame.union, side_by_side(usable.sparkSession, runs))
+        # One fit at a time, since MLlib holds a bagged copy of the rows for each.
+        trials = reduce(DataFrame.union, map(run, range(1, folds + 1)))
 
     mean_errors = trials.groupBy("candidate").agg(F.avg("rmse").alias("rmse"))
     best = mean_errors.agg(F.min_by("candidate", F.struct("rmse", "candidate"))).scalar()
@@ -102,8 +114,7 @@ def yearly_backtest(
 
         # The request rules allow sixteen years, so this set is small.
         present = sorted(usable.agg(F.collect_set(year)).first()[0])
-        runs = [partial(run, test_year) for test_year in present[1:][-years:]]
-        trials = side_by_side(usable.sparkSession, runs)
+        trials = [run(test_year) for test_year in present[1:][-years:]]
     if not trials:
         return usable.sparkSession.createDataFrame([], _BACKTEST_SCHEMA)
     return reduce(DataFrame.union, trials)

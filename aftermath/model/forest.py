@@ -5,6 +5,10 @@ The indicators of a dimension exclude each other, so the selected ones are packe
 column that holds the value's effect on hours; any other value, seen or not, has effect 0. The
 forest thus has at most ten inputs however large the vocabulary grows, and one split can separate
 many values at once.
+
+An effect is a mean of hours, so a rare value's effect would mostly restate the hours of its own
+rows, and the forest would learn to read those. A training row therefore gets the effects that the
+other folds give. Scoring uses the effects of all training rows.
 """
 
 import math
@@ -13,34 +17,23 @@ from dataclasses import dataclass
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftermath.errors import NoTrainingDataError
-from aftermath.functions.numbers import is_finite
 from aftermath.model.selection import rank_features, select_best, summarize_hours
-from aftermath.model.splits import SEED
+from aftermath.model.splits import SEED, shuffled_id
 from aftermath.model.vocabulary import look_up_values
-from aftermath.operators.features import is_common
-from aftermath.plans.staging import Sized, cached, stage
+from aftermath.operators.dashboard import by_dimension
+from aftermath.plans.staging import Sized, stage
 from aftermath.schemas import DIMENSIONS, FEATURES, HOURS
 
-# A value's effect is shrunk as if it had this many more rows of average hours.
-_PRIOR_ROWS = 20
-
-# A rarer value has no effect. Its mean would mostly restate the hours of its own rows, and the
-# forest would learn to read those instead of the other features.
-_LEAST_ROWS = 20
-
-# The forest learns hours in binary fractions this fine, whose sums are exact in any order.
-_TICKS_PER_HOUR = 1024
-
-# Nonsensically large hours are learned as this many, so that their squares do not overflow.
-_MOST_HOURS = 1e100
+# A value's effect is shrunk as if each fold had this many more rows of it, with average hours.
+_PRIOR_ROWS_PER_FOLD = 4
+_FOLDS = 5
 
-_SMALL_PARTITION_ROWS = 2_000
-_LARGE_PARTITION_ROWS = 250_000
-_FEW_PARTITIONS = 8
+# The squared sum of any number of labels below 2 to this power is finite.
+_LARGEST_LABEL_EXPONENT = 440
 
 
 @dataclass(frozen=True)
@@ -60,15 +53,34 @@ class Encoding:
     features: list[str]
     effects: Sized
 
+    def with_effects(self, rows: DataFrame) -> DataFrame:
+        """Add `<dimension>_effect` for each selected dimension that the rows have without it."""
+        wanted = [
+            name
+            for name in self.dimensions
+            if name in rows.columns and f"{name}_effect" not in rows.columns
+        ]
+        return look_up_values(rows, self.effects, "effect", wanted)
+
+    def with_fold_effects(self, training: DataFrame) -> DataFrame:
+        """Like `with_effects`, with the effects that were learned without each row's fold."""
+        coded = look_up_values(training, self.effects, "fold_effects", self.dimensions)
+        return coded.withColumns(
+            {f"{name}_effect": F.get(f"{name}_fold_effects", _fold()) for name in self.dimensions}
+        )
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the vector column `features`."""
-        dimensions = [name for name in self.features if name in DIMENSIONS]
         inputs = [
             F.zeroifnull(f"{name}_effect") if name in DIMENSIONS else F.col(name).cast("double")
             for name in self.features
         ]
-        coded = look_up_values(rows, self.effects, "effect", dimensions)
-        return coded.select(*rows.columns, array_to_vector(F.array(*inputs)).alias("features"))
+        vector = array_to_vector(F.array(*inputs)).alias("features")
+        return self.with_effects(rows).select(*rows.columns, vector)
+
+    @property
+    def dimensions(self) -> list[str]:
+        return [name for name in self.features if name in DIMENSIONS]
 
 
 class ResolutionModel(Transformer):
@@ -87,7 +99,8 @@ class ResolutionModel(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         lowest, highest = map(F.lit, self.hours_range)
-        within_range = F.least(F.greatest("prediction", lowest), highest).alias("prediction")
+        hours = F.col("prediction") * _label_unit(self.hours_range[1])
+        within_range = F.least(F.greatest(hours, lowest), highest).alias("prediction")
         predicted = self.forest.transform(self.encoding.apply(dataset))
         return predicted.select(*dataset.columns, within_range)
 
@@ -106,44 +119,61 @@ class Trainer:
         """Select and encode the features, and grow the forest.
 
         MLlib draws its bootstrap samples by partition and row order. Both are fixed here by the
-        incident ids alone, so the same rows give the same forest on any cluster and file layout.
+        incident ids alone, so the same rows give the same draws on any cluster and file layout.
         """
         encoding = self._encoding(settings.feature_selection_percentile)
-        label = F.rint(F.least(HOURS, F.lit(_MOST_HOURS)) * _TICKS_PER_HOUR) / _TICKS_PER_HOUR
+        label = F.col(HOURS) / _label_unit(self.hours.highest)
         examples = (
-            encoding.apply(self.training)
+            encoding.apply(encoding.with_fold_effects(self.training))
             .select("incident_id", "features", label.alias("label"))
             .repartition(_partition_count(self.hours.rows), "incident_id")
             .sortWithinPartitions("incident_id")
             .drop("incident_id")
         )
         regressor = RandomForestRegressor(
-            numTrees=settings.n_estimators,
-            maxDepth=settings.max_depth,
-            cacheNodeIds=True,
-            seed=SEED,
+            numTrees=settings.n_estimators, maxDepth=settings.max_depth, seed=SEED
         )
-        with cached(examples):
-            forest = regressor.fit(examples)
-        return ResolutionModel(encoding, forest, (self.hours.lowest, self.hours.highest))
+        hours_range = (self.hours.lowest, self.hours.highest)
+        return ResolutionModel(encoding, regressor.fit(examples), hours_range)
 
     def _encoding(self, percentile: int) -> Encoding:
-        """Common values are listed even if they were not selected, so that lookups end early."""
-        marked = select_best(self.ranked, percentile)
-        in_use = marked.where("selected").agg(F.collect_set("source")).first()[0]
-        shrunk = F.col("excess") / (F.col("rows") + _PRIOR_ROWS)
-        has_effect = F.col("selected") & (F.col("rows") >= _LEAST_ROWS) & is_finite(shrunk)
-        effects = marked.select(
-            F.col("source").alias("dimension"),
-            "value",
-            F.when(has_effect, F.round(shrunk, 9)).otherwise(0.0).alias("effect"),
-            is_common(F.col("rows"), self.hours.rows),
+        """Every selected value with its `effect`, and `fold_effects` that each leave a fold out."""
+        selected = select_best(self.ranked, percentile).where("selected")
+        in_use = selected.agg(F.collect_set("source")).first()[0]
+        indicators = selected.select(F.col("source").alias("dimension"), "value")
+
+        def effect(counts: Column, folds: int) -> Column:
+            excess = F.sum(F.when(counts, F.col("excess")).otherwise(0.0))
+            shrunk = excess / (F.count_if(counts) + folds * _PRIOR_ROWS_PER_FOLD)
+            # Single precision hides the order of summation, which must not reorder equal effects.
+            return shrunk.cast("float").cast("double")
+
+        without_fold = [effect(F.col("fold") != fold, _FOLDS - 1) for fold in range(_FOLDS)]
+        dealt = self.training.withColumns({"fold": _fold(), "excess": self.hours.excess()})
+        effects = (
+            by_dimension(dealt, "fold", "excess")
+            .groupBy("dimension", "value")
+            .agg(
+                effect(F.lit(True), _FOLDS).alias("effect"),
+                F.array(*without_fold).alias("fold_effects"),
+            )
+            .join(indicators, indicators.columns, "left_semi")
         )
-        listed = stage(effects.where("effect != 0 OR is_common"))
-        return Encoding([name for name in FEATURES if name in in_use], listed)
+        return Encoding([name for name in FEATURES if name in in_use], stage(effects))
+
+
+def _fold() -> Column:
+    return F.pmod(shuffled_id("effect"), _FOLDS).cast("int")
+
+
+def _label_unit(highest_hours: float) -> float:
+    """A power of two, so that dividing the labels by it loses nothing. It is 1 for sane hours."""
+    return 2.0 ** max(0, math.frexp(highest_hours)[1] - _LARGEST_LABEL_EXPONENT)
 
 
 def _partition_count(rows: int) -> int:
-    """Each partition ships statistics for every tree node, so a small table gets few of them."""
-    few = min(_FEW_PARTITIONS, math.ceil(rows / _SMALL_PARTITION_ROWS))
-    return max(few, math.ceil(rows / _LARGE_PARTITION_ROWS))
+    """Each partition ships statistics for every tree node, so partitions grow with the table.
+
+    They hold 20,000 of 150,000 rows, 700,000 of a billion, and ten million of a trillion.
+    """
+    return math.ceil((rows / 5_000) ** 0.6)

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftermath.functions.aggregates import steady_mean, steady_variance
-from aftermath.functions.numbers import skip_nan
 from aftermath.operators.dashboard import by_dimension
 from aftermath.plans.ranking import with_position
 from aftermath.schemas import HOURS, NUMERIC_FEATURES
@@ -15,50 +14,60 @@ from aftermath.schemas import HOURS, NUMERIC_FEATURES
 
 @dataclass(frozen=True)
 class HoursSummary:
-    """The hours of a set of usable incidents, and how well each numeric feature explains them."""
+    """The hours of a set of usable incidents, and how well each numeric feature explains them.
+
+    Sums and squares of hours are taken in multiples of `unit`, so that none of them overflows.
+    """
 
     rows: int
-    mean: float
-    variance: float
     lowest: float
     highest: float
+    unit: float
+    mean_in_units: float
+    variance_in_units: float
     numeric_scores: dict[str, float]
 
+    @property
+    def mean(self) -> float:
+        return self.mean_in_units * self.unit
+
+    def excess(self) -> Column:
+        """A row's hours beyond the mean, in units."""
+        return F.col(HOURS) / self.unit - F.lit(self.mean_in_units)
+
 
 def summarize_hours(usable: DataFrame) -> HoursSummary:
-    def score(feature: str) -> Column:
-        spread = F.sqrt(steady_variance(feature)) * F.sqrt(steady_variance(HOURS))
-        return F.pow(F.try_divide(F.covar_pop(feature, HOURS), spread), 2)
-
-    rows, mean, variance, lowest, highest, *scores = usable.agg(
-        F.count("*"),
-        steady_mean(HOURS),
-        steady_variance(HOURS),
-        F.min(HOURS),
-        F.max(HOURS),
-        *map(score, NUMERIC_FEATURES),
-    ).first()
-    known = [value if value and math.isfinite(value) else 0.0 for value in scores]
-    return HoursSummary(rows, mean, variance, lowest, highest, dict(zip(NUMERIC_FEATURES, known)))
+    """One pass finds each column's unit, a power of two near its largest value, and one scores."""
+    names = (HOURS, *NUMERIC_FEATURES)
+    rows, lowest, *largest = usable.agg(F.count("*"), F.min(HOURS), *map(F.max, names)).first()
+    units = [math.ldexp(0.5, math.frexp(value or 1.0)[1]) for value in largest]
+    hours, *features = (F.col(name) / unit for name, unit in zip(names, units))
+
+    def score(feature: Column) -> Column:
+        spread = F.sqrt(steady_variance(feature)) * F.sqrt(steady_variance(hours))
+        return F.zeroifnull(F.pow(F.try_divide(F.covar_pop(feature, hours), spread), 2))
+
+    moments = usable.agg(steady_mean(hours), steady_variance(hours), *map(score, features))
+    mean, variance, *scores = moments.first()
+    by_feature = dict(zip(NUMERIC_FEATURES, scores))
+    return HoursSummary(rows, lowest, largest[0], units[0], mean, variance, by_feature)
 
 
 def rank_features(usable: DataFrame, hours: HoursSummary) -> DataFrame:
     """Score each encoded feature by its squared correlation with hours, best first.
 
     An indicator's correlation follows from its row count and its summed hours, so the one-hot
-    matrix is never built. `source` names the feature before encoding. For an indicator, `rows`
-    counts the incidents with its `value`, and `excess` sums their hours beyond the overall mean.
+    matrix is never built. `source` names the feature before encoding, and an indicator has a `value`.
     """
     rows, excess = F.col("rows"), F.col("excess")
-    spread = rows * (hours.rows - rows).cast("double") * F.lit(hours.variance)
+    spread = rows * (hours.rows - rows).cast("double") * F.lit(hours.variance_in_units)
     indicators = (
         by_dimension(usable, HOURS)
         .groupBy(F.col("dimension").alias("source"), "value")
-        .agg(F.count("*").alias("rows"), F.sum(HOURS).alias("hours"))
-        .withColumn("excess", F.col("hours") - rows * F.lit(hours.mean))
+        .agg(F.count("*").alias("rows"), F.sum(hours.excess()).alias("excess"))
         .withColumn("feature", F.concat_ws("=", "source", "value"))
-        .withColumn("score", F.zeroifnull(skip_nan(F.try_divide(excess * excess, spread))))
-        .drop("hours")
+        .withColumn("score", F.zeroifnull(F.try_divide(excess * excess, spread)))
+        .drop("rows", "excess")
     )
     scores = F.map_from_arrays(
         F.lit(list(hours.numeric_scores)), F.lit(list(hours.numeric_scores.values()))

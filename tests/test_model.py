@@ -3,6 +3,7 @@
 import json
 import math
 import shutil
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -115,6 +116,25 @@ def test_a_dimension_of_unique_text_does_not_mislead_the_forest(spark, medium_di
     assert metrics.rmse < metrics.baseline_rmse and metrics.r2 > 0.55
 
 
+def test_values_with_few_rows_reach_the_forest(spark):
+    rows = [
+        incident(19 * kind + number, attack_type=f"kind {kind}", **{HOURS: 10.0001 + 20 * kind})
+        for kind in range(6)
+        for number in range(19)
+    ]
+    usable = usable_incidents(frame(spark, rows, schemas.INCIDENTS))
+    predicted = predictions(Trainer(usable).fit(), usable)
+    by_kind = [predicted[19 * kind] for kind in range(6)]
+    assert all(later > earlier + 1 for earlier, later in pairwise(by_kind))
+
+
+def test_tiny_hours_are_learned_unrounded(spark):
+    rows = [incident(n, year=2020 + n % 2, **{HOURS: 1e-4 * (1 + n % 2)}) for n in range(100)]
+    usable = usable_incidents(frame(spark, rows, schemas.INCIDENTS))
+    predicted = predictions(Trainer(usable).fit(), usable)
+    assert 1e-4 <= predicted[0] < predicted[1] <= 2e-4
+
+
 def test_the_artifact_holds_the_metadata_record(artifact):
     metadata = json.loads((artifact / "metadata.json").read_text())
     assert list(metadata) == schemas.MODEL_METADATA.names
