@@ -6,13 +6,14 @@ from aftermath import schemas
 from aftermath.operators import merging
 from aftermath.operators.cleaning import check_reports, cleaned_incidents, unacceptable_reports
 from aftermath.plans.staging import cached, stage
+from aftermath.sources.export_folder import ExportFolder
 from aftermath.sources.outputs import OutputFolder
 from aftermath.sources.tables import read_table
 
 
 def clean_reports(spark: SparkSession, *, reports: str, output: str) -> OutputFolder:
     """Turn the raw feed into `cleaned_incidents` (CSV) and `quarantined_reports`."""
-    out = OutputFolder(spark, output)
+    out = ExportFolder(spark, output)
     with cached(check_reports(read_reports(spark, reports))) as checked:
         out.write("cleaned_incidents", cleaned_incidents(checked), "csv")
         out.write("quarantined_reports", unacceptable_reports(checked))

@@ -1,4 +1,6 @@
-"""The Spark session of the command line. The library itself works with any session."""
+"""Spark sessions: that of the command line, and private ones. Jobs work with any session."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -13,3 +15,13 @@ SETTINGS = {
 def build_session(app_name: str = "aftermath") -> SparkSession:
     """Start or join a session. Master, memory and shuffle width come from `spark-submit`."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+
+
+def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of this one but for `changes`, which nobody else then sees."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for name, value in {**spark.conf.getAll, **changes}.items():
+        if inherited.get(name) != value:
+            own.conf.set(name, value)
+    return own

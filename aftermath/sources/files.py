@@ -35,6 +35,13 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders directly in a folder, other than hidden ones, in order."""
+    system, path = _open(spark, location)
+    names = [entry.getPath().getName() for entry in system.listStatus(path) if entry.isDirectory()]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _open(spark, location)
@@ -48,6 +55,9 @@ def read_text(spark: SparkSession, location: str) -> str:
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small UTF-8 file. An existing one is never replaced."""
     system, path = _open(spark, location)
+    if system.getUri().getScheme() == "file":
+        # Hadoop would add a checksum file, and refuse to read this one once a person has edited it.
+        system = system.getRawFileSystem()
     stream = system.create(path, False)
     try:
         stream.write(text.encode())
@@ -56,8 +66,9 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 
 def rename_if_free(spark: SparkSession, source: str, target: str) -> bool:
-    """Give a file a new name, unless that name is taken."""
+    """Give a file or folder a new name, unless that name is taken."""
     system, target_path = _open(spark, target)
+    system.mkdirs(target_path.getParent())
     return not system.exists(target_path) and system.rename(_path(spark, source), target_path)
 
 

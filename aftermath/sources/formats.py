@@ -48,4 +48,5 @@ def read_files(
 ) -> DataFrame:
     """Read what `write_files` wrote."""
     options = _READ_OPTIONS.get(file_format, {})
-    return spark.read.load(list(folders), file_format, schema, **options).select(*schema.names)
+    names = ["`" + name.replace("`", "``") + "`" for name in schema.names]
+    return spark.read.load(list(folders), file_format, schema, **options).select(*names)
