@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aftermath import schemas
-from aftermath.model.kmeans import PROFILE_COUNT, assign_profiles
+from aftermath.model.kmeans import PROFILE_COUNT, fit_profiles
 from aftermath.operators import profiles
+from aftermath.sources.export_folder import ExportFolder
 from aftermath.sources.outputs import OutputFolder
 from aftermath.sources.tables import read_table
 
@@ -13,7 +14,7 @@ def build_profiles(
     spark: SparkSession, *, incidents: str, output: str, profile_count: int = PROFILE_COUNT
 ) -> OutputFolder:
     """Group incidents into named profiles: `clustered_incidents` and `cluster_profiles` (CSV)."""
-    out = OutputFolder(spark, output)
+    out = ExportFolder(spark, output)
     stored = read_table(spark, incidents, schemas.INCIDENT_RECORDS)
     write_profiles(out, stored, profile_count)
     return out.publish()
@@ -31,6 +32,6 @@ def write_profiles(
     out: OutputFolder, incidents: DataFrame, profile_count: int = PROFILE_COUNT
 ) -> None:
     """The centres are fitted once, so both tables describe the same assignment."""
-    clustered = profiles.name_profiles(assign_profiles(incidents, profile_count))
+    clustered, summary = profiles.describe_fitted(*fit_profiles(incidents, profile_count))
     out.write("clustered_incidents", clustered, "csv")
-    out.write("cluster_profiles", profiles.summarize_profiles(clustered), "csv")
+    out.write("cluster_profiles", summary, "csv")

@@ -1,11 +1,12 @@
 """Grouping incidents into risk profiles with k-means.
 
 Lloyd's algorithm runs on all points, as one aggregation per pass. It starts from the best of many
-trials on a fixed-size histogram of the plane, so it usually settles in two passes and misses the
+trials on a fixed-size histogram of the plane, so it usually settles in three passes and misses the
 poor optima that a single random start falls into. MLlib's `KMeans` takes no starting centres, and
 would need dozens of passes for each restart and each number of profiles.
 """
 
+import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,7 +20,7 @@ from aftermath.model.impact_space import impact_points
 from aftermath.model.splits import SEED
 from aftermath.operators.dashboard import incident_count
 from aftermath.plans.staging import cached
-from aftermath.schemas import LOSS, PROFILE_ID
+from aftermath.schemas import LOSS, PROFILE_ID, USERS
 
 PROFILE_COUNT = 4
 
@@ -48,14 +49,19 @@ class Grouping:
         return sum(cluster.incident_count for cluster in self.clusters)
 
 
-def assign_profiles(incidents: DataFrame, profile_count: int = PROFILE_COUNT) -> DataFrame:
-    """Add `risk_profile_id` to the incidents with a known impact, from 0 by rising mean loss."""
+def fit_profiles(
+    incidents: DataFrame, profile_count: int = PROFILE_COUNT
+) -> tuple[DataFrame, list[Row]]:
+    """The incidents with a known impact and their `risk_profile_id`, and each profile's summary.
+
+    Ids count from 0 by rising mean loss, and the summaries are in that order.
+    """
     points, _ = impact_points(incidents)
     grouping = fit_groupings(points, [profile_count])[profile_count]
     by_loss = sorted(grouping.clusters, key=lambda cluster: (cluster.mean_loss, cluster.mean_y))
     centre_order = F.lit([cluster.centre_no for cluster in by_loss]).cast("array<int>")
     profile_id = F.array_position(centre_order, _nearest(grouping.centres)) - 1
-    return points.select(*incidents.columns, profile_id.alias(PROFILE_ID))
+    return points.select(*incidents.columns, profile_id.alias(PROFILE_ID)), by_loss
 
 
 def sweep_profile_counts(incidents: DataFrame, counts: Iterable[int] = range(2, 7)) -> DataFrame:
@@ -79,13 +85,17 @@ def sweep_profile_counts(incidents: DataFrame, counts: Iterable[int] = range(2,
 
 
 def fit_groupings(points: DataFrame, counts: Iterable[int]) -> dict[int, Grouping]:
-    """Run k-means for each number of centres. They advance together over one cached copy."""
-    with cached(points.select("x", "y", LOSS)) as plane:
+    """Run k-means for each number of centres. They advance together over one cached copy.
+
+    The centres returned are means of all points, never the seeds. They are the last ones for which
+    a further pass has shown that they leave nearly every point nearest to its own group's mean.
+    """
+    with cached(points.select("x", "y", LOSS, USERS)) as plane:
         cells = _histogram(plane)
         pending = {count: _starting_centres(cells, count) for count in counts}
         groupings: dict[int, Grouping] = {}
         earlier: dict[int, Centres] = {}
-        for _ in range(_MAX_PASSES):
+        for updates in range(_MAX_PASSES):
             assignments = [
                 _assign(plane, count, centres, earlier.get(count, ()))
                 for count, centres in pending.items()
@@ -95,7 +105,8 @@ def fit_groupings(points: DataFrame, counts: Iterable[int]) -> dict[int, Groupin
                 clusters = [row for row in summaries if row.profile_count == count]
                 grouping = Grouping(centres, clusters)
                 moved = sum(cluster.moved for cluster in clusters)
-                if count in earlier and moved <= _SETTLED_SHARE * grouping.point_count:
+                is_settled = count in earlier and moved <= _SETTLED_SHARE * grouping.point_count
+                if is_settled and updates > 1:
                     del pending[count]
                     continue
                 groupings[count] = grouping
@@ -106,7 +117,8 @@ def fit_groupings(points: DataFrame, counts: Iterable[int]) -> dict[int, Groupin
                 else:
                     earlier.pop(count, None)
             if not pending:
-                break
+                return groupings
+    warnings.warn(f"k-means did not settle in {_MAX_PASSES} passes for k in {sorted(pending)}.")
     return groupings
 
 
@@ -147,6 +159,7 @@ def _summarize_clusters(assignments: Iterable[DataFrame]) -> DataFrame:
             steady_mean("x").alias("mean_x"),
             steady_mean("y").alias("mean_y"),
             steady_mean(LOSS).alias("mean_loss"),
+            F.avg(USERS).alias("mean_users"),
             F.max("x").alias("max_x"),
             F.max("y").alias("max_y"),
         )

@@ -1,6 +1,8 @@
 """Naming, summarising and describing the risk profiles of clustered incidents."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from aftermath.functions.aggregates import mean
@@ -46,38 +48,44 @@ def name_profiles(clustered: DataFrame) -> DataFrame:
         overall = sums.rows.agg(F.sum(figure) / F.sum("incident_count")).scalar()
         return F.col(figure) / F.col("incident_count") >= overall * (1 - _SUMMATION_ERROR)
 
-    name = F.concat(
-        F.when(is_high("loss"), "High loss").otherwise("Low loss"),
-        F.when(is_high("users"), ", high reach").otherwise(", low reach"),
-    )
-    names = sums.part(PROFILE_ID, name.alias(PROFILE_NAME))
+    names = sums.part(PROFILE_ID, _name(is_high("loss"), is_high("users")))
     unnamed = clustered.drop(PROFILE_NAME)
     return lookup(unnamed, names, [PROFILE_ID]).select(*unnamed.columns, PROFILE_NAME)
 
 
-def summarize_profiles(clustered: DataFrame) -> DataFrame:
-    """One row per profile id: size, mean loss and reach, and most frequent name and attack type.
+def describe_fitted(assigned: DataFrame, clusters: Sequence[Row]) -> tuple[DataFrame, DataFrame]:
+    """What `name_profiles` and `summarize_profiles` give, for profiles that were just fitted.
 
-    Spark's `mode` keeps every distinct value of a group in one buffer. Counting the values first
-    and then taking the best count needs no such buffer.
+    The sizes and means are those of the fit's last pass, so only the attack types are counted.
     """
-    members = _in_a_profile(clustered).withColumnRenamed("attack_type", "common_attack_type")
-    labels = [PROFILE_NAME, "common_attack_type"]
+    total = sum(cluster.incident_count for cluster in clusters)
 
-    def most_frequent(label: str) -> Column:
-        candidate = F.when(F.col("label") == label, F.struct(-F.col("count"), "value"))
-        return F.min(candidate)["value"].alias(label)
+    def of_profile(figure: str, kind: str = "double") -> Column:
+        figures = F.lit([cluster[figure] for cluster in clusters]).cast(f"array<{kind}>")
+        return F.get(figures, F.col(PROFILE_ID).cast("int"))
 
-    modes = (
-        members.unpivot(PROFILE_ID, labels, "label", "value")
-        .where("value IS NOT NULL")
-        .groupBy(PROFILE_ID, "label", "value")
-        .count()
-        .groupBy(PROFILE_ID)
-        .agg(*map(most_frequent, labels))
+    def is_high(figure: str) -> Column:
+        overall = sum(cluster[figure] * (cluster.incident_count / total) for cluster in clusters)
+        return of_profile(figure) >= overall * (1 - _SUMMATION_ERROR)
+
+    name = _name(is_high("mean_loss"), is_high("mean_users"))
+    summary = _most_frequent(assigned, ["attack_type"]).select(
+        PROFILE_ID,
+        name,
+        of_profile("incident_count", "long"),
+        of_profile("mean_loss"),
+        of_profile("mean_users"),
+        "attack_type",
     )
+    return assigned.select("*", name), summary.toDF(*CLUSTER_PROFILES.names)
+
+
+def summarize_profiles(clustered: DataFrame) -> DataFrame:
+    """One row per profile id: size, mean loss and reach, and most frequent name and attack type."""
+    members = _in_a_profile(clustered).withColumnRenamed("attack_type", "common_attack_type")
+    modes = _most_frequent(members, [PROFILE_NAME, "common_attack_type"])
     figures = members.groupBy(PROFILE_ID).agg(*profile_figures())
-    return figures.join(modes, PROFILE_ID, "left").select(*CLUSTER_PROFILES.names)
+    return figures.join(modes, PROFILE_ID).select(*CLUSTER_PROFILES.names)
 
 
 def profile_composition(clustered: DataFrame) -> DataFrame:
@@ -106,5 +114,32 @@ def profile_composition(clustered: DataFrame) -> DataFrame:
     )
 
 
+def _name(has_high_loss: Column, has_high_reach: Column) -> Column:
+    return F.concat(
+        F.when(has_high_loss, "High loss").otherwise("Low loss"),
+        F.when(has_high_reach, ", high reach").otherwise(", low reach"),
+    ).alias(PROFILE_NAME)
+
+
+def _most_frequent(members: DataFrame, labels: list[str]) -> DataFrame:
+    """Each profile's most frequent non-null value of each label column, the lowest in a tie.
+
+    Spark's `mode` keeps every distinct value of a group in one buffer. Counting the values first
+    and then taking the best count needs no such buffer.
+    """
+
+    def best(label: str) -> Column:
+        is_candidate = (F.col("label") == label) & F.isnotnull("value")
+        return F.min(F.when(is_candidate, F.struct(-F.col("count"), "value")))["value"].alias(label)
+
+    return (
+        members.unpivot(PROFILE_ID, labels, "label", "value")
+        .groupBy(PROFILE_ID, "label", "value")
+        .count()
+        .groupBy(PROFILE_ID)
+        .agg(*map(best, labels))
+    )
+
+
 def _in_a_profile(clustered: DataFrame) -> DataFrame:
     return clustered.where(F.isnotnull(PROFILE_ID))

@@ -8,6 +8,7 @@ import pytest
 
 from aftermath import schemas
 from aftermath.model import kmeans, stored_profiles
+from aftermath.model.impact_space import impact_points
 from aftermath.operators.profiles import name_profiles
 from aftermath.queries import profiles
 from aftermath.schemas import LOSS, PROFILE_ID, PROFILE_NAME, USERS
@@ -84,7 +85,7 @@ def test_profiles_are_a_tight_and_settled_grouping(spark, request, folder):
     ],
 )
 def test_there_are_four_profiles_unless_there_are_fewer_distinct_points(spark, pairs):
-    assigned = records(kmeans.assign_profiles(impacts(spark, pairs)))
+    assigned = records(kmeans.fit_profiles(impacts(spark, pairs))[0])
     assert len(assigned) == len(pairs)
     assert {row[PROFILE_ID] for row in assigned} == set(range(min(4, len(set(pairs)))))
     assert len({(row[LOSS], row[USERS], row[PROFILE_ID]) for row in assigned}) == len(set(pairs))
@@ -93,7 +94,7 @@ def test_there_are_four_profiles_unless_there_are_fewer_distinct_points(spark, p
 def test_the_assignment_does_not_depend_on_partitioning(spark, small_dir):
     incidents = spark.read.parquet(f"{small_dir}/incidents.parquet")
     first, second = (
-        dict(kmeans.assign_profiles(rows).select("incident_id", PROFILE_ID).collect())
+        dict(kmeans.fit_profiles(rows)[0].select("incident_id", PROFILE_ID).collect())
         for rows in (incidents, incidents.repartition(5))
     )
     assert first == second
@@ -143,3 +144,15 @@ def test_equal_means_are_high_despite_summation_error(spark):
 def test_a_silhouette_that_is_undefined_is_zero(spark, pairs, profile_ids):
     result = stored_profiles.profile_silhouette(impacts(spark, pairs, profile_ids)).collect()
     assert {(row.mean_silhouette, row.misplaced_count) for row in result} == {(0.0, 0)}
+
+
+def test_the_centres_are_means_of_all_points_and_not_the_seeds(spark, monkeypatch):
+    points, _ = impact_points(impacts(spark, [(1.0, 1), (2.0, 2), (900.0, 800), (990.0, 900)]))
+    monkeypatch.setattr(kmeans, "_starting_centres", lambda *_: [(-3.0, -3.0), (3.0, 3.0)])
+    places = np.array(sorted(points.select("x", "y").collect()))
+    centres = kmeans.fit_groupings(points, [2])[2].centres
+    assert np.allclose(centres, [places[:2].mean(axis=0), places[2:].mean(axis=0)])
+
+    monkeypatch.setattr(kmeans, "_MAX_PASSES", 1)
+    with pytest.warns(UserWarning, match="did not settle"):
+        kmeans.fit_groupings(points, [2])
