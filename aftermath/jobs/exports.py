@@ -8,24 +8,31 @@ from aftermath import schemas
 from aftermath.functions.aggregates import total
 from aftermath.functions.numbers import is_finite
 from aftermath.schemas import DIMENSIONS, LOSS, YEAR
-from aftermath.sources.csv_exports import OTHER_COLUMNS, read_export
+from aftermath.sources.csv_exports import OTHER_COLUMNS, open_export
+from aftermath.sources.export_folder import ExportFolder
 from aftermath.sources.outputs import OutputFolder
 from aftermath.sources.tables import read_table
 
 
-def import_incidents(spark: SparkSession, *, export: str, output: str) -> OutputFolder:
+def import_incidents(
+    spark: SparkSession, *, export: str, output: str, multiline: bool = False
+) -> OutputFolder:
     """Load incident CSV exports into typed `records`, and quarantine `broken_lines`."""
-    return _import(spark, export, schemas.INCIDENT_RECORDS, output, dropped=OTHER_COLUMNS)
+    return _import(spark, export, schemas.INCIDENT_RECORDS, output, multiline)
 
 
-def import_clustered(spark: SparkSession, *, export: str, output: str) -> OutputFolder:
+def import_clustered(
+    spark: SparkSession, *, export: str, output: str, multiline: bool = False
+) -> OutputFolder:
     """Load CSV exports of clustered incidents into `records`, and quarantine `broken_lines`."""
-    return _import(spark, export, schemas.CLUSTERED_INCIDENTS, output, dropped=OTHER_COLUMNS)
+    return _import(spark, export, schemas.CLUSTERED_INCIDENTS, output, multiline)
 
 
-def import_profiles(spark: SparkSession, *, export: str, output: str) -> OutputFolder:
+def import_profiles(
+    spark: SparkSession, *, export: str, output: str, multiline: bool = False
+) -> OutputFolder:
     """Load a profile summary CSV into `records`, unknown columns included."""
-    return _import(spark, export, schemas.CLUSTER_PROFILES, output, dropped=())
+    return _import(spark, export, schemas.CLUSTER_PROFILES, output, multiline, *OTHER_COLUMNS)
 
 
 def export_incidents(spark: SparkSession, *, incidents: str, output: str) -> OutputFolder:
@@ -35,19 +42,19 @@ def export_incidents(spark: SparkSession, *, incidents: str, output: str) -> Out
     """
     rows = read_table(spark, incidents, schemas.INCIDENT_RECORDS)
     year_label = F.coalesce(F.col(YEAR).cast("string"), F.lit("unknown"))
-    out = OutputFolder(spark, output)
+    out = ExportFolder(spark, output)
     out.write("incidents", rows.withColumn("year_label", year_label), "csv", ["year_label"])
     out.write("control_totals", _control_totals(out.read("incidents")))
     return out.publish()
 
 
 def _import(
-    spark: SparkSession, location: str, schema: StructType, output: str, dropped: tuple[str, ...]
+    spark: SparkSession, location: str, schema: StructType, output: str, multiline: bool, *more: str
 ) -> OutputFolder:
-    export = read_export(spark, location, schema)
-    out = OutputFolder(spark, output)
-    out.write("records", export.records.drop(*dropped))
-    out.write("broken_lines", export.broken_lines)
+    with open_export(spark, location, schema, [*schema.names, *more], multiline) as export:
+        out = OutputFolder(spark, output)
+        out.write("records", export.records)
+        out.write("broken_lines", export.broken_lines)
     return out.publish()
 
 

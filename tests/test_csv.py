@@ -10,14 +10,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from aftermath import schemas
-from aftermath.errors import InputError
+from aftermath.errors import InputError, JobError
 from aftermath.functions.csv_text import split_fields
 from aftermath.jobs import exports, reports
 from aftermath.jobs.intake import clean_reports
 from aftermath.jobs.profiles import build_profiles
-from aftermath.sources.csv_exports import read_export, read_lines
+from aftermath.sources.csv_columns import cells_of
+from aftermath.sources.csv_exports import open_export
 from tests.made_up import AWKWARD_TEXTS, incident
-from tests.support import assert_same_rows, frame, keyed, records, settings, table_rows, write_table
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    frame,
+    keyed,
+    records,
+    settings,
+    table_rows,
+    write_table,
+)
+
+
+def read(spark, location: object, multiline: bool = False) -> tuple[list[dict], list[dict]]:
+    with open_export(spark, str(location), schemas.INCIDENT_RECORDS, multiline=multiline) as export:
+        return records(export.records), records(export.broken_lines)
+
+
+def blocks_of(size: int) -> dict[str, str]:
+    return {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "0"}
 
 
 def split_in_python(line: str) -> list[str] | None:
@@ -55,26 +74,77 @@ def test_a_folder_of_files_reads_like_the_table_of_its_lines(spark, medium_dir,
         text = "".join(row[2] + line_end for row in rows)
         (tmp_path / f"export {file_id:020}.csv").write_bytes(text.encode())
 
-    from_table = read_export(
-        spark, f"{medium_dir}/incident_csv_lines.parquet", schemas.INCIDENT_RECORDS
-    )
-    small_blocks = {
-        "spark.sql.files.maxPartitionBytes": "20000",
-        "spark.sql.files.openCostInBytes": "0",
-    }
-    with settings(spark, small_blocks):
-        from_files = read_export(spark, str(tmp_path), schemas.INCIDENT_RECORDS)
+    table = f"{medium_dir}/incident_csv_lines.parquet"
     file_ids = sorted({line[0] for line in lines})
     numbered_by_path = [
-        row | {"file_id": file_ids.index(row["file_id"]) + 1} for row in records(from_table.records)
+        row | {"file_id": file_ids.index(row["file_id"]) + 1} for row in read(spark, table)[0]
     ]
-    assert_same_rows(records(from_files.records), numbered_by_path)
+    with settings(spark, blocks_of(20_000)):
+        assert_same_rows(read(spark, tmp_path)[0], numbered_by_path)
 
 
 def test_compressed_files_and_byte_order_marks(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\ufeffyear\n2020".encode()))
-    lines = keyed(read_lines(spark, str(tmp_path)), "line_no")
-    assert [lines[1]["line_text"], lines[2]["line_text"]] == ["year", "2020"]
+    [record], _ = read(spark, tmp_path)
+    assert (record["line_no"], record["year"]) == (2, 2020)
+
+
+def test_records_that_span_lines_and_blocks_are_read_as_python_wrote_them(spark, tmp_path):
+    dice = random.Random(3)
+    texts = ["".join(dice.choices('",\n\n\r a\x85', k=dice.randint(1, 9))) for _ in range(600)]
+    texts[0] = "line\n" * 2000
+    for part, line_end in enumerate(("\n", "\r\n")):
+        with (tmp_path / f"{part}.csv").open("w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
+            writer.writerow(["incident_id", "country", "a name of\ntwo lines"])
+            file.write(f'-1,5" disk{line_end}')
+            writer.writerows(list(enumerate(texts))[part::2])
+    with settings(spark, AS_IF_HUGE | blocks_of(4000)):
+        found, broken = read(spark, tmp_path, multiline=True)
+    assert not broken
+    pairs = sorted((row["incident_id"], row["country"]) for row in found)
+    assert pairs == [(-1, '5" disk'), (-1, '5" disk'), *enumerate(texts)]
+
+
+def test_spanning_records_are_opt_in_and_broken_ones_name_their_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('year,country\n1,"a\nb"\n2,"c\nd",e\n3,"never\n4,closed\n')
+    found, broken = read(spark, tmp_path, multiline=True)
+    assert [(row["line_no"], row["country"]) for row in found] == [(2, "a\nb")]
+    assert sorted((row["line_no"], row["reason"], row["file_path"][-5:]) for row in broken) == [
+        (4, "surplus_fields", "a.csv"),
+        (6, "unclosed_quote", "a.csv"),
+        (7, "unclosed_quote", "a.csv"),
+    ]
+    assert sorted(row["line_no"] for row in read(spark, tmp_path)[0]) == [3, 5, 7]
+
+
+def test_the_profile_summary_has_a_typed_column_for_every_header(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text(",incident_count,x,x,x.1,X,line_no\n0,2.0,1, 1.5,NA, a,7\n")
+    (tmp_path / "in/b.csv").write_text(",x,late\n1,+2,\n")
+    out = reports.publish_profile_summary(spark, profiles=f"{tmp_path}/in", output=f"{tmp_path}/o")
+    summary = out.read("profile_summary")
+    assert summary.orderBy("file_id").toArrow().to_pydict() == {
+        "file_id": [1, 2],
+        "_line_no": [2, 2],
+        "Unnamed: 0": [0, 1],
+        "incident_count": [2, None],
+        "x": [1, 2],
+        "x.2": [1.5, None],
+        "x.1": [None, None],
+        "X": [" a", None],
+        "line_no": [7.0, None],
+        "late": [None, None],
+    }
+    cells = cells_of(summary).where("file_id = 1").orderBy("position").collect()
+    assert [cell.column_name for cell in cells] == summary.columns[2:]
+    assert [cell[-3:] for cell in cells[2:7]] == [
+        ("bigint", 1.0, None),
+        ("double", 1.5, None),
+        ("double", None, None),
+        ("string", None, " a"),
+        ("double", 7.0, None),
+    ]
 
 
 def test_missing_and_unreadable_inputs_stop_the_job_before_it_writes(spark, small_dir, tmp_path):
@@ -109,7 +179,8 @@ def test_an_export_loses_nothing_and_a_rerun_replaces_it(spark, awkward_dir, tmp
     read_back = records(out.read("incidents").drop("year_label"))
     assert_same_rows(read_back, table_rows(str(tmp_path), "incidents"))
 
-    folder = Path(out.paths("incidents")[0])
+    folder = Path(output, "incidents")
+    assert spark.read.csv(str(folder), header=True, multiLine=True, escape='"').count() == len(rows)
     assert {"year_label=2020", "year_label=unknown"} <= {path.name for path in folder.iterdir()}
     countries = {}
     for path in folder.glob("*/*.csv"):
@@ -118,6 +189,15 @@ def test_an_export_loses_nothing_and_a_rerun_replaces_it(spark, awkward_dir, tmp
     assert countries == {row["incident_id"]: row["country"] or "" for row in rows}
 
 
+def test_an_export_never_replaces_a_folder_that_it_did_not_write(spark, small_dir, tmp_path):
+    (tmp_path / "incidents").mkdir()
+    (tmp_path / "incidents" / "mine.txt").write_text("precious")
+    source = f"{small_dir}/incidents.parquet"
+    with pytest.raises(JobError, match="not written by this job"):
+        exports.export_incidents(spark, incidents=source, output=str(tmp_path))
+    assert [path.name for path in (tmp_path / "incidents").iterdir()] == ["mine.txt"]
+
+
 def test_the_reports_read_what_the_other_jobs_publish(spark, awkward_dir, tmp_path):
     feed = f"{awkward_dir}/incident_reports.parquet"
     cleaned = clean_reports(spark, reports=feed, output=f"{tmp_path}/clean")
