@@ -24,10 +24,16 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _BARE_VALUE = rf"({_NUMBER}|true|false|null|NaN|-?Infinity)(?!\s*+:)"
 _NEXT_SCALAR = rf"\G([\s{{}}\[\],:]*+)(?:{_STRING}|{_BARE_VALUE})"
 
+# The parser refuses keys of over 50,000 characters, and to hand on values nested over 1,000 deep.
+_WHOLE_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_LONG_KEY = r'"(?:[^"\\]|\\.){10000,}+"(?=\s*+:)'
+_COLON_BEFORE_NESTED = r":(?=\s*+[{\[])"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    "maxNestingDepth": str(2**31 - 1),
 }
 
 # A word that no input can know, and so cannot imitate.
@@ -42,8 +48,13 @@ def untyped_object(text: Column, keys: Sequence[str]) -> Column:
 
 
 def tagged_object(text: Column, keys: Sequence[str]) -> Column:
-    """Like `untyped_object` with tagged values, which `member` takes out."""
-    return untyped_object(_tag(text), [f":{key}" for key in keys])
+    """Like `untyped_object` with tagged values, which `member` takes out.
+
+    Any nested value reads as `[]`. It is handed to a key that nobody asks for, where the parser
+    still checks it, to any depth.
+    """
+    flat = _outside_strings(_tag(text), _COLON_BEFORE_NESTED, ':"[]","":')
+    return untyped_object(flat, [f":{key}" for key in keys])
 
 
 def tagged_value(text: Column) -> Column:
@@ -82,8 +93,23 @@ def is_empty(tagged: Column) -> Column:
     return tagged.rlike(r"^(?:\{\s*\}|\[\s*\]|(?:-?[0.]++(?:[eE][^:]++)?|false|null)?:)\z")
 
 
+def is_cut_off(text: Column) -> Column:
+    """Whether a text ends inside a string, an array or an object."""
+    bare = F.regexp_replace(text, _WHOLE_STRING, "")
+    opened, closed = (F.regexp_count(bare, F.lit(kind)) for kind in (r"[{\[]", r"[}\]]"))
+    return bare.contains('"') | (opened > closed)
+
+
 def _tag(text: Column) -> Column:
-    return F.regexp_replace(text, _NEXT_SCALAR, '$1"$3:$2"')
+    """Tag the scalars. A very long key becomes a value, which is checked alike but has no limit."""
+    tagged = F.regexp_replace(text, _NEXT_SCALAR, '$1"$3:$2"')
+    return _outside_strings(tagged, _LONG_KEY, '"":$2,""')
+
+
+def _outside_strings(text: Column, pattern: str, replacement: str) -> Column:
+    """Replace the matches that do not begin inside a string. `$2` stands for the match."""
+    passed_over = rf'(?:(?!{pattern})(?:[^"]|{_WHOLE_STRING}))*+'
+    return F.regexp_replace(text, rf"\G({passed_over})({pattern})", f"$1{replacement}")
 
 
 def _struct_of(keys: Sequence[str]) -> str:

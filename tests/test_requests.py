@@ -142,6 +142,23 @@ def test_encoded_entries_decode_to_themselves(spark, request, folder, tmp_path):
     assert sorted(lines) == sorted(bodies.values())
 
 
+def test_long_keys_and_deep_values_are_no_errors_unless_they_are_broken(spark):
+    deep, long_key = "[" * 1500 + '{"a": ":["}' + "]" * 1500, "k\\n" * 30_000
+    expected = {
+        f'"{long_key}": 1': [],
+        f'"extra": {deep}, "{long_key}": {{"{long_key}": 1}}': [],
+        f'"country": {deep}': ["type"],
+        f'"country": {deep}, "country": "x"': [],
+        f'"extra": {deep[:-1]}': ["malformed"],
+        f'"{long_key}\\q": 1': ["malformed"],
+        f'"extra": ["{long_key}": 1]': ["malformed"],
+    }
+    bodies = [{"end": end, "body": f"{json.dumps(REQUEST)[:-1]}, {end}}}"} for end in expected]
+    decoded = keyed(decode_requests(frame(spark, bodies, "end string, body string")), "end")
+    rules = [[error["rule"] for error in decoded[end]["errors"]] for end in expected]
+    assert rules == list(expected.values())
+
+
 def test_a_dimension_without_choices_stays_unset(spark):
     entries = frame(spark, [{"entry_id": 1}], schemas.FORM_ENTRIES)
     incidents = frame(spark, [{"country": "b"}, {"country": "Z"}], schemas.INCIDENT_RECORDS)
