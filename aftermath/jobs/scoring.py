@@ -1,5 +1,8 @@
 """Jobs that apply a model. `model` is an artifact's location, or any fitted transformer."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +11,18 @@ from aftermath import schemas
 from aftermath.errors import JobError
 from aftermath.model.artifact import load_model
 from aftermath.operators import predictions
-from aftermath.operators.features import is_scorable, triage
-from aftermath.operators.predictions import ANSWER, LABELS, predict, with_answer, with_labels
+from aftermath.operators.features import FAILED, is_scorable, triage
+from aftermath.operators.predictions import ANSWER, LABELS, try_to_answer, with_answer, with_labels
 from aftermath.operators.requests import decode_requests, fill_defaults
 from aftermath.operators.validation import with_errors
 from aftermath.plans.staging import cached
 from aftermath.schemas import FEATURES, REQUEST_FIELDS
+from aftermath.sources.export_folder import ExportFolder
 from aftermath.sources.outputs import OutputFolder
 from aftermath.sources.tables import read_table
 
 ENVELOPE = ("request_id", "caller_id", "sent_at")
+_OUTCOME = ("status", "errors", *ANSWER)
 
 
 def score_requests(
@@ -25,7 +30,7 @@ def score_requests(
 ) -> OutputFolder:
     """Answer JSON requests: `predictions` (JSON), and `unscored_requests` with their reasons."""
     bodies = read_table(spark, requests, schemas.REQUEST_BODIES, spread=True)
-    out = OutputFolder(spark, output)
+    out = ExportFolder(spark, output)
     write_scores(out, as_model(spark, model), bodies)
     return out.publish()
 
@@ -40,12 +45,14 @@ def score_form_entries(
         read_table(spark, incidents, schemas.INCIDENT_RECORDS),
     )
     triaged = triage(with_errors(filled.withColumn("request", F.struct(*REQUEST_FIELDS))))
-    answers = with_labels(predict(transformer, triaged.where(is_scorable())))
-    unscored = triaged.where(~is_scorable())
-
     out = OutputFolder(spark, output)
-    out.write("answers", answers.select("entry_id", *ANSWER, *LABELS, "request"), "json")
-    out.write("unscored_entries", unscored.select("entry_id", "status", "errors", "request"))
+    entry = ("entry_id", "request")
+    with cached(triaged.select(*entry, "status", "errors", *FEATURES)) as checked:
+        scorable = checked.where(is_scorable()).select(*entry, *FEATURES)
+        with cached(try_to_answer(transformer, scorable).select(*entry, *_OUTCOME)) as tried:
+            answers = with_labels(tried.where(is_scorable()))
+            out.write("answers", answers.select("entry_id", *ANSWER, *LABELS, "request"), "json")
+            out.write("unscored_entries", unscored(checked, *entry).union(unscored(tried, *entry)))
     return out.publish()
 
 
@@ -77,23 +84,45 @@ def as_model(spark: SparkSession, model: str | Transformer) -> Transformer:
     return load_model(spark, model) if isinstance(model, str) else model
 
 
-def triage_bodies(bodies: DataFrame) -> DataFrame:
-    """Each request's status, features and errors. Only an unscorable one keeps its body."""
-    body = F.when(~is_scorable(), F.col("body")).alias("body")
-    return triage(decode_requests(bodies)).select(*ENVELOPE, "status", "errors", body, *FEATURES)
-
+def unscored(triaged: DataFrame, *keep: str) -> DataFrame:
+    """The `keep` columns of the rows without an answer, with `status`, `reason` and `errors`."""
+    rule = F.get("errors", 0)["rule"]
+    reason = (
+        F.when(rule == "not_finite", "non_finite_feature")
+        .when((rule == "malformed") | (F.col("status") == FAILED), rule)
+        .otherwise("invalid")
+    )
+    return triaged.where(~is_scorable()).select(*keep, "status", reason.alias("reason"), "errors")
 
-def unscored_requests(triaged: DataFrame) -> DataFrame:
-    return triaged.where(~is_scorable()).drop(*FEATURES)
 
+@contextmanager
+def scored_requests(
+    model: Transformer, triaged: DataFrame, bodies: DataFrame
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The answers to the requests, and all other requests with their body and reason.
 
-def answered_requests(model: Transformer, triaged: DataFrame) -> DataFrame:
-    scorable = triaged.where(is_scorable()).select(*ENVELOPE, *FEATURES)
-    return predict(model, scorable).select(*ENVELOPE, *ANSWER)
+    The model runs once, so no request can be in both or in neither. It is not handed the bodies.
+    Should it fail on some requests, theirs are fetched from `bodies`.
+    """
+    with cached(triaged):
+        scorable = triaged.where(is_scorable()).select(*ENVELOPE, *FEATURES)
+        with cached(try_to_answer(model, scorable).select(*ENVELOPE, *_OUTCOME)) as tried:
+            quarantine, failed = unscored(triaged, *ENVELOPE, "body"), unscored(tried, *ENVELOPE)
+            if failed.count():
+                texts = bodies.select("request_id", "body")
+                quarantine = quarantine.unionByName(texts.join(failed.distinct(), "request_id"))
+            yield tried.where(is_scorable()).select(*ENVELOPE, *ANSWER), quarantine
 
 
 def write_scores(out: OutputFolder, model: Transformer, bodies: DataFrame) -> None:
     """Redeliveries are dropped last, so that answers are shuffled rather than bodies."""
-    with cached(triage_bodies(bodies)) as triaged:
-        out.write("predictions", answered_requests(model, triaged).distinct(), "json")
-        out.write("unscored_requests", unscored_requests(triaged).distinct())
+    body_if_needed = F.when(~is_scorable(), F.col("body"))
+    triaged = triage_bodies(bodies).withColumn("body", body_if_needed)
+    with scored_requests(model, triaged, bodies) as (answers, quarantine):
+        out.write("predictions", answers.distinct(), "json")
+        out.write("unscored_requests", quarantine.distinct())
+
+
+def triage_bodies(bodies: DataFrame) -> DataFrame:
+    """Each request with its status, errors and features."""
+    return triage(decode_requests(bodies)).select(*ENVELOPE, "body", "status", "errors", *FEATURES)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from aftermath.functions.labels import duration_label
 from aftermath.functions.numbers import round_hundredths, skip_nan
 from aftermath.functions.text import strip
-from aftermath.operators.features import scorable_features
-from aftermath.plans.joins import for_each_option
+from aftermath.model.forest import ResolutionModel
+from aftermath.operators.features import FAILED, SCORED, scorable_features
+from aftermath.operators.validation import error_list
+from aftermath.plans.joins import for_each_option, salt_by
 from aftermath.plans.ranking import latest_per_key
 from aftermath.plans.staging import task_count
 from aftermath.schemas import HOURS
@@ -64,6 +66,15 @@ def predict(model: Transformer, features: DataFrame) -> DataFrame:
     return with_answer(model.transform(features))
 
 
+def try_to_answer(model: Transformer, features: DataFrame) -> DataFrame:
+    """Like `predict`, with a `status` and `errors`: a row fails if the model gives it no answer."""
+    has_failed = F.isnull(PREDICTED_HOURS)
+    rule = F.when(F.isnull("prediction"), "no_prediction").when(has_failed, "infinite_prediction")
+    status = F.when(has_failed, FAILED).otherwise(SCORED)
+    outcome = {"status": status, "errors": error_list({"prediction": rule})}
+    return predict(model, features).withColumns(outcome)
+
+
 def predict_open_incidents(model: Transformer, incidents: DataFrame) -> DataFrame:
     """Estimate the resolution time of the incidents that have none yet."""
     unresolved = incidents.where(F.isnull(skip_nan(HOURS)))
@@ -74,17 +85,18 @@ def predict_open_incidents(model: Transformer, incidents: DataFrame) -> DataFram
 def defense_what_if(model: Transformer, entries: DataFrame, incidents: DataFrame) -> DataFrame:
     """Score each entry under every defence known from the incidents, ranked from the quickest.
 
-    The entries are shuffled before they fan out, so that ranking them needs only a local sort.
+    Entries and defences are encoded before they are combined. The entries are shuffled before they
+    fan out, so that ranking them needs only a local sort.
     """
     defense = "defense_mechanism"
     options = incidents.select(strip(defense).alias(defense)).where(F.col(defense) != "").distinct()
-    chosen = (
-        scorable_features(entries, "entry_id")
-        .withColumnRenamed(defense, "current_defense")
-        .repartition(task_count(entries.sparkSession), "entry_id")
-    )
+    chosen = scorable_features(entries, "entry_id").withColumnRenamed(defense, "current_defense")
+    if isinstance(model, ResolutionModel):
+        chosen, options = map(model.encoding.with_effects, (chosen, options))
+    chosen = chosen.repartition(task_count(entries.sparkSession), "entry_id")
     quickest_first = Window.partitionBy("entry_id").orderBy(PREDICTED_HOURS, defense)
-    return predict(model, for_each_option(chosen, options, defense)).select(
+    combined = for_each_option(chosen, options, defense, salt_by(chosen, "entry_id"))
+    return predict(model, combined).select(
         "entry_id",
         defense,
         (F.col(defense) == F.col("current_defense")).alias("is_current"),

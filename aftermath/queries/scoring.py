@@ -20,6 +20,17 @@ RULE_OF_THUMB = """
     + loss_per_user_usd / 1000000 + IF(attack_type = 'Ransomware', 12, 0)
 """
 
+# The same estimate from a model that breaks down on four sources of attack, in four ways.
+UNRELIABLE_RULE = f"""
+    CASE attack_source
+        WHEN 'Contractor' THEN NULL
+        WHEN 'Lone Actor' THEN double('Infinity')
+        WHEN 'Activist' THEN double('NaN')
+        WHEN 'Employee' THEN double('-Infinity')
+        ELSE {RULE_OF_THUMB}
+    END
+"""
+
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct JSON request's status, and the forest's answer if it could be scored."""
@@ -46,6 +57,17 @@ def score_with_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("request_id", "status", PREDICTED_HOURS, PREDICTED_DAYS)
 
 
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request that gets no answer from a model that sometimes fails, with the reason."""
+    out = scoring.score_requests(
+        spark,
+        model=SQLTransformer(statement=f"SELECT *, {UNRELIABLE_RULE} AS prediction FROM __THIS__"),
+        requests=DataFolder(spark, data_dir).path("request_bodies"),
+        output=scratch_folder(spark),
+    )
+    return out.read("unscored_requests").drop("errors")
+
+
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's outcome after all of them have been scored as a stream."""
     data = DataFolder(spark, data_dir)

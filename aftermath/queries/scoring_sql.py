@@ -25,6 +25,19 @@ predicted AS (
 SELECT request_id, status, {_HOURS_AND_DAYS} FROM outcomes LEFT JOIN predicted USING (request_id)
 """
 
+UNANSWERED_REQUESTS = f"""
+WITH {DECODED_REQUESTS}
+SELECT request_id, caller_id, sent_at, body,
+    IF(outcomes.status = 'rejected', 'rejected', 'failed') AS status,
+    CASE WHEN NOT is_object THEN 'malformed'
+         WHEN outcomes.status = 'rejected' THEN 'invalid'
+         WHEN outcomes.status = 'failed' THEN 'non_finite_feature'
+         WHEN attack_source = 'Contractor' THEN 'no_prediction'
+         WHEN attack_source = 'Lone Actor' THEN 'infinite_prediction' END AS reason
+FROM outcomes LEFT JOIN (SELECT request_id, attack_source FROM scorable) USING (request_id)
+WHERE reason IS NOT NULL
+"""
+
 FORMAT_PREDICTIONS = f"""
 SELECT score_id, {_HOURS_AND_DAYS}, 'Random Forest' AS model, 'hours' AS unit,
     {two_decimals("h")} || ' Hours' AS hours_label,

@@ -142,3 +142,21 @@ def test_predictions_can_be_written_as_parquet(spark, awkward_dir, tmp_path):
     assert_same_rows(records(spark.read.parquet(*out.paths("predictions"))), expected)
     with pytest.raises(JobError, match="format"):
         jobs.format_scores(spark, **options, file_format="xls")
+
+
+def test_a_request_that_the_model_fails_on_is_quarantined_once_with_its_body(spark, tmp_path):
+    sources = ["Insider", "Activist", "Employee", " Contractor", "Lone Actor"]
+    rows = [request(number, attack_source=source) for number, source in enumerate(sources)]
+    requests = write_table(tmp_path / "requests.parquet", rows * 2, schemas.REQUEST_BODIES)
+    rule = f"SELECT *, {scoring.UNRELIABLE_RULE} AS prediction FROM __THIS__"
+    for _ in range(2):
+        model, output = SQLTransformer(statement=rule), f"{tmp_path}/out"
+        jobs.score_requests(spark, model=model, requests=requests, output=output)
+
+    answers = keyed(spark.read.json(f"{output}/predictions"), "request_id")
+    assert {key: row[PREDICTED_HOURS] for key, row in answers.items()} == {0: 44.6, 1: 0, 2: 0}
+    quarantine = spark.read.parquet(f"{output}/unscored_requests")
+    assert sorted(quarantine.select("request_id", "body", "status", "reason").collect()) == [
+        (3, rows[3]["body"], "failed", "no_prediction"),
+        (4, rows[4]["body"], "failed", "infinite_prediction"),
+    ]
