@@ -1,14 +1,92 @@
-"""The job that checks model releases before they go into service."""
+"""Jobs that check model releases, and put a better one into service."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aftermath.model.artifact import read_release_folders
-from aftermath.operators.releases import check_releases
-from aftermath.sources.outputs import OutputFolder
+from aftermath import schemas
+from aftermath.errors import InputError
+from aftermath.jobs.intake import read_reports, read_stored, write_merged
+from aftermath.jobs.training import write_model
+from aftermath.model.artifact import load_model, save_model
+from aftermath.model.evaluation import errors_on_test_rows
+from aftermath.model.forest import ForestSettings
+from aftermath.model.startup import start_releases
+from aftermath.operators.features import usable_incidents
+from aftermath.plans.staging import materialize
+from aftermath.sources import files
+from aftermath.sources.outputs import OutputFolder, find_published
+from aftermath.sources.tables import require_input
 
 
 def check_release_folders(spark: SparkSession, *, releases: str, output: str) -> OutputFolder:
-    """Write the start-up status and metadata of each artifact in `<releases>/<id>/`."""
+    """Start the model in each folder `<releases>/<id>/`, and write its status and metadata.
+
+    A folder may hold a training job's output or a bare artifact. Every folder gets a row.
+    """
+    require_input(spark, releases)
+    folders = [f"{releases.rstrip('/')}/{name}" for name in files.subfolders(spark, releases)]
+    if not folders:
+        raise InputError(f"{releases} holds no release folders.")
     out = OutputFolder(spark, output)
-    out.write("releases", check_releases(read_release_folders(spark, releases)))
+    out.write("releases", start_releases(spark, folders))
     return out.publish()
+
+
+def promote_model(spark: SparkSession, *, training: str, output: str) -> OutputFolder:
+    """Put the model of a training job's output into service at `output`, with its metadata."""
+    return _serve(_training_output(spark, training), OutputFolder(spark, output))
+
+
+def retrain_and_promote(
+    spark: SparkSession, *, incidents: str, reports: str, serving: str, output: str
+) -> OutputFolder:
+    """Train a candidate on the incidents merged with the reports, and serve it if it is better.
+
+    `serving` is an output of `train-model` or `promote-model`, whose settings the candidate takes.
+    Both models are judged on the test rows of the merged table, on which neither has trained. The
+    candidate and the `comparison` are published in `output`. Only then, and only if its RMSE is
+    strictly lower, does it replace the serving model and its metadata, in one step.
+    """
+    service = _training_output(spark, serving)
+    current = service.read("evaluation").first()
+    settings = ForestSettings(
+        current.n_estimators, current.max_depth, current.feature_selection_percentile
+    )
+    out = OutputFolder(spark, output)
+    write_merged(out, read_stored(spark, incidents), read_reports(spark, reports))
+    merged = out.read("incidents").select(*schemas.INCIDENT_RECORDS.names)
+    write_model(out, merged, f"{incidents} merged with {reports}", settings)
+
+    def judged(role: str, trained: OutputFolder) -> DataFrame:
+        counts = trained.read("evaluation").select("usable_rows", "training_rows").first().asDict()
+        model = load_model(spark, trained.paths("model")[0])
+        return errors_on_test_rows(model, usable_incidents(merged)).select(
+            F.lit(role).alias("role"),
+            *[F.lit(count).cast("long").alias(name) for name, count in counts.items()],
+            "*",
+        )
+
+    both = materialize(judged("current", service).union(judged("candidate", out)))
+    rmse = dict(both.select("role", "rmse").collect())
+    is_better = rmse["candidate"] is not None and rmse["candidate"] < rmse["current"]
+    is_serving = F.col("role") == ("candidate" if is_better else "current")
+    out.write("comparison", both.withColumn("is_serving", is_serving))
+    out.publish()
+    if is_better:
+        _serve(out, service)
+    return out
+
+
+def _training_output(spark: SparkSession, location: str) -> OutputFolder:
+    """The output folder at the location, or the one whose `model` dataset the location names."""
+    published = find_published(spark, location)
+    return published[0] if published else OutputFolder(spark, location)
+
+
+def _serve(trained: OutputFolder, service: OutputFolder) -> OutputFolder:
+    metadata = trained.read("model_metadata")
+    model = load_model(trained.spark, trained.paths("model")[0])
+    save_model(model, metadata.first().asDict(), service.reserve("model"))
+    service.write("model_metadata", metadata, "json")
+    service.write("evaluation", trained.read("evaluation"))
+    return service.publish()

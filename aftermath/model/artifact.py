@@ -12,9 +12,7 @@ from collections.abc import Mapping
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql import SparkSession
 
 from aftermath.errors import EmptyArtifactError, MalformedModelError, ModelNotFoundError
 from aftermath.model.forest import Encoding, ResolutionModel
@@ -22,26 +20,33 @@ from aftermath.plans.staging import measure
 from aftermath.schemas import DOUBLE, FEATURES, TEXT, schema_of
 from aftermath.sources import files
 from aftermath.sources.formats import read_files, write_files
-from aftermath.sources.tables import current_paths, require_input
+from aftermath.sources.outputs import find_published
 
 MANIFEST = "manifest.json"
 METADATA = "metadata.json"
-_EFFECTS = schema_of(dimension=TEXT, value=TEXT, effect=DOUBLE, is_common=BooleanType())
+_EFFECTS = schema_of(dimension=TEXT, value=TEXT, effect=DOUBLE)
 
 
 def save_model(model: ResolutionModel, metadata: Mapping[str, object], folder: str) -> None:
-    """Write the artifact to a new folder. The manifest comes last, and marks it as complete."""
-    effects = model.encoding.effects.rows
+    """Write the artifact and its metadata file to a new folder."""
+    spark = model.encoding.effects.rows.sparkSession
+    files.write_text(spark, f"{folder}/{METADATA}", json.dumps(metadata, indent=2))
+    save_artifact(model, metadata, folder)
+
+
+def save_artifact(model: ResolutionModel, metrics: Mapping[str, object], folder: str) -> None:
+    """Write just the artifact. The manifest comes last, and marks it as complete."""
+    effects = model.encoding.effects.rows.select(*_EFFECTS.names)
     write_files(effects, f"{folder}/effects", "parquet")
     model.forest.save(f"{folder}/forest")
     parts = {"features": model.encoding.features, "hours_range": model.hours_range}
-    for name, content in ((METADATA, metadata), (MANIFEST, {"model": parts, "metrics": metadata})):
-        files.write_text(effects.sparkSession, f"{folder}/{name}", json.dumps(content, indent=2))
+    manifest = json.dumps({"model": parts, "metrics": metrics}, indent=2)
+    files.write_text(effects.sparkSession, f"{folder}/{MANIFEST}", manifest)
 
 
 def load_model(spark: SparkSession, location: str) -> ResolutionModel:
-    """Load an artifact folder, or the `model` dataset that a training job has published."""
-    folder = current_paths(spark, location)[0]
+    """Load an artifact folder, or the model that a training job has published."""
+    folder = artifact_folder(spark, location)
     parts = _read_manifest(spark, folder).get("model")
     if parts is None:
         raise EmptyArtifactError(f"The artifact {location} holds no model.")
@@ -56,25 +61,12 @@ def load_model(spark: SparkSession, location: str) -> ResolutionModel:
         raise MalformedModelError(f"The model in {location} is incomplete or damaged.") from error
 
 
-def read_release_folders(spark: SparkSession, location: str) -> DataFrame:
-    """The manifest and metadata texts of artifacts that are kept as `<location>/<release id>/`."""
-    require_input(spark, location)
-    texts = spark.read.text(
-        location, wholetext=True, recursiveFileLookup=True, pathGlobFilter="m*.json"
-    )
-    # A file of no bytes gives no row, yet it is corrupt rather than missing. The listing has it.
-    listed = spark.tvf.explode(F.lit(texts.inputFiles()).cast("array<string>"))
-    found = texts.select("_metadata.file_path", "value").union(listed.select("*", F.lit("")))
-    release_id = F.regexp_extract("file_path", r"/([^/]+)/[^/]+$", 1).try_cast("long")
-
-    def text_of(name: str) -> Column:
-        return F.max(F.when(F.col("file_path").endswith(f"/{name}"), F.col("value")))
-
-    return (
-        found.groupBy(release_id.alias("release_id"))
-        .agg(text_of(METADATA).alias("metadata_text"), text_of(MANIFEST).alias("artifact_text"))
-        .where("release_id IS NOT NULL")
-    )
+def artifact_folder(spark: SparkSession, location: str) -> str:
+    """Where the files are, given a training job's output, its `model` dataset or the folder."""
+    for dataset in (f"{location.rstrip('/')}/model", location):
+        if published := find_published(spark, dataset):
+            return published[0].paths(published[1])[0]
+    return location
 
 
 def _read_manifest(spark: SparkSession, folder: str) -> dict:

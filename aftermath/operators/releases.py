@@ -1,5 +1,7 @@
 """Model releases: whether they would start, and how their logged predictions turned out."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
@@ -11,9 +13,9 @@ from aftermath.functions.text import strip
 from aftermath.functions.times import utc_day
 from aftermath.operators.dashboard import by_dimension
 from aftermath.operators.predictions import SCORE_ORDER
-from aftermath.plans.joins import lookup
+from aftermath.plans.joins import lookup, narrow_to, salt_by
 from aftermath.plans.ranking import latest_per_key
-from aftermath.plans.staging import stage
+from aftermath.plans.staging import Sized, measure
 from aftermath.schemas import DIMENSIONS, HOURS, MODEL_METADATA
 
 BAND_HOURS = 12
@@ -21,7 +23,7 @@ LAST_BAND_START = 168
 RELEASE_DAY = ("release_id", "score_day")
 
 
-def check_releases(releases: DataFrame) -> DataFrame:
+def check_releases(releases: DataFrame, *keep: str) -> DataFrame:
     """Each release's start-up status, and the metadata record that it would report.
 
     The metadata file wins. The artifact's own metrics stand in only for a missing or empty file,
@@ -58,7 +60,8 @@ def check_releases(releases: DataFrame) -> DataFrame:
             "status",
             "metadata_source",
             *map(_metadata_value, MODEL_METADATA),
-            F.when(chosen == "error", "The metadata is not valid JSON.").alias("metadata_error"),
+            F.when(chosen == "error", _fault(F.col("metadata_text"))).alias("metadata_error"),
+            *keep,
         )
     )
 
@@ -132,17 +135,25 @@ def compare_releases(pairs: DataFrame) -> DataFrame:
     )
 
 
-def daily_error_sums(scores: DataFrame, incidents: DataFrame) -> DataFrame:
+def actual_hours(incidents: DataFrame) -> DataFrame:
+    """The id and hours of the resolved incidents, which is all that a score is compared with."""
+    return incidents.where(is_amount(HOURS)).select("incident_id", HOURS)
+
+
+def daily_error_sums(scores: DataFrame, actual: Sized) -> DataFrame:
     """Per release and day, sums over distinct scores that can be added up across batches.
 
-    The incidents are cut down to the scored ones first, so a small batch never shuffles them.
+    Large `actual_hours` are cut down to the scored ones first, so a batch never shuffles them.
     """
-    scored_ids = stage(scores.select("incident_id").distinct()).for_join()
-    resolved = incidents.where(is_amount(HOURS)).select("incident_id", HOURS)
-    actual = stage(resolved.join(scored_ids, "incident_id", "left_semi"))
+    if not actual.fits_broadcast:
+        in_range = F.col("incident_id").between(
+            *scores.agg(F.min("incident_id"), F.max("incident_id")).first()
+        )
+        scored_ids = measure(scores.select("incident_id").distinct())
+        actual = replace(actual, rows=narrow_to(actual.rows.where(in_range), scored_ids))
     error = F.when(is_finite("raw_hours"), F.col("error"))
     return (
-        _with_error(lookup(scores, actual, ["incident_id"]))
+        _with_error(lookup(scores, actual, ["incident_id"], salt_by(scores, "score_id")))
         .groupBy("release_id", utc_day("scored_at").alias("score_day"))
         .agg(
             F.count("*").alias("score_count"),
@@ -165,6 +176,15 @@ def daily_errors(sums: DataFrame) -> DataFrame:
     )
 
 
+def _fault(text: Column) -> Column:
+    """Why a metadata text is not valid JSON."""
+    return (
+        F.when(~text.rlike(r"\S"), "The metadata file is empty.")
+        .when(json_text.is_cut_off(text), "The metadata file ends in the middle of a value.")
+        .otherwise("The metadata file does not hold exactly one well-formed JSON value.")
+    )
+
+
 def _metadata_value(field: StructField) -> Column:
     tagged = F.col(field.name)
     if isinstance(field.dataType, NumericType):

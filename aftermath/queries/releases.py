@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aftermath.jobs import releases as jobs
 from aftermath.operators import releases
 from aftermath.plans.staging import scratch_folder
 from aftermath.queries.folder import DataFolder
@@ -13,6 +14,19 @@ def load_model_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.check_releases(DataFolder(spark, data_dir).read("model_releases"))
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving model against one retrained after the new reports, and which serves now."""
+    data, serving = DataFolder(spark, data_dir), scratch_folder(spark)
+    jobs.promote_model(spark, training=data.training_output().location, output=serving)
+    return jobs.retrain_and_promote(
+        spark,
+        incidents=data.path("incidents"),
+        reports=data.path("incident_reports"),
+        serving=serving,
+        output=scratch_folder(spark),
+    ).read("comparison")
+
+
 def evaluate_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each release's RMSE, MAE and R² against the actual resolution hours."""
     return releases.evaluate_releases(_pairs(spark, data_dir))
