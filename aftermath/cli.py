@@ -56,12 +56,15 @@ COMMANDS: dict[str, Callable[..., OutputFolder]] = {
     "refresh-totals": intake.refresh_totals,
     "dashboard-report": reports.dashboard_report,
     "risk-report": reports.risk_report,
+    "publish-profile-summary": reports.publish_profile_summary,
     "build-cube": reports.build_cube,
     "build-profiles": profiles.build_profiles,
     "summarize-profiles": profiles.summarize_profiles,
     "build-vocabulary": training.build_vocabulary,
     "train-model": training.train_model,
     "check-releases": releases.check_release_folders,
+    "promote-model": releases.promote_model,
+    "retrain-and-promote": releases.retrain_and_promote,
     "validate-requests": requests.validate_requests,
     "validate-entries": requests.validate_entries,
     "encode-entries": requests.encode_entries,
@@ -80,7 +83,7 @@ COMMANDS: dict[str, Callable[..., OutputFolder]] = {
     "locate": locate,
 }
 
-_FEED_OPTIONS = ("feed", "files_per_batch", "interval", "partitions")
+_FEED_OPTIONS = ("feed", "bytes_per_batch", "interval", "partitions")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -116,9 +119,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if parameter.annotation is Feed:
         command.add_argument(flag, required=True, help="the folder that receives Parquet files")
-        command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+        command.add_argument("--bytes-per-batch", type=int, help="default: 128 MB for each core")
         command.add_argument("--interval", help="keep running at this pace, such as '30 seconds'")
         command.add_argument("--partitions", type=int, help="the number of state stores")
+    elif default is False:
+        command.add_argument(flag, action="store_true")
     elif default is parameter.empty:
         command.add_argument(flag, required=True)
     else:

@@ -40,7 +40,7 @@ class _Dataset:
     file_format: str | None = None
     schema: dict | None = None
     appends: int = 0
-    key: str | None = None
+    key: str | list[str] | None = None
     patches: list[str] = field(default_factory=list)
 
 
@@ -113,7 +113,7 @@ class OutputFolder:
             runs //= _MERGE_RUN
         self._datasets[name] = replace(dataset, folders=folders, appends=appends)
 
-    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: str | list[str]) -> None:
         """Insert or replace the rows by their unique `key`.
 
         The changes are kept beside the table, which is only rewritten once they have grown large.

@@ -57,10 +57,16 @@ def table_size(spark: SparkSession, location: str) -> int:
     return sum(files.size_in_bytes(spark, path) for path in current_paths(spark, location))
 
 
+def file_sizes(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The bytes of all the table's current data files, and of the largest one."""
+    listing = _listing(spark, current_paths(spark, location))
+    return tuple(listing.agg(F.sum("length"), F.max("length")).first())
+
+
 def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
     """A short name for the tables' present state, from their files' names, sizes and times."""
     paths = [path for location in locations for path in current_paths(spark, location)]
-    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    listing = _listing(spark, paths)
     digest = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return hashlib.sha256(repr((paths, digest)).encode()).hexdigest()[:16]
 
@@ -71,6 +77,10 @@ def current_paths(spark: SparkSession, location: str) -> list[str]:
     return published[0].paths(published[1]) if published else [location]
 
 
+def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+
+
 def _read_parquet(spark: SparkSession, location: str) -> DataFrame:
     require_input(spark, location)
     try:

@@ -1,21 +1,22 @@
 """Reading a feed of Parquet files as a stream, and publishing each batch exactly once."""
 
 import math
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aftermath.errors import JobError
 from aftermath.plans.staging import scratch_folder, task_count
+from aftermath.session import session_with
 from aftermath.sources import files
 from aftermath.sources.formats import write_files
 from aftermath.sources.outputs import OutputFolder, find_published
-from aftermath.sources.tables import read_table, require_input, table_size
+from aftermath.sources.tables import file_sizes, read_table, require_input
+
+BATCH_LIMIT_SETTING = "spark.aftermath.batchBytesPerCore"
+_DEFAULT_BATCH_LIMIT = 128 * 1024 * 1024
 
 # State on the executors' disks, with only its changes uploaded. It outgrows the default heap store.
 _STATE_SETTINGS = {
@@ -24,7 +25,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_SETTINGS_LOCK = threading.Lock()
 
 # By default Spark skips an arriving file that is a week older than the newest one.
 _ANY_FILE_AGE = "36500d"
@@ -32,29 +32,40 @@ _ANY_FILE_AGE = "36500d"
 # How much of a replayed table one task is given: at least per batch, and at most in all.
 _LEAST_BYTES_PER_TASK = 64 * 1024
 _MOST_BYTES_PER_TASK = 128 * 1024 * 1024
+_LEAST_REPLAY_BATCHES = 3
 
 
 @dataclass(frozen=True)
 class Feed:
     """A folder that receives Parquet files, and how to take them in.
 
-    With an `interval` such as '30 seconds' the job runs until it is stopped. Without one it works
-    off the files that are there, and ends. `partitions` replaces the session's shuffle width, and
-    at the first start fixes the number of state stores for good.
+    A batch takes whole files up to `bytes_per_batch`, by default 128 MB for each core, and always
+    at least one. With an `interval` such as '30 seconds' the job runs until it is stopped, or until
+    `should_stop` says so. Without one it works off the files that are there, and ends. `partitions`
+    replaces the session's shuffle width, and at the first start fixes the number of state stores.
     """
 
     location: str
-    files_per_batch: int = 1000
+    bytes_per_batch: int | None = None
     interval: str | None = None
     partitions: int | None = None
+    should_stop: Callable[[], bool] | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The feed as a stream, once the files that are there have shown the right columns."""
+        """The feed as a stream in a session of its own, once its files show the right columns."""
         require_input(spark, self.location)
         if files.first_data_file(spark, self.location):
             read_table(spark, self.location, schema)
-        limits = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": _ANY_FILE_AGE}
-        return spark.readStream.schema(schema).options(**limits).parquet(self.location)
+        changes = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        if self.partitions:
+            changes["spark.sql.shuffle.partitions"] = str(self.partitions)
+        return (
+            session_with(spark, changes)
+            .readStream.schema(schema)
+            .option("maxBytesPerTrigger", self.bytes_per_batch or _batch_limit(spark))
+            .option("maxFileAge", _ANY_FILE_AGE)
+            .parquet(self.location)
+        )
 
     def run(
         self,
@@ -81,62 +92,37 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(publish_batch)
-        with _SETTINGS_LOCK, self._settings(out.spark):
-            query = writer.start(checkpointLocation=checkpoint)
+        query = writer.start(checkpointLocation=checkpoint)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(timeout=1):
+                if self.should_stop and self.should_stop():
+                    break
         finally:
             query.stop()
         return out
 
-    @contextmanager
-    def _settings(self, spark: SparkSession) -> Iterator[None]:
-        """A stream copies the session's settings as it starts, so they are changed only briefly."""
-        changes = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-        if self.partitions:
-            changes["spark.sql.shuffle.partitions"] = str(self.partitions)
-        before = {name: spark.conf.get(name, None) for name in changes}
-        try:
-            for name, value in changes.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
 
-def replay(spark: SparkSession, table: str, schema: StructType, batches: int = 3) -> Feed:
-    """A feed that delivers a stored table in several batches, as for a backfill.
+def replay(spark: SparkSession, table: str, schema: StructType) -> Feed:
+    """A feed that delivers a stored table in batches of bounded size, as for a backfill.
 
-    A table with enough files is streamed where it lies. Any other is first cut into more files.
+    Even a small table takes several batches. A table is streamed where it lies, unless one of its
+    files is far larger than a batch. Then it is first cut into more files.
     """
     rows = read_table(spark, table, schema)
-    size, file_count = table_size(spark, table), len(rows.inputFiles())
+    size, largest = file_sizes(spark, table)
+    batches = max(_LEAST_REPLAY_BATCHES, math.ceil(size / _batch_limit(spark)))
     busy_cores = min(
         math.ceil(size / batches / _LEAST_BYTES_PER_TASK), spark.sparkContext.defaultParallelism
     )
     partitions = min(task_count(spark), max(busy_cores, size // _MOST_BYTES_PER_TASK))
-    if file_count >= batches and not find_published(spark, table):
-        return Feed(table, file_count // batches, partitions=partitions)
-    inbox = scratch_folder(spark)
-    write_files(rows.repartition(batches * partitions), inbox, "parquet")
-    return Feed(inbox, files_per_batch=partitions, partitions=partitions)
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop redelivered rows, however late they come. The state holds the keys and nothing else.
-
-    A stream's `dropDuplicates` sends all copies of a row to one task, so a redelivery storm is
-    first thinned out in the tasks that read it.
-    """
+    if largest > 2 * size / batches or find_published(spark, table):
+        table = scratch_folder(spark)
+        write_files(rows.repartition(batches * busy_cores), table, "parquet")
+        size, largest = file_sizes(spark, table)
+    # A batch ends before the file that would overfill it, so it is given room for half a file more.
+    return Feed(table, size // batches + largest // 2, partitions=partitions)
 
-    def thin(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            numbered = pa.table(chunk.select(keys)).append_column("row", [range(len(chunk))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield chunk.take(firsts["row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+def _batch_limit(spark: SparkSession) -> int:
+    per_core = int(spark.conf.get(BATCH_LIMIT_SETTING, None) or _DEFAULT_BATCH_LIMIT)
+    return per_core * spark.sparkContext.defaultParallelism

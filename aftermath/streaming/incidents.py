@@ -1,5 +1,7 @@
 """Streams of incidents and incident reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aftermath import schemas
@@ -35,7 +37,7 @@ def stream_reports(spark: SparkSession, feed: Feed, *, incidents: str, output: s
 
 
 def stream_totals(spark: SparkSession, feed: Feed, *, output: str) -> OutputFolder:
-    """Keep the dashboard's `totals` current as incidents arrive."""
+    """Keep the dashboard's `totals` current as incidents arrive. Only changed rows are written."""
     totals = panel_totals(feed.read(spark, schemas.INCIDENT_RECORDS))
     out = OutputFolder(spark, output)
-    return feed.run(totals, out, lambda current: out.write("totals", current), mode="complete")
+    return feed.run(totals, out, partial(out.upsert, "totals", key=["panel", "label"]), "update")

@@ -1,4 +1,9 @@
-"""Streams of prediction requests."""
+"""Streams of prediction requests.
+
+A redelivery is dropped however late it comes, so the state keeps every id, and nothing else.
+"""
+
+from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
@@ -6,13 +11,13 @@ from pyspark.sql import functions as F
 
 from aftermath import schemas
 from aftermath.functions.times import utc_hour
-from aftermath.jobs.scoring import answered_requests, as_model, triage_bodies, unscored_requests
+from aftermath.jobs.scoring import ENVELOPE, as_model, scored_requests, triage_bodies, unscored
 from aftermath.operators.features import is_scorable
 from aftermath.operators.requests import decode_requests
 from aftermath.operators.validation import has_errors
 from aftermath.plans.staging import cached
 from aftermath.sources.outputs import OutputFolder
-from aftermath.streaming.feed import Feed, first_arrivals
+from aftermath.streaming.feed import Feed
 
 
 def stream_scores(
@@ -23,9 +28,9 @@ def stream_scores(
     out = OutputFolder(spark, output)
 
     def write_batch(triaged: DataFrame) -> None:
-        with cached(triaged):
-            out.append("predictions", answered_requests(transformer, triaged))
-            out.append("unscored_requests", unscored_requests(triaged))
+        with scored_requests(transformer, triaged, bodies=triaged) as (answers, quarantine):
+            out.append("predictions", answers)
+            out.append("unscored_requests", quarantine)
 
     return feed.run(_new_requests(spark, feed), out, write_batch)
 
@@ -38,7 +43,7 @@ def stream_features(spark: SparkSession, feed: Feed, *, output: str) -> OutputFo
         with cached(triaged):
             scorable = triaged.where(is_scorable())
             out.append("features", scorable.select("request_id", "sent_at", *schemas.FEATURES))
-            out.append("quarantined_requests", unscored_requests(triaged))
+            out.append("quarantined_requests", unscored(triaged, *ENVELOPE, "body"))
 
     return feed.run(_new_requests(spark, feed), out, write_batch)
 
@@ -61,7 +66,7 @@ def stream_volume(spark: SparkSession, feed: Feed, *, output: str) -> OutputFold
     )
     is_request = F.col("is_request")
     hourly = (
-        first_arrivals(events, ["window_start", "is_request", "id"])
+        events.dropDuplicates(["window_start", "is_request", "id"])
         .groupBy("window_start")
         .agg(
             F.count_if(is_request).alias("request_count"),
@@ -70,8 +75,8 @@ def stream_volume(spark: SparkSession, feed: Feed, *, output: str) -> OutputFold
         )
     )
     out = OutputFolder(spark, output)
-    return feed.run(hourly, out, lambda hours: out.write("hourly_volume", hours), mode="complete")
+    return feed.run(hourly, out, partial(out.upsert, "hourly_volume", key="window_start"), "update")
 
 
 def _new_requests(spark: SparkSession, feed: Feed) -> DataFrame:
-    return triage_bodies(first_arrivals(feed.read(spark, schemas.REQUEST_BODIES), ["request_id"]))
+    return triage_bodies(feed.read(spark, schemas.REQUEST_BODIES).dropDuplicates(["request_id"]))

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from aftermath import schemas
 from aftermath.operators.predictions import SCORE_ORDER, latest_predictions
-from aftermath.operators.releases import daily_error_sums, daily_errors
+from aftermath.operators.releases import RELEASE_DAY, actual_hours, daily_error_sums, daily_errors
 from aftermath.plans.joins import newer_rows
-from aftermath.plans.staging import cached, stage
+from aftermath.plans.staging import cached, measure, stage
 from aftermath.sources.outputs import OutputFolder
 from aftermath.sources.tables import read_table
-from aftermath.streaming.feed import Feed, first_arrivals
+from aftermath.streaming.feed import Feed
 
 
 def stream_latest_predictions(spark: SparkSession, feed: Feed, *, output: str) -> OutputFolder:
@@ -32,16 +32,25 @@ def stream_latest_predictions(spark: SparkSession, feed: Feed, *, output: str) -
 def stream_release_errors(
     spark: SparkSession, feed: Feed, *, incidents: str, output: str
 ) -> OutputFolder:
-    """Keep each release's `daily_errors` current, against a fixed table of incidents."""
+    """Keep each release's `daily_errors` current, against a fixed table of incidents.
+
+    The first start copies the incidents' hours to `actual_hours`, in order of id, so that a batch
+    reads only the range that it needs. A batch rewrites only the days that it touches.
+    """
     stored = read_table(spark, incidents, schemas.INCIDENT_RECORDS)
+    new_scores = feed.read(spark, schemas.RAW_SCORES).dropDuplicates(["score_id"])
     out = OutputFolder(spark, output)
+    if "actual_hours" not in out:
+        out.write("actual_hours", actual_hours(stored).orderBy("incident_id"))
+        out.publish()
+    actual = measure(out.read("actual_hours"))
 
     def write_batch(scores: DataFrame) -> None:
-        with cached(scores):
-            sums = daily_error_sums(scores, stored)
+        with cached(scores), cached(daily_error_sums(scores, actual)) as added:
+            sums, key = added, list(RELEASE_DAY)
             if "daily_errors" in out:
-                sums = sums.unionByName(out.read("daily_errors").select(*sums.columns))
-            out.write("daily_errors", daily_errors(sums))
+                touched = out.read("daily_errors").join(added, key, "left_semi")
+                sums = added.unionByName(touched.select(*added.columns))
+            out.upsert("daily_errors", daily_errors(sums), key)
 
-    new_scores = first_arrivals(feed.read(spark, schemas.RAW_SCORES), ["score_id"])
     return feed.run(new_scores, out, write_batch)

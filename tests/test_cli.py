@@ -24,7 +24,7 @@ def test_a_query_is_published_where_the_command_says(spark, small_dir, tmp_path,
 
 def test_a_stream_takes_its_feed_from_the_options(spark, small_dir, tmp_path, capsys):
     spark.read.parquet(f"{small_dir}/raw_scores.parquet").write.parquet(f"{tmp_path}/inbox")
-    options = [f"--feed={tmp_path}/inbox", "--files-per-batch=1", f"--output={tmp_path}/out"]
+    options = [f"--feed={tmp_path}/inbox", "--bytes-per-batch=1", f"--output={tmp_path}/out"]
     assert main(["stream-latest-predictions", *options], spark) == 0
     assert capsys.readouterr().out.startswith("latest_predictions")
 

@@ -4,6 +4,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,12 +16,20 @@ from aftermath.queries import dashboard_sql, intake_sql, releases_sql, requests_
 from aftermath.queries.folder import TABLES
 from aftermath.queries.scoring import RULE_OF_THUMB
 from aftermath.sources.outputs import OutputFolder
-from aftermath.streaming.feed import Feed, replay
+from aftermath.streaming.feed import BATCH_LIMIT_SETTING, Feed, replay
 from aftermath.streaming.incidents import stream_reports, stream_totals
 from aftermath.streaming.requests import stream_features, stream_scores, stream_volume
 from aftermath.streaming.scores import stream_latest_predictions, stream_release_errors
 from tests.made_up import incident
-from tests.support import assert_same_rows, keyed, records, run_sql, table_rows, write_table
+from tests.support import (
+    assert_same_rows,
+    keyed,
+    records,
+    run_sql,
+    settings,
+    table_rows,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -35,7 +44,7 @@ def run_with_crashes(spark, awkward_dir, tmp_path, monkeypatch):
             write_table(tmp_path / "inbox" / f"{part}.parquet", rows[part::3], TABLES[table])
 
         def resume() -> OutputFolder:
-            feed = Feed(f"{tmp_path}/inbox", files_per_batch=1)
+            feed = Feed(f"{tmp_path}/inbox", bytes_per_batch=1)
             return job(spark, feed, output=f"{tmp_path}/out", **options)
 
         def crash_before_first(out: OutputFolder, batch: int | None = None) -> None:
@@ -130,9 +139,25 @@ def test_a_replay_has_several_batches_and_copies_only_a_table_of_few_files(
     assert list(tmp_path.glob("_stream/state/0/0/*.changelog")), "the state is not in RocksDB"
 
 
+def test_a_larger_table_streams_in_place_in_more_batches(spark, tmp_path):
+    for number in range(12):
+        rows = [incident(number, attack_type=f"kind {number:02}")]
+        file = write_table(tmp_path / "table" / f"{number}.parquet", rows, schemas.INCIDENTS)
+    two_files = int(2.1 * os.path.getsize(file)) // spark.sparkContext.defaultParallelism
+    with settings(spark, {BATCH_LIMIT_SETTING: str(two_files)}):
+        feed = replay(spark, f"{tmp_path}/table", schemas.INCIDENT_RECORDS)
+    assert feed.location == f"{tmp_path}/table"
+
+    out = stream_totals(spark, feed, output=f"{tmp_path}/out")
+    assert out.last_batch == 5
+    assert out.read("totals").count() == 14
+    assert spark.read.parquet(out.paths("totals")[-1]).count() == 4
+
+
 def test_with_an_interval_a_stream_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    feed, output = Feed(f"{tmp_path}/inbox", interval="1 second", partitions=1), f"{tmp_path}/out"
+    stop, output = Event(), f"{tmp_path}/out"
+    feed = Feed(f"{tmp_path}/inbox", interval="1 second", partitions=1, should_stop=stop.is_set)
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(stream_totals, spark, feed, output=output)
         for number in range(2):
@@ -142,8 +167,7 @@ def test_with_an_interval_a_stream_keeps_taking_files_until_it_is_stopped(spark,
             deadline = time.monotonic() + 120
             while OutputFolder(spark, output).last_batch != number and time.monotonic() < deadline:
                 time.sleep(0.2)
-        for query in spark.streams.active:
-            query.stop()
+        stop.set()
         assert job.result().read("totals").where("panel = 'all'").first().incident_count == 2
 
 
