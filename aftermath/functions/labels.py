@@ -3,8 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aftermath.functions.binding import let
 from aftermath.functions.numbers import is_finite
 
+# Beyond this, `format_number` may stop at the shortest digits that identify a double.
+_FORMATTED_EXACTLY_BELOW = 1e12
+
 
 def count_label(count: Column) -> Column:
     """1234 becomes '1,234'."""
@@ -22,5 +26,32 @@ def duration_label(amount: Column, unit: str) -> Column:
 
 
 def _two_decimals(number: Column) -> Column:
-    """`format_number` takes the exact binary value to the nearest hundredth, ties to even."""
-    return F.when(is_finite(number), F.format_number(number, 2))
+    """The exact binary value to the nearest hundredth, ties to even, with thousands separated."""
+    return F.when(F.abs(number) < _FORMATTED_EXACTLY_BELOW, F.format_number(number, 2)).when(
+        is_finite(number), let(number, _in_two_parts)
+    )
+
+
+def _in_two_parts(number: Column) -> Column:
+    fraction = F.abs(number) % 1
+    hundredths = F.format_number(fraction, 2)
+    whole = F.abs(number) - fraction + hundredths.startswith("1").cast("int")
+    sign = F.when(number < 0, "-").otherwise("")
+    return F.concat(sign, let(whole, _exact_digits), F.right(hundredths, F.lit(3)))
+
+
+def _exact_digits(whole: Column) -> Column:
+    """Spell out a whole double: its leading bits as an integer, doubled for each further bit."""
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def carry(at: Column) -> Column:
+            return F.when(F.get(groups, at + 1) >= 500, 1).otherwise(0)
+
+        return F.transform(groups, lambda group, at: 2 * group % 1000 + carry(at))
+
+    further_bits = F.greatest(F.floor(F.log2(whole)) - 60, F.lit(0)).cast("int")
+    leading = F.format_number((whole / F.pow(2.0, further_bits)).cast("long"), 0)
+    room = F.array_repeat(F.lit(0), further_bits)
+    groups = F.aggregate(room, F.concat(room, F.split(leading, ",").cast("array<int>")), doubled)
+    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), 3, "0"))
+    return F.ltrim(F.array_join(padded, ","), F.lit("0,"))

@@ -1,6 +1,6 @@
 """The dashboard's figures. Nothing is validated here: every stored incident counts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftermath.functions.aggregates import mean, total
@@ -140,4 +140,6 @@ def risk_panels(clustered: DataFrame, profiles: DataFrame, stored_order: list[st
 
 
 def _yearly(incidents: DataFrame, figure: Column) -> DataFrame:
-    return with_position(incidents.where(F.isnotnull(YEAR)).groupBy(YEAR).agg(figure), [YEAR])
+    """Years are few, unlike free text, so one task numbers them once they are aggregated."""
+    years = incidents.where(F.isnotnull(YEAR)).groupBy(YEAR).agg(figure)
+    return years.withColumn("position", F.row_number().over(Window.orderBy(YEAR)))

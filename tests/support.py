@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 from aftermath.plans.joins import INLINE_LIMIT_SETTING
 from aftermath.plans.staging import BROADCAST_LIMIT_SETTING
 from aftermath.queries.folder import TABLES
+from aftermath.sources.tables import SPREAD_LIMIT_SETTING
 
 # Settings under which every size check fails, so that the plans for huge tables run on small ones.
 AS_IF_HUGE = {
     BROADCAST_LIMIT_SETTING: "-1",
     INLINE_LIMIT_SETTING: "0",
+    SPREAD_LIMIT_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
