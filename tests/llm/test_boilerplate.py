@@ -2,8 +2,9 @@ from collections import defaultdict
 
 from aftermath.llm.boilerplate import remove_boilerplate
 from aftermath.llm.queries import line_dedup
+from aftermath.llm.queries_sql import LINE_DEDUP
 from tests.llm.corpus import documents, with_clashing_columns
-from tests.support import keyed, records, table_rows
+from tests.support import assert_same_rows, keyed, records, run_sql
 
 
 def cleaned_by_hand(docs: list[dict], min_sites: int) -> dict[int, str]:
@@ -66,6 +67,7 @@ def test_odd_rows(spark):
     assert not records(remove_boilerplate(documents(spark, [])))
 
 
-def test_the_query_equals_exact_counts(spark, medium_dir):
-    expected = cleaned_by_hand(table_rows(medium_dir, "documents"), 5)
-    assert texts_of(line_dedup(spark, medium_dir)) == expected
+def test_the_query_equals_exact_counts_in_sql(spark, medium_dir):
+    found = records(line_dedup(spark, medium_dir))
+    assert any(row["n_lines_removed"] for row in found)
+    assert_same_rows(found, run_sql(LINE_DEDUP, medium_dir).to_pylist())
