@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from aftermath.plans.joins import INLINE_LIMIT_SETTING
 from aftermath.plans.staging import BROADCAST_LIMIT_SETTING
-from aftermath.queries.folder import TABLES
 from aftermath.sources.tables import SPREAD_LIMIT_SETTING
 
 # Settings under which every size check fails, so that the plans for huge tables run on small ones.
@@ -62,8 +61,8 @@ def keyed(rows: DataFrame, key: str) -> dict:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return database.sql(statement).to_arrow_table()
 
 
