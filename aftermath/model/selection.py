@@ -57,7 +57,7 @@ def rank_features(usable: DataFrame, hours: HoursSummary) -> DataFrame:
     """Score each encoded feature by its squared correlation with hours, best first.
 
     An indicator's correlation follows from its row count and its summed hours, so the one-hot
-    matrix is never built. `source` names the feature before encoding, and an indicator has a `value`.
+    matrix is never built. `source` names the feature before encoding. An indicator has a `value`.
     """
     rows, excess = F.col("rows"), F.col("excess")
     spread = rows * (hours.rows - rows).cast("double") * F.lit(hours.variance_in_units)

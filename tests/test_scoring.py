@@ -119,12 +119,12 @@ def test_a_rerun_adds_no_duplicates_and_unscored_requests_keep_their_reasons(spa
         )
     assert keyed(out.read("predictions"), "request_id")[1][PREDICTED_DAYS] == 0.08
     reasons = {
-        2: ("rejected", "year", "range"),
-        3: ("failed", "loss_per_user_usd", "not_finite"),
+        2: ("rejected", "invalid", {"field": "year", "rule": "range"}),
+        3: ("failed", "non_finite_feature", {"field": "loss_per_user_usd", "rule": "not_finite"}),
     }
     assert keyed(out.read("unscored_requests"), "request_id") == {
-        key: rows[key] | {"status": status, "errors": [{"field": field, "rule": rule}]}
-        for key, (status, field, rule) in reasons.items()
+        key: rows[key] | {"status": status, "reason": reason, "errors": [error]}
+        for key, (status, reason, error) in reasons.items()
     }
 
 
