@@ -11,6 +11,7 @@ last, in the same way. Readers trust only the files that it lists.
 import hashlib
 import io
 import math
+import re
 import uuid
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
@@ -198,7 +199,7 @@ class _OpenFile:
 
     def __init__(self, uri: str, shard: int, number: int, date: str):
         self.number, self.records, self.size = number, 0, 0
-        self._system, self._folder = fs.FileSystem.from_uri(uri)
+        self._system, self._folder = _resolve(uri)
         self._stem = f"pages-{shard:06d}-{number:05d}"
         self._draft = f"{self._folder}/{self._stem}.{uuid.uuid4().hex}.open"
         self._digest = hashlib.sha256()
@@ -242,7 +243,7 @@ def _read_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterato
 
 
 def _read_file(uri: str, expected: int | None) -> Iterator[dict]:
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = _resolve(uri)
     found = 0
     try:
         with system.open_input_stream(path) as stream:
@@ -252,3 +253,8 @@ def _read_file(uri: str, expected: int | None) -> Iterator[dict]:
         raise OSError(f"{uri} cannot be read: {error}") from error
     if expected not in (None, found):
         raise OSError(f"{uri} holds {found} records instead of {expected}.")
+
+
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow reaches mounted folders, HDFS and object stores. It knows Hadoop's s3a as s3."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

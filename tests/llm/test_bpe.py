@@ -75,7 +75,7 @@ def test_decoding_skips_null_and_unknown_ids(spark):
     rows = [{"doc_id": number, "token_ids": ids} for number, ids in enumerate(lists)]
     tokens = frame(spark, rows, "doc_id long, token_ids array<int>")
     decoded = keyed(bpe.decode(tokens, default_vocabulary()), "doc_id")
-    assert [decoded[number]["decoded"] for number in range(3)] == ["hello</w> <|endoftext|>", "", ""]
+    assert [decoded[n]["decoded"] for n in range(3)] == ["hello</w> <|endoftext|>", "", ""]
 
 
 def test_a_vocabulary_that_would_give_other_results_is_refused(tmp_path):

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from aftermath.llm.fingerprints import build_lexicon, likeness, with_fingerprint
 from aftermath.llm.queries import read_documents
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.support import AS_IF_HUGE, frame, keyed, physical_plan, records, settings, table_rows
+from tests.support import AS_IF_HUGE, frame, physical_plan, records, settings, table_rows
 
 SPARK_HASH_SEED = 42
 
 
 def terms_of(text: str) -> set[int]:
-    digests = (xxhash.xxh64_digest(t, SPARK_HASH_SEED) for t in re.findall(r"[^\W_]+", text.lower()))
+    spellings = re.findall(r"[^\W_]+", text.lower())
+    digests = (xxhash.xxh64_digest(spelling, SPARK_HASH_SEED) for spelling in spellings)
     return {int.from_bytes(digest, signed=True) for digest in digests}
 
 
@@ -79,5 +80,6 @@ def test_odd_rows(spark, changes):
     with settings(spark, changes):
         found = with_fingerprint(docs, build_lexicon(docs, min_idf=0.0))
         assert found.columns == docs.columns
-        assert sorted(Counter(row["fingerprint"] for row in records(found)).values()) == [1, 1, 2, 3]
+        copies = Counter(row["fingerprint"] for row in records(found))
+        assert sorted(copies.values()) == [1, 1, 2, 3]
         assert not fingerprints_of(empty, build_lexicon(empty))

@@ -88,7 +88,8 @@ def test_a_tie_goes_to_the_first_name_and_no_labels_mean_undetermined(spark):
 
 def test_a_rare_language_keeps_its_place_in_a_small_sample(spark):
     rows = [{"text": "aaa", "lang": "common"}] * 2000 + [{"text": "zzz", "lang": "rare"}]
-    assert list(train_languages(documents(spark, rows), max_documents=20).trees) == ["common", "rare"]
+    trained = train_languages(documents(spark, rows), max_documents=20)
+    assert list(trained.trees) == ["common", "rare"]
 
 
 def test_unclear_and_unknown_languages_are_rejected(spark, model):
@@ -101,17 +102,16 @@ def test_unclear_and_unknown_languages_are_rejected(spark, model):
 
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
     found = keyed(language_id(spark, medium_dir), "doc_id")
-    held_out = [doc for doc in table_rows(medium_dir, "documents") if found[doc["doc_id"]]["held_out"]]
+    docs = table_rows(medium_dir, "documents")
+    held_out = [doc for doc in docs if found[doc["doc_id"]]["held_out"]]
     right = sum(found[doc["doc_id"]]["lang_pred"] == doc["lang"] for doc in held_out)
     assert right >= 0.98 * len(held_out) > 200
 
 
 def test_the_query_learns_nothing_from_held_out_documents(spark, tmp_path):
     held_out = {number for number in range(40) if zlib.crc32(str(number).encode()) % 4 == 2}
-    rows = [
-        {"doc_id": number} | ({"text": "zzz", "lang": "hidden"} if number in held_out else LABELLED[0])
-        for number in range(40)
-    ]
+    hidden = {"text": "zzz", "lang": "hidden"}
+    rows = [{"doc_id": n} | (hidden if n in held_out else LABELLED[0]) for n in range(40)]
     write_table(tmp_path / "documents.parquet", rows, DOCUMENTS)
     found = records(language_id(spark, str(tmp_path)))
     assert {row["doc_id"] for row in found if row["held_out"]} == held_out

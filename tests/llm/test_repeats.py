@@ -40,15 +40,17 @@ def outcomes(rows) -> list[tuple[list, bytes]]:
 @settings(deadline=None)
 @given(st.text("ab\0", min_size=20, max_size=200), st.integers(1, 20))
 def test_the_sort_leaves_exactly_the_repeated_windows_in_order(text, depth):
-    starts = np.arange(len(text) - depth + 1)
-    found, opens = equal_suffixes(np.frombuffer(text.encode(), np.uint8), starts, starts == 0, depth)
+    data, starts = np.frombuffer(text.encode(), np.uint8), np.arange(len(text) - depth + 1)
+    found, opens = equal_suffixes(data, starts, starts == 0, depth)
     seen = Counter(text[at : at + depth] for at in starts)
     repeated = sorted(window for window in seen.elements() if seen[window] > 1)
     assert [text[at : at + depth] for at in found] == repeated
     assert opens.sum() == len(set(repeated))
 
 
-@pytest.mark.parametrize(("depth", "bucket_bytes"), [(200, 1 << 18), (200, 4000), (13, 200), (1, 64)])
+@pytest.mark.parametrize(
+    ("depth", "bucket_bytes"), [(200, 1 << 18), (200, 4000), (13, 200), (1, 64)]
+)
 def test_repeats_equal_a_count_of_all_windows(spark, depth, bucket_bytes):
     draw, passage = random.Random(0), prose("passage", 90, "abcé")
     texts = [prose(seed, 20) + passage + prose(-seed, 20) for seed in range(1, 80)]
@@ -79,7 +81,8 @@ def test_odd_rows(spark):
 
 
 def test_the_query_equals_a_count_of_all_windows(spark, small_dir):
-    docs, found = table_rows(small_dir, "documents"), keyed(suffix_dedup(spark, small_dir), "doc_id")
+    docs = table_rows(small_dir, "documents")
+    found = keyed(suffix_dedup(spark, small_dir), "doc_id")
     for doc, (spans, kept) in zip(docs, removed_by_hand([doc["text"] for doc in docs], 200)):
         size = len(doc["text"].encode())
         expected = (doc["doc_id"], size, size - len(kept), len(spans))

@@ -14,7 +14,9 @@ from aftermath.llm.secret_scan import credentials_by_rule, learn_formats, scan_s
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import frame, keyed, records, table_rows
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def by_rule(text: str) -> list[tuple[str, int, int]]:

@@ -15,8 +15,8 @@ from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import frame, keyed, records, table_rows
 
 SAMPLE = [
-    {"page_id": number, "url": f"http://h{number % 7}.example/{number}", "html": prose(number % 250)}
-    for number in range(300)
+    {"page_id": n, "url": f"http://h{n % 7}.example/{n}", "html": prose(n % 250)}
+    for n in range(300)
 ]
 SMALL = {"file_bytes": 10_000, "shard_bytes": 60_000}
 
