@@ -87,6 +87,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_rule), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         count(LEARNED),
+        F.array_max("secrets.score").alias("best_score"),
     )
 
 

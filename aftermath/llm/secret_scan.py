@@ -80,8 +80,8 @@ def scan_secrets(
     A secret has a `kind`, and `start` and `end` in code points, the end being exclusive. The
     credential itself begins at `value_start`. Each rule reports its leftmost matches that do not
     overlap. A candidate that no such match contains has the kind "learned" if it scores `min_score`
-    bits or more, and then names its `format` and `score`. Secrets are in order of start, and on a
-    tie in the order of the rules, learned ones last.
+    bits or more. Every secret names its likeliest `format` and its `score`, both null if no format
+    allows it. Secrets are in order of start, and on a tie in that of the rules, learned ones last.
 
     A null or empty text has none, and a long text is scanned whole. Repeated rows are each
     reported, a kept column may be null, `secrets` replaces a kept column of that name, and an empty
@@ -91,6 +91,7 @@ def scan_secrets(
     def compute(texts: pa.Array) -> list[pa.Array]:
         found = _rule_spans(texts)
         for spans, text in zip(found, texts.to_pylist()):
+            spans[:] = [_scored(span, text, formats) for span in spans]
             spans += _outside(spans, list(_learned_spans(text, formats, min_score)))
             spans.sort(key=lambda span: span.start)
         return [pa.array(found, pa.list_(pa.struct(zip(_Span._fields, _SPAN_TYPES))))]
@@ -168,6 +169,11 @@ def _rule_spans(texts: pa.Array) -> list[list[_Span]]:
     return found
 
 
+def _scored(span: _Span, text: str, formats: SecretFormats) -> _Span:
+    kind, score = formats.best(text[span.value_start : span.end])
+    return span._replace(format=kind, score=score) if kind else span
+
+
 def _learned_spans(text: str, formats: SecretFormats, min_score: float) -> Iterator[_Span]:
     for candidate in _CANDIDATE.finditer(text):
         kind, score = formats.best(candidate[0])

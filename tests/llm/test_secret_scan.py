@@ -59,11 +59,10 @@ def test_a_learned_format_finds_unseen_keys_and_leaves_prose_alone(spark, format
     key = made_up_key(12345)
     texts = [f"😀 use {key}.", f"token={key}", "uncharacteristically well-intentioned " + "z" * 50]
     assert list(formats.automata) == ["zq"]
-    assert spans_of(scan_secrets(documents(spark, texts), formats)) == {
-        0: [("learned", 6, 44)],
-        1: [("assign", 0, 44)],
-        2: [],
-    }
+    found = scan_secrets(documents(spark, texts), formats)
+    assert spans_of(found) == {0: [("learned", 6, 44)], 1: [("assign", 0, 44)], 2: []}
+    bare, assigned = found.selectExpr("inline(secrets)").select("format", "score").collect()
+    assert bare == assigned and bare.format == "zq" and bare.score > 50
 
 
 def test_the_rules_on_jumbled_fragments(spark, formats):
