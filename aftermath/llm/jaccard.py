@@ -8,8 +8,9 @@
 
 Candidate pairs never become rows. A bucket goes to its lowest member, its leader, so that similar
 texts meet once and not once per band. A leader's members are cut into blocks of bounded size, and a
-task compares one block with one other: a tile. The work on a group of different but similar texts
-is quadratic, like its number of links, and is spread over as many tiles as it takes.
+task compares one block with one other: a tile. Counting the links in a group of different but
+similar texts is quadratic, like their number, and is spread over as many tiles as it takes. Finding
+just the classes is not: texts that are already known to be of one class need no comparing.
 
 In all operators here, words are lower-cased and a text shorter than a shingle is one shingle. Long
 texts count whole. A null or blank text is similar to nothing. Rows that share a `doc_id` are one
@@ -17,13 +18,14 @@ document, with the text of the lowest hash. Rows without one take no part. Other
 ignored, and an empty table gives an empty result.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aftermath.llm.batches import map_column
@@ -53,45 +55,41 @@ class JoinSettings:
             raise ValueError("Needs 0 < threshold <= 1, 0 <= tolerance < 1 and 1 to 64 bands.")
 
 
-def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True
+) -> DataFrame:
     """One row per document: `doc_id`, `class_id`, `n_links`, `representative` and `n_rows`.
 
     `n_links` counts the other documents at or above the threshold, copies included. `class_id` is
     the lowest id that a chain of links reaches, and `representative` the lowest id with the same
-    words. `n_rows` counts the input rows that have this id.
+    words. `n_rows` counts the input rows that have this id. Without `count_links` the classes are
+    the same, but `n_links` is left out.
     """
     sketches = _sketch(docs, settings)
     representatives = _representatives(sketches)
-    needed = _matches_needed(settings)
-
-    def summarize(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("representative")
-        pairs, _ = _links(tile, settings, needed)
-        ids, copies = tile["representative"].to_numpy(), tile["copies"].to_numpy()
-        links = np.zeros(len(tile), np.int64)
-        np.add.at(links, pairs.ravel(), copies[pairs[:, ::-1]].ravel())
-        linked, roots = links > 0, _local_roots(len(tile), pairs)
-        return pa.table({"node": ids[linked], "other": ids[roots[linked]], "links": links[linked]})
-
-    tiles = _tiles(docs, representatives, settings).groupBy(*_TILE)
-    found = settle(tiles.applyInArrow(summarize, "node long, other long, links long"))
-    linked = (
-        found.groupBy("node")
-        .agg(F.sum("links").alias("links"))
-        .join(component_roots(found.select("node", "other")), "node", "left")
-        .withColumnRenamed("node", "representative")
-    )
-    classes = representatives.join(linked, "representative", "left").select(
+    seats = _seats(_members(representatives, settings), settings)
+
+    def compare(seats: DataFrame) -> DataFrame:
+        return _link_summaries(_tiles(docs, representatives, seats), settings)
+
+    if count_links:
+        found = compare(seats)
+        links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        linked = links.join(component_roots(found.drop("links")), "node", "left")
+    else:
+        linked = _roots_in_two_rounds(seats, compare, settings).withColumn("links", F.lit(0))
+    classes = representatives.join(linked, F.expr("node = representative"), "left").select(
         "digest", "salts", "representative", "root", "copies", "links"
     )
-    members = sketches.select("doc_id", "digest", "n_rows")
-    return join_salted(members, classes, ["digest"], "doc_id", "left").select(
+    documents = sketches.select("doc_id", "digest", "n_rows")
+    result = join_salted(documents, classes, ["digest"], "doc_id", "left").select(
         "doc_id",
         F.coalesce("root", "representative", "doc_id").alias("class_id"),
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         F.coalesce("representative", "doc_id").alias("representative"),
         "n_rows",
     )
+    return result if count_links else result.drop("n_links")
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -103,7 +101,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
         ids = tile["representative"].to_numpy()[pairs]
         return pa.table({"left_id": ids.min(1), "right_id": ids.max(1), "similarity": similarity})
 
-    tiles = _tiles(docs, _representatives(_sketch(docs, settings)), settings).groupBy(*_TILE)
+    representatives = _representatives(_sketch(docs, settings))
+    tiles = _tiles(docs, representatives, _seats(_members(representatives, settings), settings))
     return tiles.applyInArrow(list_links, "left_id long, right_id long, similarity double")
 
 
@@ -112,7 +111,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     key = fresh_name(docs, "crowded_id")
     crowded = measure(
         settle(
-            similarity_classes(docs, settings)
+            similarity_classes(docs, settings, count_links=False)
             .where("doc_id != class_id OR n_rows > 1")
             .select(F.col("doc_id").alias(key), F.expr("doc_id = class_id").alias("stays"))
         )
@@ -169,8 +168,8 @@ def _representatives(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _memberships(representatives: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each candidate with its `groups`: a leader, the bands it leads, and its number of blocks."""
+def _members(representatives: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each candidate with each of its leaders, and the bands in which it has that leader."""
     band_bytes = F.lit(2 * settings.band_width)
     band_values = F.substring("signature", F.col("band") * band_bytes + 1, band_bytes)
     entries = representatives.withColumn(
@@ -185,44 +184,110 @@ def _memberships(representatives: DataFrame, settings: JoinSettings) -> DataFram
         )
         .where("size > 1")
     )
-    members = settle(
+    return settle(
         join_salted(entries, buckets, ["bucket"], "representative")
         .groupBy("leader", "representative", "shingles")
         .agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("led_bands"))
+        .withColumn("is_insider", F.lit(False))
     )
-    fill = F.greatest(
-        F.count("*") / settings.block_documents, F.sum("shingles") / settings.block_shingles
-    )
+
+
+def _seats(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add each member's `block`, and the blocks from `first` to `last` that it is compared with.
+
+    Insiders have blocks of their own, after the others, and are not compared among themselves.
+    """
+
+    def block_count(is_counted: Column) -> Column:
+        count, shingles = F.count_if(is_counted), F.sum(F.when(is_counted, F.col("shingles")))
+        fill = F.greatest(count / settings.block_documents, shingles / settings.block_shingles)
+        return F.least(F.ceil(fill), count)
+
+    is_insider, outer, inner = F.col("is_insider"), F.col("outer"), F.col("inner")
     groups = members.groupBy("leader").agg(
-        F.least(F.ceil(fill), F.count("*")).alias("blocks"), salts_in_use("representative")
+        block_count(~is_insider).alias("outer"),
+        block_count(is_insider).alias("inner"),
+        salts_in_use("representative"),
     )
-    return (
-        join_salted(members, groups, ["leader"], "representative")
-        .groupBy("representative")
-        .agg(F.collect_list(F.struct("leader", "led_bands", "blocks")).alias("groups"))
+    lot = F.xxhash64("leader", "representative")
+    return join_salted(members, groups.where(outer > 0), ["leader"], "representative").select(
+        *members.columns,
+        F.when(is_insider, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("block"),
+        F.lit(0).alias("first"),
+        (F.when(is_insider, outer).otherwise(outer + inner) - 1).alias("last"),
     )
 
 
-def _tiles(docs: DataFrame, representatives: DataFrame, settings: JoinSettings) -> DataFrame:
+def _roots_in_two_rounds(
+    seats: DataFrame, compare: Callable[[DataFrame], DataFrame], settings: JoinSettings
+) -> DataFrame:
+    """The component roots that comparing all `seats` would give, without most of the tiles.
+
+    First each block meets only itself and its neighbours, which joins up nearly all of a large
+    group of similar texts. The members of a group's largest class then are its insiders.
+    """
+    seats = settle(seats)
+    nearby = {"first": F.expr("greatest(0, block - 1)"), "last": F.expr("least(last, block + 1)")}
+    roots = component_roots(compare(seats.withColumns(nearby)).drop("links"))
+    unfinished = seats.where("last > 1").drop("block", "first", "last")
+    if not unfinished.count():
+        return roots
+
+    members = settle(
+        unfinished.join(roots, F.expr("node = representative"), "left")
+        .withColumn("root", F.coalesce("root", "representative"))
+        .drop("node")
+    )
+    largest = (
+        members.groupBy("leader", "root")
+        .agg(F.count("*").alias("size"), salts_in_use("representative"))
+        .groupBy("leader")
+        .agg(F.expr("max(struct(size, root)).root AS largest"), F.bit_or("salts").alias("salts"))
+    )
+    marked = join_salted(members, largest, ["leader"], "representative").withColumn(
+        "is_insider", F.col("root") == F.col("largest")
+    )
+    further = compare(_seats(settle(marked), settings)).drop("links")
+    return component_roots(further.union(roots))
+
+
+def _tiles(docs: DataFrame, representatives: DataFrame, seats: DataFrame) -> GroupedData:
     """Each candidate with its text and signature, once for every tile that its block is in."""
-    candidates = measure(settle(_memberships(representatives, settings)))
-    key = ["representative", "text_hash"]
+    seat = F.struct("leader", "led_bands", "block", "first", "last")
+    by_text = seats.groupBy("representative").agg(F.collect_list(seat).alias("seats"))
+    candidates, key = measure(settle(by_text)), ["representative", "text_hash"]
     texts = narrow_to(
         _texts(docs).withColumnRenamed("doc_id", "representative"), candidates.ids("representative")
     )
     return (
         candidates.rows.join(representatives.hint("merge"), "representative")
         .join(texts.dropDuplicates(key).hint("merge"), key)
-        .select("representative", "copies", "signature", "text", F.inline("groups"))
-        .withColumn("block", F.pmod(F.xxhash64("leader", "representative"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("representative", "copies", "signature", "text", F.inline("seats"))
+        .withColumn("partner", F.explode(F.sequence("first", "last")))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
-        .drop("blocks", "partner")
+        .drop("first", "last", "partner")
         .repartition(task_count(docs.sparkSession), *_TILE)
+        .groupBy(*_TILE)
     )
 
 
+def _link_summaries(tiles: GroupedData, settings: JoinSettings) -> DataFrame:
+    """Per tile and linked `node`: its `links` there, and the lowest `other` that they reach."""
+    needed = _matches_needed(settings)
+
+    def summarize(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("representative")
+        pairs, _ = _links(tile, settings, needed)
+        ids, copies = tile["representative"].to_numpy(), tile["copies"].to_numpy()
+        links = np.zeros(len(tile), np.int64)
+        np.add.at(links, pairs.ravel(), copies[pairs[:, ::-1]].ravel())
+        linked, roots = links > 0, _local_roots(len(tile), pairs)
+        return pa.table({"node": ids[linked], "other": ids[roots[linked]], "links": links[linked]})
+
+    return settle(tiles.applyInArrow(summarize, "node long, other long, links long"))
+
+
 def _links(
     tile: pa.Table, settings: JoinSettings, needed: dict[int, int]
 ) -> tuple[np.ndarray, np.ndarray]:

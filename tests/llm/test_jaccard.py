@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
+from aftermath.llm import jaccard
 from aftermath.llm.components import component_roots
 from aftermath.llm.jaccard import (
     JoinSettings,
@@ -33,9 +35,11 @@ def all_links(texts: dict[int, str | None]) -> dict[tuple[int, int], float]:
 def all_classes(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     links, classes = all_links(texts), {doc_id: {doc_id} for doc_id in texts}
     for one, other in links:
-        joined = classes[one] | classes[other]
-        classes |= dict.fromkeys(joined, joined)
-    return {doc: (min(classes[doc]), sum(doc in pair for pair in links)) for doc in texts}
+        if other not in classes[one]:
+            joined = classes[one] | classes[other]
+            classes |= dict.fromkeys(joined, joined)
+    degrees = Counter(doc for pair in links for doc in pair)
+    return {doc: (min(classes[doc]), degrees[doc]) for doc in texts}
 
 
 def classes_of(rows) -> dict[int, tuple[int, int]]:
@@ -50,8 +54,28 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, block_documents):
     texts = [*family, *chain, *[prose(seed) + base[:200] for seed in range(30)]]
     random.Random(0).shuffle(texts)
     settings = JoinSettings(block_documents=block_documents)
-    found = similarity_classes(documents(spark, texts), settings)
-    assert classes_of(found) == all_classes(dict(enumerate(texts)))
+    docs, expected = documents(spark, texts), all_classes(dict(enumerate(texts)))
+    assert classes_of(similarity_classes(docs, settings)) == expected
+    kept = keyed(drop_near_duplicates(docs, settings), "doc_id")
+    assert kept.keys() == {class_id for class_id, _ in expected.values()}
+
+
+def test_a_large_group_of_near_copies_is_deduplicated_in_few_tiles(spark, monkeypatch):
+    base, tile_counts = prose("base", 120), []
+    texts = [edited(base, seed, 1) for seed in range(400)]
+    # Pairs that share the group's buckets, but are linked only with each other.
+    strays = [edited(base, -seed, 4) for seed in range(1, 4)]
+    texts += [*strays, *[f"{stray} again" for stray in strays]]
+
+    def counting(tiles, settings, summarize=jaccard._link_summaries):
+        tile_counts.append(tiles.count().count())
+        return summarize(tiles, settings)
+
+    monkeypatch.setattr(jaccard, "_link_summaries", counting)
+    kept = drop_near_duplicates(documents(spark, texts), JoinSettings(block_documents=5))
+    expected = {class_id for class_id, _ in all_classes(dict(enumerate(texts))).values()}
+    assert keyed(kept, "doc_id").keys() == expected == {0, 400, 401, 402}
+    assert len(tile_counts) == 2 and sum(tile_counts) < 80 * 80 / 2 / 2
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
@@ -100,7 +124,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(0).sample(range(1, 200), 199)
     edges = [*pairwise(chain), *[(5000, leaf) for leaf in range(1000, 1300)], (7000, 7000)]
     roots = dict(component_roots(spark.createDataFrame(edges, "node long, other long")).collect())
-    assert roots == dict.fromkeys(range(2, 200), 1) | dict.fromkeys([*range(1001, 1300), 5000], 1000)
+    star = dict.fromkeys([*range(1001, 1300), 5000], 1000)
+    assert roots == dict.fromkeys(range(2, 200), 1) | star
 
 
 def test_the_query_equals_all_pairs(spark, medium_dir):
