@@ -1,12 +1,13 @@
 """Small made-up tables whose results were worked out by hand."""
 
-from math import nan, sqrt
+from datetime import date
+from math import log, nan, sqrt
 
 import pytest
 
 from aftermath.queries.catalog import QUERIES
 from aftermath.schemas import HOURS, LOSS, NUMERIC_FEATURES, USERS, YEAR
-from tests.made_up import incident, report, score, write_folder
+from tests.made_up import at, incident, report, request, score, write_folder
 from tests.support import physical_plan, records
 
 
@@ -85,6 +86,79 @@ def test_the_dashboard_with_missing_values(spark, tables, tmp_path):
     assert "ExistingRDD" not in physical_plan(QUERIES["yearly_loss"](spark, str(tmp_path)))
 
 
+def test_the_drill_downs(tables):
+    cells = [(2020, "A", 1.0, 10.0), (2021, "A", 3.0, 20.0), (2021, "A", 3.0, 30.0)]
+    cells.append((2021, "B", 4.0, 100.0))
+    names = (YEAR, "attack_type", LOSS, HOURS)
+    run = tables(incidents=[incident(n, **dict(zip(names, row))) for n, row in enumerate(cells)])
+    assert run("attack_trends") == [
+        (2020, "A", 1, 1.0, 1.0, 0, None),
+        (2021, "A", 2, 0.666667, 6.0, 1, 1.0),
+        (2021, "B", 1, 0.333333, 4.0, 0, None),
+    ]
+    assert run("costliest_incidents", "incident_id", "position", "loss_share") == [
+        (0, 1, 1.0),
+        (1, 2, 0.3),
+        (2, 3, 0.3),
+        (3, 1, 0.4),
+    ]
+    assert run("resolution_percentiles") == [("Norland", 4, 40.0, 20.0, 100.0, 100.0)]
+    assert run("frequent_attack_patterns", "attack_type", "estimated_count") == [("A", 3), ("B", 1)]
+    cube = run("dashboard_cube")
+    assert len(cube) == (1 + 2 + 2 + 3) * 4
+    assert {(2021, None, "A", None, 2, 6.0, 25.0), (*[None] * 4, 4, 11.0, 40.0)} <= set(cube)
+
+
+def test_stored_profiles_against_their_incidents(tables):
+    def member(incident_id: int, profile_id: int, **changes: object) -> dict:
+        return incident(incident_id, risk_profile_id=profile_id, **changes)
+
+    def summary(profile_id: int, count: int) -> dict:
+        means = {"avg_financial_loss_million": 50.0, "avg_affected_users": 1e5}
+        return {"risk_profile_id": profile_id, "incident_count": count, **means}
+
+    run = tables(
+        incidents=[incident(number) for number in range(1, 5)],
+        clustered_incidents=[
+            *(member(1, 1), member(2, 1, attack_type="A"), member(2, 2)),
+            *(member(3, 2, **{LOSS: 10.0}), member(9, 3)),
+        ],
+        cluster_profiles=[summary(1, 2), summary(2, 2), summary(4, 7)],
+    )
+    assert run("reconcile_clustered_incidents") == [
+        (1, "current", 1, 1),
+        (2, "conflict", 2, 2),
+        (3, "stale", 1, 1),
+        (4, "unassigned", 0, 0),
+        (9, "orphan", 1, 1),
+    ]
+    assert run("reconcile_profile_summary") == [
+        (1, "current", 2, 2, 50.0, 50.0, 1e5, 1e5),
+        (2, "stale", 2, 2, 50.0, 30.0, 1e5, 1e5),
+        (3, "not_stored", None, 1, None, 50.0, None, 1e5),
+        (4, "no_incidents", 7, None, 50.0, None, 1e5, None),
+    ]
+    assert run("summarize_profiles")[0] == (1, None, 2, 50.0, 1e5, "A")
+    assert run("profile_composition")[1:3] == [
+        (1, "attack_type", "A", 1, 0.5, 2.5, 1),
+        (1, "attack_type", "Ransomware", 1, 0.5, 0.625, 2),
+    ]
+
+
+def test_watching_the_requests(tables):
+    moved = request(1, country=" Sudland")
+    rows = [moved, moved, request(2, 5, None, country="Sudland"), request(3, year=1999)]
+    run = tables(incidents=[incident(1), incident(2)], request_bodies=rows)
+    drift = {feature: figures for feature, *figures in run("feature_drift")}
+    assert drift.pop("country") == [2, round(4 / 3 * log(5), 6)]
+    assert list(drift.values()) == [[1, 0.0]] * 9
+    assert run("unseen_categories") == [("country", "Sudland", 2, 1, at(0), at(5))]
+    assert run("request_outcomes_by_caller") == [
+        (1, date(2026, 1, 1), 2, 1, 0, 1, 0, 1),
+        (None, date(2026, 1, 1), 1, 0, 0, 0, 0, 1),
+    ]
+
+
 def test_release_metrics(tables):
     run = tables(
         incidents=[incident(1, **{HOURS: 10.0}), incident(2, **{HOURS: 30.0})],
@@ -143,3 +217,5 @@ def test_rejected_reports(tables):
     bad = report(2, 7, 0, year="2031", country=" ")
     run = tables(incident_reports=[report(1, 7, 0), bad, bad])
     assert run("rejected_reports") == [(2, "country", "missing"), (2, YEAR, "out_of_range")]
+    audit = {row[1]: row[2:] for row in run("report_quality_audit")}
+    assert (audit["country"], audit[YEAR]) == ((1, 0, 0, 1, 1), (0, 0, 1, 1, 0))
