@@ -15,14 +15,13 @@ from aftermath.operators.features import FAILED, is_scorable, triage
 from aftermath.operators.predictions import ANSWER, LABELS, try_to_answer, with_answer, with_labels
 from aftermath.operators.requests import decode_requests, fill_defaults
 from aftermath.operators.validation import with_errors
-from aftermath.plans.staging import cached
+from aftermath.plans.staging import cached, materialize
 from aftermath.schemas import FEATURES, REQUEST_FIELDS
 from aftermath.sources.export_folder import ExportFolder
 from aftermath.sources.outputs import OutputFolder
 from aftermath.sources.tables import read_table
 
 ENVELOPE = ("request_id", "caller_id", "sent_at")
-_OUTCOME = ("status", "errors", *ANSWER)
 
 
 def score_requests(
@@ -48,11 +47,10 @@ def score_form_entries(
     out = OutputFolder(spark, output)
     entry = ("entry_id", "request")
     with cached(triaged.select(*entry, "status", "errors", *FEATURES)) as checked:
-        scorable = checked.where(is_scorable()).select(*entry, *FEATURES)
-        with cached(try_to_answer(transformer, scorable).select(*entry, *_OUTCOME)) as tried:
-            answers = with_labels(tried.where(is_scorable()))
-            out.write("answers", answers.select("entry_id", *ANSWER, *LABELS, "request"), "json")
-            out.write("unscored_entries", unscored(checked, *entry).union(unscored(tried, *entry)))
+        tried = _attempts(transformer, checked, *entry)
+        answers = with_labels(tried.where(is_scorable()))
+        out.write("answers", answers.select("entry_id", *ANSWER, *LABELS, "request"), "json")
+        out.write("unscored_entries", unscored(checked, *entry).union(unscored(tried, *entry)))
     return out.publish()
 
 
@@ -101,17 +99,16 @@ def scored_requests(
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The answers to the requests, and all other requests with their body and reason.
 
-    The model runs once, so no request can be in both or in neither. It is not handed the bodies.
-    Should it fail on some requests, theirs are fetched from `bodies`.
+    The model is not handed the bodies. Should it fail on some requests, theirs are fetched from
+    `bodies`.
     """
     with cached(triaged):
-        scorable = triaged.where(is_scorable()).select(*ENVELOPE, *FEATURES)
-        with cached(try_to_answer(model, scorable).select(*ENVELOPE, *_OUTCOME)) as tried:
-            quarantine, failed = unscored(triaged, *ENVELOPE, "body"), unscored(tried, *ENVELOPE)
-            if failed.count():
-                texts = bodies.select("request_id", "body")
-                quarantine = quarantine.unionByName(texts.join(failed.distinct(), "request_id"))
-            yield tried.where(is_scorable()).select(*ENVELOPE, *ANSWER), quarantine
+        tried = _attempts(model, triaged, *ENVELOPE)
+        quarantine, failed = unscored(triaged, *ENVELOPE, "body"), unscored(tried, *ENVELOPE)
+        if failed.count():
+            texts = bodies.select("request_id", "body")
+            quarantine = quarantine.unionByName(texts.join(failed.distinct(), "request_id"))
+        yield tried.where(is_scorable()).select(*ENVELOPE, *ANSWER), quarantine
 
 
 def write_scores(out: OutputFolder, model: Transformer, bodies: DataFrame) -> None:
@@ -126,3 +123,9 @@ def write_scores(out: OutputFolder, model: Transformer, bodies: DataFrame) -> No
 def triage_bodies(bodies: DataFrame) -> DataFrame:
     """Each request with its status, errors and features."""
     return triage(decode_requests(bodies)).select(*ENVELOPE, "body", "status", "errors", *FEATURES)
+
+
+def _attempts(model: Transformer, triaged: DataFrame, *keep: str) -> DataFrame:
+    """Run the model just once, so that no row can be both answered and failed, or neither."""
+    scorable = triaged.where(is_scorable()).select(*keep, *FEATURES)
+    return materialize(try_to_answer(model, scorable).select(*keep, "status", "errors", *ANSWER))

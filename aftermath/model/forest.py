@@ -131,7 +131,11 @@ class Trainer:
             .drop("incident_id")
         )
         regressor = RandomForestRegressor(
-            numTrees=settings.n_estimators, maxDepth=settings.max_depth, seed=SEED
+            numTrees=settings.n_estimators,
+            maxDepth=settings.max_depth,
+            # An integer per row and tree, which may spill, saves walking each tree at every level.
+            cacheNodeIds=True,
+            seed=SEED,
         )
         hours_range = (self.hours.lowest, self.hours.highest)
         return ResolutionModel(encoding, regressor.fit(examples), hours_range)
