@@ -63,11 +63,9 @@ def join_salted(
     copied to just the salts in use. Both sides are plain shuffles, so adaptive execution can split
     a salt that is still too large.
     """
-    copies = (
-        groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALT_COUNT - 1))))
-        .where(F.bit_get("salts", "_salt") == 1)
-        .drop("salts")
-    )
+    every_salt = F.sequence(F.lit(0), F.lit(_SALT_COUNT - 1))
+    in_use = F.filter(every_salt, lambda salt: F.bit_get("salts", salt) == 1)
+    copies = groups.withColumn("_salt", F.explode(in_use)).drop("salts")
     salted = rows.withColumn("_salt", _salt(spread_by))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
