@@ -38,12 +38,19 @@ def map_column(
             for start, end in pairwise(slice_bounds(length(values).to_numpy(), slice_size)):
                 *columns, part = batch.slice(start, end - start).columns
                 yield pa.RecordBatch.from_arrays([*columns, *compute(part)], names)
+                release_memory()
 
     # Spark cannot hand a column to Python if its name holds a dot.
     numbered = narrow.toDF(*[f"column_{number}" for number in range(len(narrow.columns))])
     return numbered.mapInArrow(run, result)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would otherwise never shrink."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slice_bounds(sizes: np.ndarray, limit: int) -> list[int]:
     """Where to cut a sequence so that no slice exceeds `limit` by more than its last item."""
     slice_of = offsets_of(sizes)[:-1] // limit

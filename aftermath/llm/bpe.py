@@ -28,7 +28,7 @@ from aftermath.llm.batches import flat_bytes, lists, map_column, offsets_of
 from aftermath.llm.frames import whole_text
 from aftermath.llm.merge_tree import Merges
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves, and the rest from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -22,7 +22,8 @@ from aftermath.llm.frames import balanced_sample, whole_text
 
 UNDETERMINED = "und"
 
-_PIECE_BYTES = 2 << 20
+_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+_PIECE_BYTES = 1 << 20
 # Code lengths are summed as whole numbers of this unit, so batching cannot change a result.
 _BIT = 1 << 24
 
@@ -78,6 +79,20 @@ class LanguageModel:
                 totals[:, column] += np.diff(offsets_of(costs[numbers])[offsets])
         return totals / _BIT
 
+    def predict(self, texts: pa.Array) -> list[pa.Array]:
+        """Each text's language, its posterior probability, and the bits per byte in it."""
+        choice, score = np.full(len(texts), len(self.trees)), np.zeros(len(texts))
+        bits_per_byte = np.full(len(texts), np.nan)
+        if self.trees:
+            rows = pc.indices_nonzero(pc.match_substring_regex(texts, r"\pL")).to_numpy()
+            bits = self.code_lengths(texts)[rows]
+            least = bits.min(axis=1)
+            choice[rows] = bits.argmin(axis=1)
+            score[rows] = 1 / np.exp2(least[:, None] - bits).sum(axis=1)
+            bits_per_byte[rows] = least / pc.binary_length(texts).to_numpy()[rows]
+        names = pa.array([*self.trees, UNDETERMINED])
+        return [names.take(choice), pa.array(score), pa.array(bits_per_byte, from_pandas=True)]
+
 
 def train_languages(
     docs: DataFrame, order: int = 4, max_documents: int = 8000, max_windows: int = 2_000_000
@@ -129,26 +144,8 @@ def identify_languages(
     Repeated rows are each reported, a kept column may be null, a result column replaces a kept one
     of its name, and an empty table gives an empty result.
     """
-    names = np.array([*model.trees, UNDETERMINED], object)
-
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        choice, score = np.full(len(texts), len(model.trees)), np.zeros(len(texts))
-        bits_per_byte = np.full(len(texts), np.nan)
-        if model.trees:
-            rows = pc.indices_nonzero(pc.match_substring_regex(texts, r"\pL")).to_numpy()
-            bits = model.code_lengths(texts)[rows]
-            least = bits.min(axis=1)
-            choice[rows] = bits.argmin(axis=1)
-            score[rows] = 1 / np.exp2(least[:, None] - bits).sum(axis=1)
-            bits_per_byte[rows] = least / pc.binary_length(texts).to_numpy()[rows]
-        return [
-            pa.array(names[choice], pa.string()),
-            pa.array(score),
-            pa.array(bits_per_byte, from_pandas=True),
-        ]
-
-    schema = "lang_pred string, score double, bits_per_byte double"
-    return map_column(docs, F.make_valid_utf8(whole_text()), compute, schema, keep, _PIECE_BYTES)
+    text = F.make_valid_utf8(whole_text())
+    return map_column(docs, text, model.predict, _PREDICTION, keep)
 
 
 def keep_identified(
@@ -159,14 +156,18 @@ def keep_identified(
     A text goes if it is undetermined, if its score is too low, or if even the best language cannot
     compress it, which means that it is in none that the model knows.
     """
-    packed = docs.select(F.struct("*").alias("row"), "text")
-    is_clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
-    return (
-        identify_languages(packed, model, keep=["row"])
-        .where(is_clear)
-        .select(F.col("row").withField("lang", F.col("lang_pred")).alias("row"))
-        .select("row.*")
+    # The text goes to Python only once, beside its row, and is put back afterwards.
+    without_text = F.struct("*").withField("text", F.lit(""))
+    predicted = map_column(
+        docs.select(without_text.alias("row"), "text"),
+        F.make_valid_utf8(whole_text()),
+        lambda texts: [texts, *model.predict(texts)],
+        f"text string, {_PREDICTION}",
+        keep=["row"],
     )
+    is_clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
+    row = F.col("row").withField("text", F.col("text")).withField("lang", F.col("lang_pred"))
+    return predicted.where(is_clear).select(row.alias("row")).select("row.*")
 
 
 def _windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
