@@ -77,7 +77,7 @@ def similarity_classes(
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         linked = links.join(component_roots(found.drop("links")), "node", "left")
     else:
-        linked = _roots_in_two_rounds(seats, compare, settings).withColumn("links", F.lit(0))
+        linked = _roots_in_two_passes(seats, compare, settings).withColumn("links", F.lit(0))
     classes = representatives.join(linked, F.expr("node = representative"), "left").select(
         "digest", "salts", "representative", "root", "copies", "links"
     )
@@ -218,7 +218,7 @@ def _seats(members: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _roots_in_two_rounds(
+def _roots_in_two_passes(
     seats: DataFrame, compare: Callable[[DataFrame], DataFrame], settings: JoinSettings
 ) -> DataFrame:
     """The component roots that comparing all `seats` would give, without most of the tiles.

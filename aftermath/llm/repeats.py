@@ -107,36 +107,43 @@ def _find_runs(
     """
     for batch in batches:
         data, offsets = flat_bytes(batch["bytes"])
-        # The suffixes of a piece that start before its limit are long enough.
-        limits = offsets[1:] - depth + 1
-        runs = []
-        for base in range(0, len(data) - depth + 1, _SCANNED_AT_ONCE):
-            scanned = data[base : base + _SCANNED_AT_ONCE + depth - 1]
-            digits, anchors = leading_digits(scanned, depth, gram, seed)
-            is_first = starts_run(anchors)
-            first_row, last_row = offsets.searchsorted([base, base + len(digits)])
-            is_first[offsets[first_row:last_row] - base] = True
-            starts = base + np.flatnonzero(is_first)
-            rows = offsets.searchsorted(starts, "right") - 1
-            ends = np.minimum(np.append(starts[1:], base + len(digits)), limits[rows])
-            columns = [rows, digits[starts - base], base + anchors[starts - base], starts, ends]
-            runs.append(np.stack(columns)[:, ends > starts])
-        if not runs:
+        bases = range(0, len(data) - depth + 1, _SCANNED_AT_ONCE)
+        if not bases:
             continue
-        rows, digits, anchors, starts, ends = np.concatenate(runs, axis=1)
-        bounds = np.append(np.flatnonzero(starts_run(rows, digits)), len(rows))
-        first, last = bounds[:-1], bounds[1:] - 1
+        runs = [_runs_from(base, data, offsets, depth, gram, seed) for base in bases]
+        rows, digits, starts, ends, anchors = np.concatenate(runs, axis=1)
         yield pa.record_batch(
-            {name: batch[name].take(rows[first]) for name in _PIECE}
+            {name: batch[name].take(rows) for name in _PIECE}
             | {
-                "digit": digits[first],
-                "start": np.int32(starts[first] - offsets[rows[first]]),
-                "length": np.int32(ends[last] - starts[first] + depth - 1),
-                "anchors": np.int32(np.diff(offsets_of(starts_run(anchors))[bounds])),
+                "digit": digits,
+                "start": np.int32(starts - offsets[rows]),
+                "length": np.int32(ends - starts + depth - 1),
+                "anchors": np.int32(anchors),
             }
         )
 
 
+def _runs_from(
+    base: int, data: np.ndarray, offsets: np.ndarray, depth: int, gram: int, seed: int
+) -> np.ndarray:
+    """The runs among a bounded number of suffixes, which keeps even monotonous ones short."""
+    scanned = data[base : base + _SCANNED_AT_ONCE + depth - 1]
+    digits, anchors = leading_digits(scanned, depth, gram, seed)
+    is_first = starts_run(anchors)
+    first_row, last_row = offsets.searchsorted([base, base + len(digits)])
+    is_first[offsets[first_row:last_row] - base] = True
+
+    starts = base + np.flatnonzero(is_first)
+    rows = offsets.searchsorted(starts, "right") - 1
+    ends = np.minimum(np.append(starts[1:], base + len(digits)), offsets[rows + 1] - depth + 1)
+    rows, starts, ends = np.stack([rows, starts, ends])[:, ends > starts]
+
+    digits = digits[starts - base]
+    bounds = np.append(np.flatnonzero(starts_run(rows, digits)), len(rows))
+    first, last = bounds[:-1], bounds[1:] - 1
+    return np.stack([rows[first], digits[first], starts[first], ends[last], np.diff(bounds)])
+
+
 def _sort_buckets(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     for batch, opens_bucket in _whole_buckets(batches):
         data, offsets = flat_bytes(batch["bytes"])

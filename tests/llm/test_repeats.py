@@ -70,6 +70,11 @@ def test_the_threshold_is_exact_and_no_match_crosses_texts(spark):
     assert found[0]["kept"] == b"<>"
 
 
+def test_a_long_monotonous_text_is_sorted_in_parts(spark):
+    [row] = records(remove_repeats(documents(spark, ["<" + "ab" * 1_500_000 + ">"])))
+    assert (row["kept"], row["spans"]) == (b"<>", [{"start": 1, "end": 3_000_001}])
+
+
 def test_odd_rows(spark):
     long_text, twice = prose("long", 300_000), {"doc_id": None, "text": prose("twice")}
     rows = [None, "", f"{long_text}|{long_text[:500]}", twice, twice]
