@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from aftermath.errors import InputError
 from aftermath.llm import bpe
 from aftermath.llm.boilerplate import remove_boilerplate
+from aftermath.llm.credential_layouts import credentials_by_layout
 from aftermath.llm.jaccard import similarity_classes
 from aftermath.llm.language_id import identify_languages, train_languages
 from aftermath.llm.mixing import mix_sources
@@ -68,9 +69,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets. The formats are learned from what the rules find in the corpus."""
+    """Each document's secrets. Formats are learned from the rules' finds and common layouts."""
     docs = read_documents(spark, data_dir)
-    scanned = scan_secrets(docs, learn_formats(credentials_by_rule(docs), docs))
+    labelled = credentials_by_rule(docs).unionByName(credentials_by_layout(spark))
+    scanned = scan_secrets(docs, learn_formats(labelled, docs))
 
     def count(kind: str) -> Column:
         found = F.filter("secrets", lambda secret: secret["kind"] == kind)

@@ -9,10 +9,11 @@ import string
 import pytest
 
 from aftermath.llm.automata import infer_automaton
-from aftermath.llm.queries import secret_scan
+from aftermath.llm.credential_layouts import COMMON_LAYOUTS
+from aftermath.llm.queries import DOCUMENTS, secret_scan
 from aftermath.llm.secret_scan import credentials_by_rule, learn_formats, scan_secrets
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.support import frame, keyed, records, table_rows
+from tests.support import frame, keyed, records, table_rows, write_table
 
 ASSIGNMENT = (
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -88,6 +89,25 @@ def test_odd_rows(spark, formats):
     assert not records(scan_secrets(empty, nothing_learned))
 
 
+def test_the_query_finds_bare_keys_of_common_layouts_and_no_lookalikes(spark, tmp_path):
+    draw = random.Random("held out")
+    keys = [
+        layout.prefix + "".join(draw.choices(layout.alphabet, k=layout.length))
+        for layout in COMMON_LAYOUTS
+        for _ in range(20)
+    ]
+    clean = [prose(seed, 400).replace(" a", "a").replace(" e", "e") for seed in range(100)]
+    clean += ["ASIA-PACIFIC-ECONOMIC-FORUM", "npm_config_registry_and_cache_folder_of_user"]
+    clean += ["hf_hub_download_with_retries_and_progress", "sk_live_connection_pool_size_limit"]
+    texts = [f"use {key} here" for key in keys] + clean
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    write_table(tmp_path / "documents.parquet", rows, DOCUMENTS)
+    found = keyed(secret_scan(spark, str(tmp_path)), "doc_id")
+    hits = [found[n]["spans"] == f"learned:4:{4 + len(key)}" for n, key in enumerate(keys)]
+    assert sum(hits) >= 0.95 * len(keys)
+    assert not [texts[n] for n in range(len(keys), len(texts)) if found[n]["spans"]]
+
+
 def test_the_query_keeps_every_span_of_the_rules(spark, medium_dir):
     found = keyed(secret_scan(spark, medium_dir), "doc_id")
     for doc in table_rows(medium_dir, "documents"):
