@@ -27,7 +27,11 @@ _STANDARD_ERRORS_OF_DOUBT = 6
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: Column | str = "source", min_sites: int = 5, precision: int = 10
+    docs: DataFrame,
+    site: Column | str = "source",
+    min_sites: int = 5,
+    precision: int = 10,
+    spare_originals: bool = False,
 ) -> DataFrame:
     """Remove from `text` every line that occurs on `min_sites` or more different sites.
 
@@ -35,6 +39,10 @@ def remove_boilerplate(
     at a line feed and are compared whole, but without surrounding spaces, tabs and carriage
     returns. A sketch has 2 ** `precision` registers.
 
+    An article that many sites reprint consists of such lines, and would vanish in all its copies.
+    With `spare_originals`, a text that has more than half its characters in such lines keeps those
+    of them that no document of a lower id has. Line feeds and padding do not count as characters.
+
     Blank lines always stay, and so does a line that repeats within few sites, however often. A null
     site counts as no site, but its documents are cleaned too. A null text stays null, and a text
     that loses all its lines becomes empty. Repeated rows, and rows with a repeated or null
@@ -47,7 +55,7 @@ def remove_boilerplate(
     removals = (
         join_salted(lines, _widespread(lines, min_sites, precision), _LINE, "doc")
         .groupBy("doc", "variant")
-        .agg(F.collect_set("line_no"))
+        .agg(_lines_to_remove(spare_originals))
         .toDF(doc, variant, removed)
     )
     own_doc, own_variant = document_key()
@@ -62,37 +70,52 @@ def remove_boilerplate(
 
 
 def _hashed_lines(docs: DataFrame, site: Column) -> DataFrame:
-    """Each line that is not blank, as its place, its site and 96 bits of hash."""
-    line = F.btrim("line", F.lit(_PADDING))
-    numbered_lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    """Each line that is not blank: its place, site, 96 bits of hash, length and text's length."""
+    lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
+    numbered_lines = F.posexplode("lines").alias("line_no", "line")
     return (
-        docs.select(*document_key(), site.cast("string").alias("site"), whole_text().alias("text"))
-        .select("doc", "variant", "site", numbered_lines)
-        .where(line != "")
-        .withColumns({"line_hash": F.xxhash64(line), "line_check": F.hash(line)})
+        docs.select(*document_key(), site.cast("string").alias("site"), lines.alias("lines"))
+        .withColumn("text_chars", F.length(F.concat_ws("", "lines")))
+        .select("doc", "variant", "site", "text_chars", numbered_lines)
+        .where(F.col("line") != "")
+        .withColumns({"line_hash": F.xxhash64("line"), "line_check": F.hash("line")})
+        .withColumn("line_chars", F.length("line"))
         .drop("line")
     )
 
 
 def _widespread(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:
-    """The line hashes that occur on at least `min_sites` sites."""
+    """The line hashes that occur on at least `min_sites` sites, each with its `first_doc`."""
+    carriers = F.min("doc").alias("first_doc"), salts_in_use("doc")
     margin = 1 + min_sites * _STANDARD_ERRORS_OF_DOUBT * 1.04 / math.sqrt(2**precision)
     sketch = F.hll_sketch_agg(F.when(F.isnotnull("site"), F.xxhash64("site")), precision)
     suspects = settle(
         lines.groupBy(*_LINE)
-        .agg(F.hll_sketch_estimate(sketch).alias("estimate"), salts_in_use("doc"))
+        .agg(F.hll_sketch_estimate(sketch).alias("estimate"), *carriers)
         .where(F.col("estimate") >= min_sites - margin)
     )
     is_certain = F.col("estimate") > min_sites + margin
     confirmed = (
         join_salted(lines, suspects.where(~is_certain), _LINE, "doc")
         .groupBy(*_LINE)
-        .agg(F.count_distinct("site").alias("sites"), salts_in_use("doc"))
+        .agg(F.count_distinct("site").alias("sites"), *carriers)
         .where(F.col("sites") >= min_sites)
     )
     return suspects.where(is_certain).drop("estimate").unionByName(confirmed.drop("sites"))
 
 
+def _lines_to_remove(spare_originals: bool) -> Column:
+    """The aggregate that turns the widespread lines of a text into the numbers of those that go."""
+    if not spare_originals:
+        return F.collect_set("line_no")
+    is_original = (F.col("doc") == F.col("first_doc")).alias("is_original")
+    # A set, so that a repeated row does not count its characters twice.
+    lines = F.collect_set(F.struct("line_no", "line_chars", is_original))
+    chars = F.aggregate(lines, F.lit(0), lambda total, line: total + line["line_chars"])
+    copied = F.filter(lines, lambda line: ~line["is_original"])
+    return F.when(chars > F.max("text_chars") / 2, copied).otherwise(lines)["line_no"]
+
+
 def _without_lines(removed: Column) -> Column:
     def rejoin(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)

@@ -47,6 +47,23 @@ def test_lines_near_the_threshold_are_exact_even_with_coarse_sketches(spark):
     assert texts_of(found) == cleaned_by_hand(docs, 300)
 
 
+def test_only_the_first_copy_of_a_reprinted_article_is_spared(spark):
+    article = "headline\nthe first paragraph\n\nthe second paragraph"
+    rows = [{"doc_id": 0, "text": "menu\nmine", "source": "a"}] * 2
+    rows += [{"text": f"menu\n{article}", "source": site} for site in "abc"]
+    rows += [{"text": f"{article}\ncomment", "source": None}, {"text": None}, {"text": ""}]
+    docs = with_clashing_columns(documents(spark, rows), "first_doc", "text_chars")
+    found = records(remove_boilerplate(docs, min_sites=3, spare_originals=True).orderBy("doc_id"))
+    assert [(row["text"], row["n_lines_removed"]) for row in found] == [
+        *[("mine", 1)] * 2,
+        (article, 1),
+        *[("", 4)] * 2,
+        ("\ncomment", 3),
+        (None, 0),
+        ("", 0),
+    ]
+
+
 def test_odd_rows(spark):
     own_lines = [f"line {number}" for number in range(100_000)]
     rows = [
