@@ -22,6 +22,7 @@ from aftermath.llm.frames import balanced_sample, whole_text
 
 UNDETERMINED = "und"
 
+_LETTER = r"\pL"
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 _PIECE_BYTES = 1 << 20
 # Code lengths are summed as whole numbers of this unit, so batching cannot change a result.
@@ -84,7 +85,7 @@ class LanguageModel:
         choice, score = np.full(len(texts), len(self.trees)), np.zeros(len(texts))
         bits_per_byte = np.full(len(texts), np.nan)
         if self.trees:
-            rows = pc.indices_nonzero(pc.match_substring_regex(texts, r"\pL")).to_numpy()
+            rows = pc.indices_nonzero(pc.match_substring_regex(texts, _LETTER)).to_numpy()
             bits = self.code_lengths(texts)[rows]
             least = bits.min(axis=1)
             choice[rows] = bits.argmin(axis=1)
@@ -154,8 +155,12 @@ def keep_identified(
     """The rows whose language is clear, with all their columns and the prediction as `lang`.
 
     A text goes if it is undetermined, if its score is too low, or if even the best language cannot
-    compress it, which means that it is in none that the model knows.
+    compress it, which means that it is in none that the model knows. A model without languages has
+    nothing to judge by, so every text with a letter stays, as "und". Odd rows are otherwise treated
+    as in `identify_languages`.
     """
+    if not model.trees:
+        return docs.where(whole_text().rlike(_LETTER)).withColumn("lang", F.lit(UNDETERMINED))
     # The text goes to Python only once, beside its row, and is put back afterwards.
     without_text = F.struct("*").withField("text", F.lit(""))
     predicted = map_column(

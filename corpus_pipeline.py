@@ -1,7 +1,8 @@
 """From raw documents to a shuffled, tokenised training set.
 
 Every stage is a function of the session, the documents that the stage before it kept, and the data
-folder. All but the last return the columns of the documents table.
+folder. All but the last return the columns of the documents table. In every stage, other columns
+are dropped whatever their names, texts are read whole, and an empty table gives an empty result.
 """
 
 import argparse
@@ -20,15 +21,25 @@ from aftermath.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Label each document with its predicted language, and drop those without a clear one."""
+    """Label each document with its predicted language, and drop those without a clear one.
+
+    Null and empty texts go. A row with a null `lang` teaches nothing but is judged like the others;
+    if all are null, every text with a letter stays, as "und". A tie of two languages is not clear.
+    Repeated rows each stay, and nulls in the other columns are passed on.
+    """
     docs = docs.select(*DOCUMENTS.names)
     return keep_identified(docs, train_languages(docs))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources carry, and the documents that had nothing else."""
+    """Remove the lines that many sources carry, and the documents that had nothing else.
+
+    An article that many sources reprint stays in its copy of the lowest id, or in all that tie for
+    it. Null and empty texts stay as they are, and a null source is no source. Repeated rows and
+    rows without an id are each cleaned. `n_chars` is counted anew, and is null for a null text.
+    """
     return (
-        remove_boilerplate(docs.select(*DOCUMENTS.names))
+        remove_boilerplate(docs.select(*DOCUMENTS.names), spare_originals=True)
         .where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.length("text").cast("long"))
         .select(*DOCUMENTS.names)
@@ -36,17 +47,30 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of exact and near copies."""
+    """Keep the lowest id of each group of exact and near copies.
+
+    A similarity of exactly 0.8 is a link. Null and blank texts are copies of nothing, and rows
+    without an id all stay. Of rows that share an id, one stays. Other nulls are passed on.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENTS.names))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch that lifts the small sources. Copies keep their document's id."""
+    """Draw one shuffled epoch that lifts the small sources. Copies keep their document's id.
+
+    A null source is one of its own. Null and empty texts are drawn like the others, unless their
+    source has nothing else. Rows that share an id get the same draw, and a row without one is drawn
+    by its text. Other nulls are passed on.
+    """
     return mix_sources(docs.select(*DOCUMENTS.names)).select(*DOCUMENTS.names)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with a digest of their decoded text for readers to check against."""
+    """Each row's token ids, with a digest of their decoded text for readers to check against.
+
+    A null or empty text has no tokens. Of two pairs with the same rank the left is merged first.
+    Repeated rows are each encoded, and null labels are passed on.
+    """
     labels = ["doc_id", "lang", "source"]
     return bpe.round_trip(docs, default_vocabulary(), keep=labels).select(
         *labels,

@@ -4,7 +4,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from aftermath.llm.queries import DOCUMENTS, default_vocabulary
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
-from tests.support import records, write_table
+from tests.support import keyed, records, write_table
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +23,7 @@ def results(spark, tmp_path_factory) -> dict[str, list[dict]]:
         {"text": prose("long", 100_000)},
         *[{"doc_id": 70, "text": prose("twice", 200)}] * 2,
     ]
+    rows += [{"doc_id": 80 + n, "text": prose("reprint"), "source": f"site {n}"} for n in range(6)]
     docs, folder = with_clashing_columns(documents(spark, rows)), tmp_path_factory.mktemp("stages")
     outputs = {}
     for name, stage in corpus_pipeline.STAGES:
@@ -38,9 +39,9 @@ def ids_of(rows: list[dict]) -> list[int]:
 
 
 def test_each_filter_takes_effect_and_keeps_the_clean_documents(results):
-    assert ids_of(results["language_id"]) == [*range(60), 62, 63, 64, 65, 70, 70]
-    assert ids_of(results["line_dedup"]) == [*range(60), 63, 64, 65, 70, 70]
-    assert ids_of(results["near_duplicates"]) == [*range(60), 65, 70]
+    assert ids_of(results["language_id"]) == [*range(60), 62, 63, 64, 65, 70, 70, *range(80, 86)]
+    assert ids_of(results["line_dedup"]) == [*range(60), 63, 64, 65, 70, 70, 80]
+    assert ids_of(results["near_duplicates"]) == [*range(60), 65, 70, 80]
     for row in results["line_dedup"]:
         assert "rights" not in row["text"]
         assert (row["lang"], row["n_chars"]) == ("xx", len(row["text"]))
@@ -62,6 +63,12 @@ def test_every_drawn_copy_is_tokenised(results):
         assert row["token_ids"] == library.encode(texts[row["doc_id"]]).ids
 
 
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    docs = documents(spark, [prose(0), None, "", "1234", {"doc_id": None, "text": "é"}])
+    kept = keyed(corpus_pipeline.identify_language(spark, docs, ""), "doc_id")
+    assert {doc_id: row["lang"] for doc_id, row in kept.items()} == {0: "und", None: "und"}
+
+
 @pytest.mark.parametrize("rows", [[], [{}, {"doc_id": 1, "text": ""}]], ids=["empty", "nulls"])
 def test_a_corpus_without_text_gives_no_tokens(spark, tmp_path, rows):
     write_table(tmp_path / "documents.parquet", rows, DOCUMENTS)
