@@ -40,8 +40,8 @@ def remove_boilerplate(
     returns. A sketch has 2 ** `precision` registers.
 
     An article that many sites reprint consists of such lines, and would vanish in all its copies.
-    With `spare_originals`, a text that has more than half its characters in such lines keeps those
-    of them that no document of a lower id has. Line feeds and padding do not count as characters.
+    With `spare_originals`, a text that has more than half its bytes in such lines keeps those
+    of them that no document of a lower id has.
 
     Blank lines always stay, and so does a line that repeats within few sites, however often. A null
     site counts as no site, but its documents are cleaned too. A null text stays null, and a text
@@ -70,16 +70,16 @@ def remove_boilerplate(
 
 
 def _hashed_lines(docs: DataFrame, site: Column) -> DataFrame:
-    """Each line that is not blank: its place, site, 96 bits of hash, length and text's length."""
-    lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-    numbered_lines = F.posexplode("lines").alias("line_no", "line")
+    """Each line that is not blank: its place, site, 96 bits of hash, size and text's size."""
+    line = F.btrim("line", F.lit(_PADDING))
+    numbered_lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    text_bytes = F.octet_length("text").alias("text_bytes")
     return (
-        docs.select(*document_key(), site.cast("string").alias("site"), lines.alias("lines"))
-        .withColumn("text_chars", F.length(F.concat_ws("", "lines")))
-        .select("doc", "variant", "site", "text_chars", numbered_lines)
-        .where(F.col("line") != "")
-        .withColumns({"line_hash": F.xxhash64("line"), "line_check": F.hash("line")})
-        .withColumn("line_chars", F.length("line"))
+        docs.select(*document_key(), site.cast("string").alias("site"), whole_text().alias("text"))
+        .select("doc", "variant", "site", text_bytes, numbered_lines)
+        .where(line != "")
+        .withColumns({"line_hash": F.xxhash64(line), "line_check": F.hash(line)})
+        .withColumn("line_bytes", F.octet_length("line"))
         .drop("line")
     )
 
@@ -109,11 +109,11 @@ def _lines_to_remove(spare_originals: bool) -> Column:
     if not spare_originals:
         return F.collect_set("line_no")
     is_original = (F.col("doc") == F.col("first_doc")).alias("is_original")
-    # A set, so that a repeated row does not count its characters twice.
-    lines = F.collect_set(F.struct("line_no", "line_chars", is_original))
-    chars = F.aggregate(lines, F.lit(0), lambda total, line: total + line["line_chars"])
+    # A set, so that a repeated row does not count its bytes twice.
+    lines = F.collect_set(F.struct("line_no", "line_bytes", is_original))
+    size = F.aggregate(lines, F.lit(0), lambda total, line: total + line["line_bytes"])
     copied = F.filter(lines, lambda line: ~line["is_original"])
-    return F.when(chars > F.max("text_chars") / 2, copied).otherwise(lines)["line_no"]
+    return F.when(size > F.max("text_bytes") / 2, copied).otherwise(lines)["line_no"]
 
 
 def _without_lines(removed: Column) -> Column:

@@ -52,7 +52,7 @@ def test_only_the_first_copy_of_a_reprinted_article_is_spared(spark):
     rows = [{"doc_id": 0, "text": "menu\nmine", "source": "a"}] * 2
     rows += [{"text": f"menu\n{article}", "source": site} for site in "abc"]
     rows += [{"text": f"{article}\ncomment", "source": None}, {"text": None}, {"text": ""}]
-    docs = with_clashing_columns(documents(spark, rows), "first_doc", "text_chars")
+    docs = with_clashing_columns(documents(spark, rows), "first_doc", "text_bytes")
     found = records(remove_boilerplate(docs, min_sites=3, spare_originals=True).orderBy("doc_id"))
     assert [(row["text"], row["n_lines_removed"]) for row in found] == [
         *[("mine", 1)] * 2,
