@@ -3,7 +3,10 @@
 from collections.abc import Iterator
 from unittest.mock import patch
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from aftermath.model import evaluation, histogram_forest
 from aftermath.model.forest import MLLIB_LIMIT_SETTING, ForestSettings, Trainer
@@ -41,3 +44,33 @@ def test_candidates_give_the_same_models_together_as_alone(usable):
     trainer = Trainer(usable)
     together = [predictions(model, usable) for model in trainer.fit_each(candidates)]
     assert together == [predictions(trainer.fit(each), usable) for each in candidates]
+
+
+def examples(spark, rows: int, partitions: int):
+    return spark.range(rows, numPartitions=partitions).selectExpr(
+        "id AS incident_id",
+        "array(double(id % 7), double(id % 11), -0.5D * (id % 13)) AS inputs",
+        "id % 7 * (id % 11) + sqrt(id % 13) * 9 + sin(id) AS label",
+    )
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_blocks_hold_every_row_however_it_was_shipped(spark, monkeypatch, partitions):
+    def blocks(rows) -> list[dict]:
+        thresholds = [[2.5], [0.5, 4.5], []]
+        return records(histogram_forest._blocks(rows, 45_000, thresholds).sort("block"))
+
+    rows = examples(spark, 45_000, partitions)
+    at_once = blocks(examples(spark, 45_000, 1))
+    monkeypatch.setattr(histogram_forest, "_ROWS_PER_SHIPMENT", 20_000)
+    assert blocks(rows) == at_once
+    labels = np.frombuffer(b"".join(block["labels"] for block in at_once))
+    assert sorted(labels) == sorted(rows.toArrow()["label"].to_pylist())
+
+
+def test_a_tree_without_random_draws_is_the_one_that_mllib_grows(spark):
+    rows = examples(spark, 9_000, 2).withColumn("features", array_to_vector("inputs"))
+    [grown] = histogram_forest.grow_forests(rows, 9_000, 3, [(1, 4)], bootstrap=False)
+    expected = DecisionTreeRegressor(maxDepth=4, predictionCol="expected").fit(rows)
+    both = expected.transform(grown.transform(rows)).select("prediction", "expected").toArrow()
+    assert both["prediction"].to_pylist() == pytest.approx(both["expected"].to_pylist())
