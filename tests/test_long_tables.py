@@ -4,15 +4,17 @@ from collections.abc import Iterator
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
 from aftermath.model import evaluation, histogram_forest
 from aftermath.model.forest import MLLIB_LIMIT_SETTING, ForestSettings, Trainer
+from aftermath.model.packed_forest import read_forest
 from aftermath.operators.features import usable_incidents
 from aftermath.queries.folder import DataFolder
-from tests.support import records, settings
+from tests.support import physical_plan, records, settings
 
 QUICK = ForestSettings(5, 3, 100)
 
@@ -74,3 +76,33 @@ def test_a_tree_without_random_draws_is_the_one_that_mllib_grows(spark):
     expected = DecisionTreeRegressor(maxDepth=4, predictionCol="expected").fit(rows)
     both = expected.transform(grown.transform(rows)).select("prediction", "expected").toArrow()
     assert both["prediction"].to_pylist() == pytest.approx(both["expected"].to_pylist())
+
+
+@pytest.mark.parametrize("row_limit", ["0", "1000"])
+def test_either_learners_forest_is_scored_in_batches_as_mllib_scores_it(spark, usable, row_limit):
+    with settings(spark, {MLLIB_LIMIT_SETTING: row_limit}):
+        model = Trainer(usable).fit(QUICK)
+    vector = array_to_vector(model.encoding.inputs())
+    encoded = model.encoding.with_effects(usable).withColumn("features", vector)
+    scored = evaluation.holdout_predictions(model, usable).select("incident_id", "predicted_hours")
+    assert physical_plan(scored).count("ArrowEvalPython") == 1
+    assert dict(scored.collect()) == predictions(model.forest, encoded)
+
+
+@pytest.mark.parametrize("depth", [0, 12])
+def test_values_on_and_beside_a_threshold_take_mllibs_branch(spark, tmp_path, depth):
+    def vectors(inputs: np.ndarray):
+        table = pa.table({"inputs": inputs.tolist(), "label": inputs[:, 0] * inputs[:, 1]})
+        return spark.createDataFrame(table).withColumn("features", array_to_vector("inputs"))
+
+    random = np.random.default_rng(1)
+    regressor = RandomForestRegressor(numTrees=7, maxDepth=depth, seed=1)
+    forest = regressor.fit(vectors(random.normal(size=(2_000, 3))))
+    forest.save(f"{tmp_path}/forest")
+    packed = read_forest(spark, f"{tmp_path}/forest", 3)
+
+    on = np.column_stack([random.choice([-9, *ends, 9], 500) for ends in packed.thresholds])
+    tried = vectors(np.vstack([on, np.nextafter(on, -np.inf), np.nextafter(on, np.inf)]))
+    expected = forest.transform(tried).select("inputs", "prediction").toArrow()
+    predicted = packed.predict(expected["inputs"].combine_chunks())
+    assert predicted.to_pylist() == expected["prediction"].to_pylist()
