@@ -1,6 +1,7 @@
 """Training and scoring as they run on long tables, tried on short ones."""
 
 from collections.abc import Iterator
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import numpy as np
@@ -14,7 +15,8 @@ from aftermath.model.forest import MLLIB_LIMIT_SETTING, ForestSettings, Trainer
 from aftermath.model.packed_forest import read_forest
 from aftermath.operators.features import usable_incidents
 from aftermath.queries.folder import DataFolder
-from tests.support import physical_plan, records, settings
+from aftermath.schemas import DIMENSIONS
+from tests.support import assert_same_rows, physical_plan, records, settings
 
 QUICK = ForestSettings(5, 3, 100)
 
@@ -30,6 +32,16 @@ def usable(spark, awkward_dir):
     return usable_incidents(DataFolder(spark, awkward_dir).read("incidents"))
 
 
+@pytest.fixture(scope="module")
+def model(usable):
+    return Trainer(usable).fit(QUICK)
+
+
+def disguised(model) -> SimpleNamespace:
+    """The model as any other transformer, which gets none of the forest's short cuts."""
+    return SimpleNamespace(transform=model.transform)
+
+
 def predictions(model, rows) -> dict[int, float]:
     return dict(model.transform(rows).select("incident_id", "prediction").collect())
 
@@ -106,3 +118,10 @@ def test_values_on_and_beside_a_threshold_take_mllibs_branch(spark, tmp_path, de
     expected = forest.transform(tried).select("inputs", "prediction").toArrow()
     predicted = packed.predict(expected["inputs"].combine_chunks())
     assert predicted.to_pylist() == expected["prediction"].to_pylist()
+
+
+def test_trading_effects_gives_the_importance_of_trading_values(model, usable):
+    expected = records(evaluation.permutation_importance(disguised(model), usable))
+    with patch.object(model, "transform", wraps=model.transform) as scoring:
+        assert_same_rows(records(evaluation.permutation_importance(model, usable)), expected)
+    assert set(scoring.call_args.args[0].columns).isdisjoint(DIMENSIONS)
