@@ -8,15 +8,21 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 
+from aftermath.jobs.training import train_model
 from aftermath.model import evaluation, histogram_forest
 from aftermath.model.forest import MLLIB_LIMIT_SETTING, ForestSettings, Trainer
 from aftermath.model.packed_forest import read_forest
 from aftermath.operators.features import usable_incidents
+from aftermath.queries import intake, intake_sql
 from aftermath.queries.folder import DataFolder
 from aftermath.schemas import DIMENSIONS
-from tests.support import assert_same_rows, physical_plan, records, settings
+from tests.support import assert_same_rows, physical_plan, records, run_sql, settings
 
 QUICK = ForestSettings(5, 3, 100)
 
@@ -37,6 +43,23 @@ def model(usable):
     return Trainer(usable).fit(QUICK)
 
 
+@pytest.fixture(scope="module")
+def trained(spark, awkward_dir, tmp_path_factory):
+    incidents, output = f"{awkward_dir}/incidents.parquet", str(tmp_path_factory.mktemp("trained"))
+    return train_model(spark, incidents=incidents, output=output, trees=4, depth=2)
+
+
+@pytest.fixture
+def in_batches(monkeypatch, trained) -> None:
+    """The queries share a small saved model, and fail if they score it row by row."""
+
+    def refuse(*_: object) -> None:
+        raise AssertionError("The forest was scored one row at a time.")
+
+    monkeypatch.setattr(RandomForestRegressionModel, "transform", refuse)
+    monkeypatch.setattr(DataFolder, "training_output", lambda _: trained)
+
+
 def disguised(model) -> SimpleNamespace:
     """The model as any other transformer, which gets none of the forest's short cuts."""
     return SimpleNamespace(transform=model.transform)
@@ -125,3 +148,8 @@ def test_trading_effects_gives_the_importance_of_trading_values(model, usable):
     with patch.object(model, "transform", wraps=model.transform) as scoring:
         assert_same_rows(records(evaluation.permutation_importance(model, usable)), expected)
     assert set(scoring.call_args.args[0].columns).isdisjoint(DIMENSIONS)
+
+
+def test_a_full_refresh_scores_in_batches(spark, awkward_dir, in_batches):
+    expected = run_sql(intake_sql.FULL_REFRESH, awkward_dir).to_pylist()
+    assert_same_rows(records(intake.full_refresh(spark, awkward_dir)), expected)
