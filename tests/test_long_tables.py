@@ -19,7 +19,7 @@ from aftermath.model import evaluation, histogram_forest
 from aftermath.model.forest import MLLIB_LIMIT_SETTING, ForestSettings, Trainer
 from aftermath.model.packed_forest import read_forest
 from aftermath.operators.features import usable_incidents
-from aftermath.queries import intake, intake_sql
+from aftermath.queries import intake, intake_sql, scoring
 from aftermath.queries.folder import DataFolder
 from aftermath.schemas import DIMENSIONS
 from tests.support import assert_same_rows, physical_plan, records, run_sql, settings
@@ -153,3 +153,9 @@ def test_trading_effects_gives_the_importance_of_trading_values(model, usable):
 def test_a_full_refresh_scores_in_batches(spark, awkward_dir, in_batches):
     expected = run_sql(intake_sql.FULL_REFRESH, awkward_dir).to_pylist()
     assert_same_rows(records(intake.full_refresh(spark, awkward_dir)), expected)
+
+
+def test_a_request_stream_is_scored_in_batches(spark, awkward_dir, in_batches):
+    at_once = scoring.score_requests(spark, awkward_dir)
+    streamed = scoring.score_request_stream(spark, awkward_dir).select(*at_once.columns)
+    assert_same_rows(records(streamed), records(at_once))
