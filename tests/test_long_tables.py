@@ -16,12 +16,14 @@ from pyspark.ml.regression import (
 
 from aftermath.jobs.training import train_model
 from aftermath.model import evaluation, histogram_forest
+from aftermath.model.artifact import load_model
 from aftermath.model.forest import MLLIB_LIMIT_SETTING, ForestSettings, Trainer
 from aftermath.model.packed_forest import read_forest
-from aftermath.operators.features import usable_incidents
+from aftermath.operators.features import scorable_features, usable_incidents
+from aftermath.operators.predictions import PREDICTED_HOURS
 from aftermath.queries import intake, intake_sql, scoring
 from aftermath.queries.folder import DataFolder
-from aftermath.schemas import DIMENSIONS
+from aftermath.schemas import DIMENSIONS, HOURS
 from tests.support import assert_same_rows, physical_plan, records, run_sql, settings
 
 QUICK = ForestSettings(5, 3, 100)
@@ -159,3 +161,17 @@ def test_a_request_stream_is_scored_in_batches(spark, awkward_dir, in_batches):
     at_once = scoring.score_requests(spark, awkward_dir)
     streamed = scoring.score_request_stream(spark, awkward_dir).select(*at_once.columns)
     assert_same_rows(records(streamed), records(at_once))
+
+
+def hours_by_mllib(model, rows, key: str) -> dict[int, float]:
+    encoded = model.encoding.with_effects(scorable_features(rows, key))
+    inputs = encoded.select(key, array_to_vector(model.encoding.inputs())).collect()
+    return {number: round(model.forest.predict(vector), 2) for number, vector in inputs}
+
+
+def test_open_incidents_are_scored_in_batches(spark, awkward_dir, trained, in_batches):
+    stored = DataFolder(spark, awkward_dir).read("incidents")
+    unresolved = stored.where(f"{HOURS} IS NULL OR isnan({HOURS})")
+    expected = hours_by_mllib(load_model(spark, trained.location), unresolved, "incident_id")
+    estimates = scoring.predict_open_incidents(spark, awkward_dir)
+    assert expected and dict(estimates.select("incident_id", PREDICTED_HOURS).collect()) == expected
