@@ -175,3 +175,10 @@ def test_open_incidents_are_scored_in_batches(spark, awkward_dir, trained, in_ba
     expected = hours_by_mllib(load_model(spark, trained.location), unresolved, "incident_id")
     estimates = scoring.predict_open_incidents(spark, awkward_dir)
     assert expected and dict(estimates.select("incident_id", PREDICTED_HOURS).collect()) == expected
+
+
+def test_form_entries_are_scored_in_batches(spark, awkward_dir, trained, in_batches):
+    entries = DataFolder(spark, awkward_dir).read("form_entries")
+    complete = hours_by_mllib(load_model(spark, trained.location), entries, "entry_id")
+    answers = scoring.score_form_entries(spark, awkward_dir).select("entry_id", PREDICTED_HOURS)
+    assert complete and complete.items() <= dict(answers.collect()).items()
