@@ -21,7 +21,7 @@ from aftermath.model.forest import MLLIB_LIMIT_SETTING, ForestSettings, Trainer
 from aftermath.model.packed_forest import read_forest
 from aftermath.operators.features import scorable_features, usable_incidents
 from aftermath.operators.predictions import PREDICTED_HOURS
-from aftermath.queries import intake, intake_sql, scoring
+from aftermath.queries import intake, intake_sql, releases, scoring
 from aftermath.queries.folder import DataFolder
 from aftermath.schemas import DIMENSIONS, HOURS
 from tests.support import assert_same_rows, physical_plan, records, run_sql, settings
@@ -182,3 +182,9 @@ def test_form_entries_are_scored_in_batches(spark, awkward_dir, trained, in_batc
     complete = hours_by_mllib(load_model(spark, trained.location), entries, "entry_id")
     answers = scoring.score_form_entries(spark, awkward_dir).select("entry_id", PREDICTED_HOURS)
     assert complete and complete.items() <= dict(answers.collect()).items()
+
+
+def test_a_candidate_and_its_rival_are_judged_in_batches(spark, awkward_dir, in_batches):
+    candidate, current = releases.retrain_and_promote(spark, awkward_dir).sort("role").collect()
+    assert candidate.usable_rows == candidate.training_rows + current.testing_rows
+    assert candidate.is_serving == (candidate.rmse < current.rmse) != current.is_serving
