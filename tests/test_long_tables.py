@@ -16,9 +16,10 @@ from pyspark.ml.regression import (
 
 from aftermath.jobs.training import train_model
 from aftermath.model import evaluation, histogram_forest
-from aftermath.model.artifact import load_model
+from aftermath.model.artifact import load_model, save_artifact
 from aftermath.model.forest import MLLIB_LIMIT_SETTING, ForestSettings, Trainer
 from aftermath.model.packed_forest import read_forest
+from aftermath.model.startup import start_release
 from aftermath.operators.features import scorable_features, usable_incidents
 from aftermath.operators.predictions import PREDICTED_HOURS
 from aftermath.queries import intake, intake_sql, releases, scoring
@@ -188,3 +189,10 @@ def test_a_candidate_and_its_rival_are_judged_in_batches(spark, awkward_dir, in_
     candidate, current = releases.retrain_and_promote(spark, awkward_dir).sort("role").collect()
     assert candidate.usable_rows == candidate.training_rows + current.testing_rows
     assert candidate.is_serving == (candidate.rmse < current.rmse) != current.is_serving
+
+
+def test_a_started_model_scores_in_batches(spark, model, usable, tmp_path, in_batches):
+    save_artifact(model, {}, f"{tmp_path}/1")
+    release = start_release(spark, f"{tmp_path}/1")
+    assert release.status == "ready"
+    assert predictions(release.model, usable) == predictions(model, usable)
