@@ -86,7 +86,7 @@ def defense_what_if(model: Transformer, entries: DataFrame, incidents: DataFrame
     """Score each entry under every defence known from the incidents, ranked from the quickest.
 
     Entries and defences are encoded before they are combined. The entries are shuffled before they
-    fan out, so that ranking them needs only a local sort.
+    fan out, so that all cores score them. Only the result's columns are shuffled to be ranked.
     """
     defense = "defense_mechanism"
     options = incidents.select(strip(defense).alias(defense)).where(F.col(defense) != "").distinct()
@@ -96,13 +96,9 @@ def defense_what_if(model: Transformer, entries: DataFrame, incidents: DataFrame
     chosen = chosen.repartition(task_count(entries.sparkSession), "entry_id")
     quickest_first = Window.partitionBy("entry_id").orderBy(PREDICTED_HOURS, defense)
     combined = for_each_option(chosen, options, defense, salt_by(chosen, "entry_id"))
-    return predict(model, combined).select(
-        "entry_id",
-        defense,
-        (F.col(defense) == F.col("current_defense")).alias("is_current"),
-        PREDICTED_HOURS,
-        F.row_number().over(quickest_first).alias("position"),
-    )
+    is_current = (F.col(defense) == F.col("current_defense")).alias("is_current")
+    scored = predict(model, combined).select("entry_id", defense, is_current, PREDICTED_HOURS)
+    return scored.withColumn("position", F.row_number().over(quickest_first))
 
 
 def latest_predictions(scores: DataFrame) -> DataFrame:

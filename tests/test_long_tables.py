@@ -196,3 +196,12 @@ def test_a_started_model_scores_in_batches(spark, model, usable, tmp_path, in_ba
     release = start_release(spark, f"{tmp_path}/1")
     assert release.status == "ready"
     assert predictions(release.model, usable) == predictions(model, usable)
+
+
+def test_defences_are_scored_in_batches(spark, awkward_dir, trained, in_batches):
+    entries = DataFolder(spark, awkward_dir).read("form_entries")
+    expected = hours_by_mllib(load_model(spark, trained.location), entries, "entry_id")
+    ranked = scoring.defense_what_if(spark, awkward_dir)
+    assert physical_plan(ranked).count("ArrowEvalPython") == 1
+    current = dict(ranked.where("is_current").select("entry_id", PREDICTED_HOURS).collect())
+    assert current and current.items() <= expected.items()
