@@ -205,3 +205,11 @@ def test_defences_are_scored_in_batches(spark, awkward_dir, trained, in_batches)
     assert physical_plan(ranked).count("ArrowEvalPython") == 1
     current = dict(ranked.where("is_current").select("entry_id", PREDICTED_HOURS).collect())
     assert current and current.items() <= expected.items()
+
+
+def test_a_forest_grown_from_histograms_beats_the_baseline(spark, medium_dir, tmp_path, in_batches):
+    out = train_model(spark, incidents=f"{medium_dir}/incidents.parquet", output=str(tmp_path))
+    metrics = out.read("evaluation").first()
+    assert metrics.rmse < metrics.baseline_rmse and 0.55 < metrics.r2 < 0.8
+    forest = load_model(spark, out.location).forest
+    assert forest.getNumTrees == 80 and forest.trees[0].depth == 8
