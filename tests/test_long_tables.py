@@ -15,11 +15,12 @@ from pyspark.ml.regression import (
 )
 
 from aftermath.jobs.training import train_model
-from aftermath.model import evaluation, histogram_forest
+from aftermath.model import crowns, evaluation, histogram_forest
 from aftermath.model.artifact import load_model, save_artifact
 from aftermath.model.forest import MLLIB_LIMIT_SETTING, ForestSettings, Trainer
 from aftermath.model.packed_forest import read_forest
 from aftermath.model.startup import start_release
+from aftermath.model.trees import Node
 from aftermath.operators.features import scorable_features, usable_incidents
 from aftermath.operators.predictions import PREDICTED_HOURS
 from aftermath.queries import intake, intake_sql, releases, scoring
@@ -213,3 +214,34 @@ def test_a_forest_grown_from_histograms_beats_the_baseline(spark, medium_dir, tm
     assert metrics.rmse < metrics.baseline_rmse and 0.55 < metrics.r2 < 0.8
     forest = load_model(spark, out.location).forest
     assert forest.getNumTrees == 80 and forest.trees[0].depth == 8
+
+
+@pytest.mark.parametrize("depth", [0, 3, 8, 11])
+def test_rows_reach_the_open_nodes_with_look_ups_only_below_the_eighth_level(depth):
+    random = np.random.default_rng(depth)
+    tree = [Node(depth=0)]
+    for node in tree:
+        if node.depth < depth and (node.depth < 2 or random.random() < 0.9):
+            node.feature, node.bin = random.integers(12), random.integers(crowns.BINS - 1)
+            node.left, node.right = len(tree), len(tree) + 1
+            tree += [Node(node.depth + 1), Node(node.depth + 1)]
+
+    def leaf(row: np.ndarray, at: int = 0) -> int:
+        node = tree[at]
+        return at if node.left < 0 else leaf(row, node.left + (row[node.feature] > node.bin))
+
+    bins = random.integers(crowns.BINS, size=(1_001, 12))
+    words = (bins << np.arange(12) * crowns.BIN_BITS).sum(axis=1)
+    crown = histogram_forest._frontier(tree, [len(tree) - 1], np.zeros((1, 1), int)).crown
+    with patch.object(crowns, "add_bins", wraps=crowns.add_bins) as look_ups:
+        at, nodes = crown.descend(crown.walk(crowns.to_bitmaps(words, 12))[:1_001], words)
+    assert np.all(nodes[at] == np.array([leaf(row) for row in bins]))
+    assert look_ups.call_count == max(0, depth - 8)
+
+
+def test_a_tree_deeper_than_its_crown_is_the_one_that_mllib_grows(spark):
+    rows = examples(spark, 7_000, 2).withColumn("features", array_to_vector("inputs"))
+    [grown] = histogram_forest.grow_forests(rows, 7_000, 3, [(1, 11)], bootstrap=False)
+    expected = DecisionTreeRegressor(maxDepth=11, predictionCol="expected").fit(rows)
+    both = expected.transform(grown.transform(rows)).select("prediction", "expected").toArrow()
+    assert both["prediction"].to_pylist() == pytest.approx(both["expected"].to_pylist())
