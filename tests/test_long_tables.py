@@ -245,3 +245,16 @@ def test_a_tree_deeper_than_its_crown_is_the_one_that_mllib_grows(spark):
     expected = DecisionTreeRegressor(maxDepth=11, predictionCol="expected").fit(rows)
     both = expected.transform(grown.transform(rows)).select("prediction", "expected").toArrow()
     assert both["prediction"].to_pylist() == pytest.approx(both["expected"].to_pylist())
+
+
+def test_a_forest_of_the_standard_depth_is_scored_from_bitmaps_alone(spark, tmp_path):
+    rows = examples(spark, 1_001, 2).withColumn("features", array_to_vector("inputs"))
+    forest = RandomForestRegressor(numTrees=3, maxDepth=8, seed=1).fit(rows)
+    forest.save(f"{tmp_path}/forest")
+    packed = read_forest(spark, f"{tmp_path}/forest", 3)
+    assert [(len(tree.crown.tests), tree.crown.steps) for tree in packed.trees] == [(8, 0)] * 3
+
+    expected = forest.transform(rows).select("inputs", "prediction").toArrow()
+    for count in (0, 1, 64, 65, 1_001):
+        predicted = packed.predict(expected["inputs"].combine_chunks()[:count])
+        assert predicted.to_pylist() == expected["prediction"].to_pylist()[:count]
