@@ -13,6 +13,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
+from pyspark.sql import functions as F
 
 from aftermath.jobs.training import train_model
 from aftermath.model import crowns, evaluation, histogram_forest
@@ -258,3 +259,22 @@ def test_a_forest_of_the_standard_depth_is_scored_from_bitmaps_alone(spark, tmp_
     for count in (0, 1, 64, 65, 1_001):
         predicted = packed.predict(expected["inputs"].combine_chunks()[:count])
         assert predicted.to_pylist() == expected["prediction"].to_pylist()[:count]
+
+
+def watched(rows, column: str):
+    """The rows, and a function that tells how many times Spark has read that column of them."""
+    reads, count = rows.sparkSession.sparkContext.accumulator(0), rows.count()
+
+    def note(value: object) -> object:
+        reads.add(1)
+        return value
+
+    noted = F.udf(note, rows.schema[column].dataType).asNondeterministic()
+    return rows.withColumn(column, noted(column)), lambda: reads.value / count
+
+
+def test_ranks_and_effects_come_from_one_pass_over_the_dimensions(usable):
+    rows, passes = watched(usable, "attack_type")
+    trainer = Trainer(rows)
+    assert trainer._encoding(100).effects.count > trainer._encoding(60).effects.count > 0
+    assert passes() == 1
