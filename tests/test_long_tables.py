@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aftermath.jobs.training import train_model
 from aftermath.model import crowns, evaluation, histogram_forest
 from aftermath.model.artifact import load_model, save_artifact
-from aftermath.model.forest import MLLIB_LIMIT_SETTING, ForestSettings, Trainer
+from aftermath.model.forest import MLLIB_LIMIT_SETTING, Encoding, ForestSettings, Trainer
 from aftermath.model.packed_forest import read_forest
 from aftermath.model.startup import start_release
 from aftermath.model.trees import Node
@@ -26,7 +26,7 @@ from aftermath.operators.features import scorable_features, usable_incidents
 from aftermath.operators.predictions import PREDICTED_HOURS
 from aftermath.queries import intake, intake_sql, releases, scoring
 from aftermath.queries.folder import DataFolder
-from aftermath.schemas import DIMENSIONS, HOURS
+from aftermath.schemas import DIMENSIONS, FEATURES, HOURS, NUMERIC_FEATURES
 from tests.support import assert_same_rows, physical_plan, records, run_sql, settings
 
 QUICK = ForestSettings(5, 3, 100)
@@ -278,3 +278,21 @@ def test_ranks_and_effects_come_from_one_pass_over_the_dimensions(usable):
     trainer = Trainer(rows)
     assert trainer._encoding(100).effects.count > trainer._encoding(60).effects.count > 0
     assert passes() == 1
+
+
+def test_a_fit_reads_a_dimension_only_to_tally_and_to_bin_it(usable):
+    rows, passes = watched(usable, "attack_type")
+    Trainer(rows).fit(ForestSettings(2, 1, 100))
+    assert passes() == 2
+
+
+@pytest.mark.parametrize("features", [FEATURES, DIMENSIONS[1:], NUMERIC_FEATURES[1:]])
+def test_the_tallies_place_the_bins_where_the_examples_do(usable, features):
+    trainer = Trainer(usable)
+    encoding = Encoding(list(features), trainer._encoding(60).effects)
+    one_by_one = encoding.with_fold_effects(usable).select(
+        F.posexplode(encoding.inputs()).alias("input", "value"), F.lit(1).alias("rows")
+    )
+    expected = histogram_forest._thresholds(one_by_one, len(features))
+    assert any(expected)
+    assert histogram_forest._thresholds(trainer._values(encoding), len(features)) == expected
