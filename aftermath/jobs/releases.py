@@ -57,16 +57,15 @@ def retrain_and_promote(
     merged = out.read("incidents").select(*schemas.INCIDENT_RECORDS.names)
     write_model(out, merged, f"{incidents} merged with {reports}", settings)
 
-    def judged(role: str, trained: OutputFolder) -> DataFrame:
-        counts = trained.read("evaluation").select("usable_rows", "training_rows").first().asDict()
-        model = load_model(spark, trained.paths("model")[0])
-        return errors_on_test_rows(model, usable_incidents(merged)).select(
-            F.lit(role).alias("role"),
-            *[F.lit(count).cast("long").alias(name) for name, count in counts.items()],
-            "*",
-        )
-
-    both = materialize(judged("current", service).union(judged("candidate", out)))
+    rivals = {"current": service, "candidate": out}
+    models = {role: load_model(spark, rival.paths("model")[0]) for role, rival in rivals.items()}
+    candidate, is_current = out.read("evaluation").first(), F.col("role") == "current"
+    counts = [
+        F.when(is_current, current[name]).otherwise(candidate[name]).cast("long").alias(name)
+        for name in ("usable_rows", "training_rows")
+    ]
+    errors = errors_on_test_rows(models, usable_incidents(merged))
+    both = materialize(errors.select("role", *counts, *errors.drop("role").columns))
     rmse = dict(both.select("role", "rmse").collect())
     is_better = rmse["candidate"] is not None and rmse["candidate"] < rmse["current"]
     is_serving = F.col("role") == ("candidate" if is_better else "current")

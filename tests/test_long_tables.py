@@ -296,3 +296,15 @@ def test_the_tallies_place_the_bins_where_the_examples_do(usable, features):
     expected = histogram_forest._thresholds(one_by_one, len(features))
     assert any(expected)
     assert histogram_forest._thresholds(trainer._values(encoding), len(features)) == expected
+
+
+def test_rival_models_are_judged_in_one_pass(spark, model, usable, trained):
+    models = {"current": model, "candidate": load_model(spark, trained.location)}
+    rows, passes = watched(usable, "incident_id")
+    together = records(evaluation.errors_on_test_rows(models, rows))
+    assert passes() == 1
+    assert [row["role"] for row in together] == list(models)
+    for row in together:
+        alone = evaluation.holdout_metrics(models[row["role"]], usable).first()
+        for name in ("testing_rows", "rmse", "mae", "r2"):
+            assert row[name] == pytest.approx(alone[name], rel=1e-12)
