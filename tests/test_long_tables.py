@@ -15,10 +15,18 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import functions as F
 
+from aftermath.errors import MalformedModelError
+from aftermath.jobs import training
 from aftermath.jobs.training import train_model
 from aftermath.model import crowns, evaluation, histogram_forest
 from aftermath.model.artifact import load_model, save_artifact
-from aftermath.model.forest import MLLIB_LIMIT_SETTING, Encoding, ForestSettings, Trainer
+from aftermath.model.forest import (
+    MLLIB_LIMIT_SETTING,
+    Encoding,
+    ForestSettings,
+    ResolutionModel,
+    Trainer,
+)
 from aftermath.model.packed_forest import read_forest
 from aftermath.model.startup import start_release
 from aftermath.model.trees import Node
@@ -308,3 +316,28 @@ def test_rival_models_are_judged_in_one_pass(spark, model, usable, trained):
         alone = evaluation.holdout_metrics(models[row["role"]], usable).first()
         for name in ("testing_rows", "rmse", "mae", "r2"):
             assert row[name] == pytest.approx(alone[name], rel=1e-12)
+
+
+def test_the_test_rows_are_scored_once_before_saving_and_once_after(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    scored, in_hours = spark.sparkContext.accumulator(0), ResolutionModel._in_hours
+
+    def note(label: float) -> float:
+        scored.add(1)
+        return label
+
+    noted = F.udf(note, "double").asNondeterministic()
+    monkeypatch.setattr(ResolutionModel, "_in_hours", lambda own, raw: in_hours(own, noted(raw)))
+    incidents = f"{awkward_dir}/incidents.parquet"
+    out = train_model(spark, incidents=incidents, output=str(tmp_path), trees=2, depth=1)
+    assert scored.value == 2 * out.read("evaluation").first().testing_rows > 0
+
+
+def test_a_model_that_predicts_otherwise_once_saved_is_refused(
+    spark, awkward_dir, model, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(training, "load_model", lambda *_: model)
+    incidents = f"{awkward_dir}/incidents.parquet"
+    with pytest.raises(MalformedModelError, match="does not predict"):
+        train_model(spark, incidents=incidents, output=str(tmp_path), trees=2, depth=1)
