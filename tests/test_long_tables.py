@@ -28,6 +28,7 @@ from aftermath.model.forest import (
     Trainer,
 )
 from aftermath.model.packed_forest import read_forest
+from aftermath.model.splits import SEED
 from aftermath.model.startup import start_release
 from aftermath.model.trees import Node
 from aftermath.operators.features import scorable_features, usable_incidents
@@ -277,7 +278,7 @@ def watched(rows, column: str):
         reads.add(1)
         return value
 
-    noted = F.udf(note, rows.schema[column].dataType).asNondeterministic()
+    noted = F.udf(note, rows.schema[column].dataType, useArrow=False).asNondeterministic()
     return rows.withColumn(column, noted(column)), lambda: reads.value / count
 
 
@@ -327,7 +328,7 @@ def test_the_test_rows_are_scored_once_before_saving_and_once_after(
         scored.add(1)
         return label
 
-    noted = F.udf(note, "double").asNondeterministic()
+    noted = F.udf(note, "double", useArrow=False).asNondeterministic()
     monkeypatch.setattr(ResolutionModel, "_in_hours", lambda own, raw: in_hours(own, noted(raw)))
     incidents = f"{awkward_dir}/incidents.parquet"
     out = train_model(spark, incidents=incidents, output=str(tmp_path), trees=2, depth=1)
@@ -341,3 +342,13 @@ def test_a_model_that_predicts_otherwise_once_saved_is_refused(
     incidents = f"{awkward_dir}/incidents.parquet"
     with pytest.raises(MalformedModelError, match="does not predict"):
         train_model(spark, incidents=incidents, output=str(tmp_path), trees=2, depth=1)
+
+
+@pytest.mark.parametrize("rows", [1, 6, 32_003])
+def test_a_sample_from_whole_random_words_is_the_one_drawn_row_by_row(rows):
+    copies = histogram_forest._poisson_quantiles()
+    random = np.random.default_rng([SEED, 5, 3])
+    expected = copies[random.integers(len(copies), size=rows, dtype=np.uint16)]
+    drawn, weights = histogram_forest._sample(copies, 5, 2, rows)
+    assert np.bincount(drawn, weights, rows).tolist() == expected.tolist()
+    assert weights.all()
