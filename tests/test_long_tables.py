@@ -33,6 +33,7 @@ from aftermath.model.startup import start_release
 from aftermath.model.trees import Node
 from aftermath.operators.features import scorable_features, usable_incidents
 from aftermath.operators.predictions import PREDICTED_HOURS
+from aftermath.plans.staging import materialize
 from aftermath.queries import intake, intake_sql, releases, scoring
 from aftermath.queries.folder import DataFolder
 from aftermath.schemas import DIMENSIONS, FEATURES, HOURS, NUMERIC_FEATURES
@@ -352,3 +353,32 @@ def test_a_sample_from_whole_random_words_is_the_one_drawn_row_by_row(rows):
     drawn, weights = histogram_forest._sample(copies, 5, 2, rows)
     assert np.bincount(drawn, weights, rows).tolist() == expected.tolist()
     assert weights.all()
+
+
+@pytest.mark.parametrize("outlier", [0.0, 1e12])
+def test_summing_one_of_two_siblings_grows_the_same_forest(spark, monkeypatch, outlier):
+    label = F.col("label") + F.when(F.col("incident_id") == 7, outlier).otherwise(0.0)
+    rows = examples(spark, 40_000, 2).withColumn("label", label)
+    thresholds = [np.arange(6) + 0.5, np.arange(10) + 0.5, np.arange(-12, 0) / 2 + 0.25]
+    blocks = materialize(histogram_forest._blocks(rows, 40_000, thresholds))
+    summed, add_rows = spark.sparkContext.accumulator(0), histogram_forest._add_rows
+
+    def count_rows(*arguments: np.ndarray) -> None:
+        summed.add(len(arguments[-1]))
+        add_rows(*arguments)
+
+    def grow() -> tuple[list[Node], int]:
+        before = summed.value
+        trees = histogram_forest._grow(blocks, histogram_forest._poisson_quantiles(), 3, 4, 4)
+        return [node for tree in trees for node in tree], summed.value - before
+
+    monkeypatch.setattr(histogram_forest, "_add_rows", count_rows)
+    grown, some_rows = grow()
+    monkeypatch.setattr(histogram_forest, "_LEAST_DERIVED_WEIGHT", np.inf)
+    monkeypatch.setattr(histogram_forest, "_MOST_PAIRED_SLOTS", 0)
+    expected, all_rows = grow()
+
+    assert 0 < some_rows < 0.7 * all_rows
+    for node, other in zip(grown, expected, strict=True):
+        assert (node.feature, node.bin, node.weight) == (other.feature, other.bin, other.weight)
+        assert node.total == pytest.approx(other.total, rel=1e-11)
