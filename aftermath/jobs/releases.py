@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from aftermath import schemas
 from aftermath.errors import InputError
 from aftermath.jobs.intake import read_reports, read_stored, write_merged
-from aftermath.jobs.training import write_model
+from aftermath.jobs.training import written_model
 from aftermath.model.artifact import load_model, save_model
 from aftermath.model.evaluation import errors_on_test_rows
 from aftermath.model.forest import ForestSettings
 from aftermath.model.startup import start_releases
-from aftermath.operators.features import usable_incidents
 from aftermath.plans.staging import materialize
 from aftermath.sources import files
 from aftermath.sources.outputs import OutputFolder, find_published
@@ -55,17 +54,17 @@ def retrain_and_promote(
     out = OutputFolder(spark, output)
     write_merged(out, read_stored(spark, incidents), read_reports(spark, reports))
     merged = out.read("incidents").select(*schemas.INCIDENT_RECORDS.names)
-    write_model(out, merged, f"{incidents} merged with {reports}", settings)
+    with written_model(out, merged, f"{incidents} merged with {reports}", settings) as test:
+        rivals = {"current": service, "candidate": out}
+        models = {role: load_model(spark, each.paths("model")[0]) for role, each in rivals.items()}
+        errors = materialize(errors_on_test_rows(models, test))
 
-    rivals = {"current": service, "candidate": out}
-    models = {role: load_model(spark, rival.paths("model")[0]) for role, rival in rivals.items()}
     candidate, is_current = out.read("evaluation").first(), F.col("role") == "current"
     counts = [
         F.when(is_current, current[name]).otherwise(candidate[name]).cast("long").alias(name)
         for name in ("usable_rows", "training_rows")
     ]
-    errors = errors_on_test_rows(models, usable_incidents(merged))
-    both = materialize(errors.select("role", *counts, *errors.drop("role").columns))
+    both = errors.select("role", *counts, *errors.drop("role").columns)
     rmse = dict(both.select("role", "rmse").collect())
     is_better = rmse["candidate"] is not None and rmse["candidate"] < rmse["current"]
     is_serving = F.col("role") == ("candidate" if is_better else "current")

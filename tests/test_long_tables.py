@@ -382,3 +382,17 @@ def test_summing_one_of_two_siblings_grows_the_same_forest(spark, monkeypatch, o
     for node, other in zip(grown, expected, strict=True):
         assert (node.feature, node.bin, node.weight) == (other.feature, other.bin, other.weight)
         assert node.total == pytest.approx(other.total, rel=1e-11)
+
+
+def test_rivals_are_judged_without_reading_the_merged_table_again(
+    spark, awkward_dir, in_batches, monkeypatch
+):
+    judged = []
+
+    def note(models, rows):
+        judged.append((rows.inputFiles(), rows.count()))
+        return evaluation.errors_on_test_rows(models, rows)
+
+    monkeypatch.setattr(releases.jobs, "errors_on_test_rows", note)
+    comparison = releases.retrain_and_promote(spark, awkward_dir).first()
+    assert judged == [([], comparison.testing_rows)]
