@@ -396,3 +396,12 @@ def test_rivals_are_judged_without_reading_the_merged_table_again(
     monkeypatch.setattr(releases.jobs, "errors_on_test_rows", note)
     comparison = releases.retrain_and_promote(spark, awkward_dir).first()
     assert judged == [([], comparison.testing_rows)]
+
+
+def test_training_keeps_each_usable_row_in_just_one_cache(spark, awkward_dir, tmp_path):
+    incidents = f"{awkward_dir}/incidents.parquet"
+    with patch.object(training, "cached", wraps=training.cached) as caching:
+        out = train_model(spark, incidents=incidents, output=str(tmp_path), trees=2, depth=1)
+    metrics = out.read("evaluation").first()
+    sizes = [call.args[0].count() for call in caching.call_args_list]
+    assert sizes == [metrics.training_rows, metrics.testing_rows]
